@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -31,22 +32,30 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     return spark
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The session's table warehouse, storage every executor of the cluster can reach."""
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    Raises when the session names none: jobs that cut lineage or keep streaming state
-    must write to storage every executor can reach, never to a machine-local folder.
+    When the session names none (a local run), a folder under the warehouse is registered
+    instead; jobs never fall back to a machine-local temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+        folder = os.path.join(warehouse_dir(spark), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """Default location for a job's written tables and reports, under the warehouse."""
+    return os.path.join(warehouse_dir(spark), "marketlens", *parts)
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for a job's durable outputs or state."""
     return os.path.join(checkpoint_dir(spark), *parts)
