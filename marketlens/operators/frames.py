@@ -24,3 +24,16 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
     missing = sorted(set(columns) - set(df.columns))
     if missing:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reduced intermediate that several branches of a plan read, cutting its lineage.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder, so the branches read
+    the written files instead of recomputing the upstream scan, and a lost executor does not
+    force the upstream work to run again.
+    """
+    from marketlens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

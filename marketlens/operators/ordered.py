@@ -9,24 +9,28 @@ the only per-group state is the short list of range boundaries.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range that one task sorts comfortably.
-ROWS_PER_RANGE = 2_000_000
+from marketlens.operators.frames import materialize
+
 MAX_RANGES = 4096
 
 
 def _range_count(df: DataFrame) -> int:
-    n = df.count()
-    return max(1, min(MAX_RANGES, math.ceil(n / ROWS_PER_RANGE)))
+    """Ranges per group: the session's shuffle parallelism, which a cluster sizes to its data.
+
+    Chosen from configuration rather than a count so the plan stays lazy (no extra job)."""
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(1, min(MAX_RANGES, int(configured)))
 
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols, by=(), ranges: int | None = None) -> DataFrame:
     """Add ``cum_<c>``: the inclusive running sum of each column in ascending ``order_col`` order
-    within each ``by`` group. ``order_col`` must be unique within a group."""
+    within each ``by`` group. ``order_col`` must be unique within a group.
+
+    ``df`` is read by three branches (range bounds, range totals, the rows themselves), so pass
+    a reduced, materialised frame."""
     if not by:
         out = prefix_sums(df.withColumn("_g", F.lit(0)), order_col, sum_cols, ["_g"], ranges)
         return out.drop("_g")
@@ -65,7 +69,7 @@ def ranked_values(df: DataFrame, value_col: str, by=(), ranges: int | None = Non
     equi-join."""
     if not by:
         df, by = df.withColumn("_g", F.lit(0)), ["_g"]
-    counts = value_counts(df, value_col, by)
+    counts = materialize(value_counts(df, value_col, by))
     cum = prefix_sums(counts, value_col, ["count"], by, ranges)
     totals = counts.groupBy(*by).agg(F.sum("count").alias("n"))
     return cum.join(F.broadcast(totals), list(by))

@@ -105,10 +105,10 @@ SELECT rows, unique_dates, markets, first_date, last_date, eligible_series,
        unique_dates >= 90 AND eligible_series >= 2 AS ready,
        list_filter([
          CASE WHEN unique_dates < 90
-              THEN format('dataset has {} distinct dates; at least 90 are needed', unique_dates) END,
+              THEN format('dataset has {{}} distinct dates; at least 90 are needed', unique_dates) END,
          CASE WHEN eligible_series < 2
-              THEN format('{} series have at least 90 dates; at least 2 are needed', eligible_series) END],
-         x -> x IS NOT NULL) AS reasons
+              THEN format('{{}} series have at least 90 dates; at least 2 are needed', eligible_series) END],
+         lambda x: x IS NOT NULL) AS reasons
 FROM o, e"""
 
 DATA_AUDIT_SQL = f"""WITH {_ACC}
