@@ -53,6 +53,7 @@ def drift_report(long: DataFrame) -> DataFrame:
                   (F.sum(F.col("value") * F.col("cur")) / F.sum("cur")).alias("current_mean"),
                   F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"))
              .where((F.col("n_ref") > 0) & (F.col("n_cur") > 0)))
+    # sides and edges hold one row per feature column named by the caller: a fixed, tiny bound.
     cum = prefix_sums(counts, "value", ["ref", "cur"], by=["feature"]).join(F.broadcast(sides), "feature")
     cum = materialize(cum)
 

@@ -43,14 +43,14 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols, by=(), ranges: int | No
 
     probs = F.array(*[F.lit(i / nr) for i in range(1, nr)])
     bounds = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
-    grouped = df.join(F.broadcast(bounds), by)
+    grouped = df.join(bounds, by)
     value = F.col(order_col)
     tagged = grouped.withColumn("_range", F.size(F.filter("_bounds", lambda b: b < value))).drop("_bounds")
     totals = tagged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     tw = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_tot_{c}").over(tw), F.lit(0)).alias(f"_off_{c}")
                                            for c in sum_cols])
-    joined = tagged.join(F.broadcast(offsets), by + ["_range"])
+    joined = tagged.join(offsets, by + ["_range"])
     w = Window.partitionBy(*by, "_range").orderBy(order_col)
     return joined.select(*df.columns, *[(F.sum(c).over(w) + F.col(f"_off_{c}")).alias(f"cum_{c}")
                                         for c in sum_cols])
@@ -72,7 +72,7 @@ def ranked_values(df: DataFrame, value_col: str, by=(), ranges: int | None = Non
     counts = materialize(value_counts(df, value_col, by))
     cum = prefix_sums(counts, value_col, ["count"], by, ranges)
     totals = counts.groupBy(*by).agg(F.sum("count").alias("n"))
-    return cum.join(F.broadcast(totals), list(by))
+    return cum.join(totals, list(by))
 
 
 def order_statistics(ranked: DataFrame, value_col: str, rank_expr, by=()) -> DataFrame:
