@@ -18,6 +18,9 @@ RULES = ("missing_required", "non_positive_price", "inconsistent_price_order", "
 # Columns whose absence makes an observation unusable (min and max price are not required).
 REQUIRED = ("state", "district", "market", "commodity", "variety", "arrival_date", "modal_price")
 
+# A later report of a key wins: compare landing time, then file, then line.
+REPORT_ORDER = ("landed_at", "batch_id", "line_no")
+
 ACCEPTED_COLUMNS = TEXT_COLUMNS + ("arrival_date",) + PRICE_COLUMNS + ("arrival_quantity",) + LINEAGE
 
 
@@ -54,23 +57,27 @@ def quarantine(flagged: DataFrame) -> DataFrame:
             .select(*CANONICAL_COLUMNS, quarantine_reason().alias("quality_failure")))
 
 
-def latest_per_key(clean: DataFrame) -> DataFrame:
-    """One row per observation key: the greatest (landed_at, batch_id, line_no).
+def latest_per_key(flagged: DataFrame) -> DataFrame:
+    """One row per observation key among rows passing every rule: the greatest
+    (landed_at, batch_id, line_no).
 
-    A grouped ``max_by`` lets Spark combine repeats map-side before the shuffle on the key, so a
-    file landed twice costs no extra shuffle volume.
+    The rule filter is folded into the aggregate (a failed row has no ordering value, which
+    ``max_by`` skips), so the parse expressions behind the rules run once per row instead of
+    being re-evaluated by a pushed-down filter. Partial aggregation combines repeats map-side, so
+    a file landed twice costs no extra shuffle volume.
     """
-    order = F.struct(*[F.col(c) for c in LINEAGE])
+    order = F.when(~F.col("_failed"), F.struct(*[F.col(c) for c in REPORT_ORDER]))
     payload = F.struct(*[F.col(c) for c in ACCEPTED_COLUMNS if c not in KEY])
-    return (clean.groupBy(*KEY)
+    return (flagged.groupBy(*KEY)
             .agg(F.max_by(payload, order).alias("_row"))
+            .where(F.col("_row").isNotNull())
             .select(*KEY, "_row.*")
             .select(*ACCEPTED_COLUMNS))
 
 
 def accept(flagged: DataFrame) -> DataFrame:
     """Rows that pass every rule, deduplicated to the latest report per key."""
-    return latest_per_key(flagged.where(~F.col("_failed")))
+    return latest_per_key(flagged)
 
 
 def quality_report(flagged: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import clean_text, finite_or_null, mixed_date, plain_number
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, spread_small_scan
 
 # Text columns of an observation, in canonical order.
 TEXT_COLUMNS = ("state", "district", "market", "commodity", "variety", "grade")
@@ -20,7 +20,7 @@ PRICE_COLUMNS = ("min_price", "max_price", "modal_price")
 SERIES = ("state", "district", "market", "commodity", "variety")
 # An observation key: one series on one calendar day.
 KEY = SERIES + ("arrival_date",)
-# Lineage columns; the greatest (landed_at, batch_id, line_no) is the latest report of a key.
+# Lineage columns: landing file, line in file and landing time.
 LINEAGE = ("batch_id", "line_no", "landed_at")
 
 CANONICAL_COLUMNS = (
@@ -47,7 +47,7 @@ def read_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw landed lines, only the columns canonicalisation needs."""
     raw_columns = ("batch_id", "line_no", "landed_at") + TEXT_COLUMNS + (
         "arrival_date",) + PRICE_COLUMNS + ("arrivals_tonnes",)
-    return read_table(spark, data_dir, "price_records").select(*raw_columns)
+    return spread_small_scan(read_table(spark, data_dir, "price_records").select(*raw_columns))
 
 
 def canonical_observations(spark: SparkSession, data_dir: str) -> DataFrame:
