@@ -97,3 +97,75 @@ def predict_from_history(spark: SparkSession, data_dir: str, today: dt.date = DE
 def quarantined_input_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> int:
     """Number of landed lines that a prediction batch leaves out for breaking a quality rule."""
     return flagged_observations(spark, data_dir, today).where("_failed").count()
+
+
+def market_segmentation(spark: SparkSession, data_dir: str, k: int = 3, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Markets grouped into k segments by price level, volatility and arrivals."""
+    from marketlens.models.segmentation import segment_markets
+    from marketlens.operators.reports import market_profiles
+
+    return segment_markets(market_profiles(validate_observations(spark, data_dir, today)), k)
+
+
+def _bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.ingestion import ingest_bulletins
+
+    return ingest_bulletins(spark, data_dir)
+
+
+def text_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply-risk probability for every bulletin from a classifier trained on labelled ones."""
+    from marketlens.models.text import fit_text_model
+
+    docs = _bulletins(spark, data_dir)
+    model = fit_text_model(docs)
+    return docs.select("bulletin_id", "risk_label").join(model.score(docs), "bulletin_id")
+
+
+def explanatory_terms(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """Terms that most raise and most lower the bulletin risk score."""
+    from marketlens.models.text import explanatory_terms as terms, fit_text_model
+
+    return terms(fit_text_model(_bulletins(spark, data_dir)), count)
+
+
+def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """33 numeric features per produce photo; undecodable photos flagged and left null."""
+    from marketlens.models.imagery import image_features as extract
+    from marketlens.sources.tables import read_table
+
+    return extract(read_table(spark, data_dir, "grade_images"))
+
+
+def image_grade_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage probability for every decodable photo from a balanced random forest."""
+    from marketlens.models.imagery import fit_damage_classifier, score_damage
+    from marketlens.operators.frames import materialize
+
+    feats = materialize(image_features(spark, data_dir))
+    return score_damage(fit_damage_classifier(feats), feats)
+
+
+def undecodable_photos(spark: SparkSession, data_dir: str) -> int:
+    """Number of photos that fail to decode."""
+    return image_features(spark, data_dir).where(~F.col("decoded")).count()
+
+
+# Heavy rain: at least this many millimetres on the observation day.
+HEAVY_RAIN_MM = 20.0
+CAUSAL_COVARIATES = ("price_lag_1", "price_lag_7", "price_roll_mean_7", "price_roll_std_7", "month")
+
+
+def aipw_effect(spark: SparkSession, data_dir: str, folds: int = 5, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Average effect of heavy rain on the next week's price return (cross-fitted AIPW)."""
+    from marketlens.models.causal import aipw
+    from marketlens.operators.enrich import with_market_weather
+    from marketlens.plans.ingestion import ingest_weather_payloads
+    from marketlens.sources.tables import read_table
+
+    table = features.build_supervised(validate_observations(spark, data_dir, today))
+    frame = with_market_weather(table, read_table(spark, data_dir, "market_sites"),
+                                ingest_weather_payloads(spark, data_dir))
+    frame = frame.select(*KEY, *CAUSAL_COVARIATES, F.col("target_return").alias("outcome"),
+                         (F.col("rainfall_mm") >= HEAVY_RAIN_MM).cast("int").alias("treatment"))
+    return aipw(frame, "treatment", "outcome", list(CAUSAL_COVARIATES), list(KEY), folds)
