@@ -13,6 +13,7 @@ from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
 from marketlens.plans.sqltext import WS, accepted, mixed_date, number, text
 from marketlens.sources import bulletins, feed_pages, files, weather
 from marketlens.sources.prices import KEY
+from marketlens.session import output_dir
 from marketlens.sources.tables import read_table
 
 WEATHER_OUT = ("temp_max_c", "temp_min_c", "precipitation_mm", "rainfall_mm", "wind_speed_max_kmh")
@@ -60,12 +61,21 @@ STORED_COLUMNS = ("state", "district", "market", "commodity", "variety", "grade"
                   "min_price", "max_price", "modal_price", "arrival_quantity")
 
 
-def write_observation_table(accepted_rows: DataFrame, table: str = "observations") -> DataFrame:
-    """Replace the queryable observation table (partitioned by commodity) and read it back."""
+def write_observation_table(accepted_rows: DataFrame, table: str = "observations",
+                            path: str | None = None) -> DataFrame:
+    """Replace the queryable observation table (partitioned by commodity) and read it back.
+
+    The files are overwritten at ``path`` (default: under the warehouse) and the table is
+    registered over them, so a rerun replaces rather than appends, in this session or a new one.
+    """
+    spark = accepted_rows.sparkSession
+    path = path or output_dir(spark, "tables", table)
     out = accepted_rows.withColumn("arrival_day", F.date_format("arrival_date", "yyyy-MM-dd"))
-    (out.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("commodity").format("parquet")
-     .saveAsTable(table))
-    return accepted_rows.sparkSession.table(table).select(*STORED_COLUMNS)
+    out.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("commodity").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.recoverPartitions(table)
+    return spark.table(table).select(*STORED_COLUMNS)
 
 
 def store_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
