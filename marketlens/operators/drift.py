@@ -37,17 +37,50 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series)))
 
 
-def drift_report(long: DataFrame) -> DataFrame:
+ROWS = "__rows__"
+
+
+def reduce_by_day(dated: DataFrame, day_col: str, columns) -> DataFrame:
+    """Counts per (feature, value, day) of the finite values of each column, plus a row counter
+    (feature ``__rows__``) giving the day distribution of all rows; materialised once."""
+    long = dated.select(F.col(day_col).alias("day"), F.explode(F.array(
+        F.struct(F.lit(ROWS).alias("feature"), F.lit(0.0).alias("value")),
+        *[F.struct(F.lit(c).alias("feature"), finite_or_null(F.col(c)).alias("value")) for c in columns]
+    )).alias("_f")).select("day", "_f.feature", "_f.value").where(F.col("value").isNotNull())
+    return materialize(long.groupBy("feature", "value", "day").agg(F.count(F.lit(1)).alias("n")))
+
+
+def split_point(reduced: DataFrame, q: float = 0.8):
+    """The q-quantile of the day over all rows (linear interpolation), from the row counter."""
+    from marketlens.operators.ordered import quantiles_from_counts
+
+    days = reduced.where(F.col("feature") == ROWS).select(F.col("day").cast("double").alias("day"), "n")
+    return quantiles_from_counts(days, "day", "n", [q])[0]
+
+
+def drift_report_from_counts(reduced: DataFrame, split: float) -> DataFrame:
+    """Drift report with reference = day < split, current = the rest."""
+    is_ref = F.col("day") < F.lit(split)
+    counts = (reduced.where(F.col("feature") != ROWS).groupBy("feature", "value")
+              .agg(F.sum(F.when(is_ref, F.col("n")).otherwise(0)).alias("ref"),
+                   F.sum(F.when(~is_ref, F.col("n")).otherwise(0)).alias("cur")))
+    return drift_report(counts=materialize(counts))
+
+
+def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per feature: reference and current means, PSI on reference deciles, KS statistic and
     p-value, and a status. Features with an empty side are skipped.
 
-    Everything derives from one reduced table of per-value counts by side, materialised once;
-    running counts over it give the KS gaps and the reference order statistics (decile edges).
+    Input is either ``long`` rows (feature, side, value) or per-value ``counts``
+    (feature, value, ref, cur). Everything derives from one reduced table of per-value counts by
+    side, materialised once; running counts over it give the KS gaps and the reference order
+    statistics (decile edges).
     """
-    counts = materialize(
-        long.groupBy("feature", "value")
-        .agg(F.count_if(F.col("side") == "reference").alias("ref"),
-             F.count_if(F.col("side") == "current").alias("cur")))
+    if counts is None:
+        counts = materialize(
+            long.groupBy("feature", "value")
+            .agg(F.count_if(F.col("side") == "reference").alias("ref"),
+                 F.count_if(F.col("side") == "current").alias("cur")))
     sides = (counts.groupBy("feature")
              .agg((F.sum(F.col("value") * F.col("ref")) / F.sum("ref")).alias("reference_mean"),
                   (F.sum(F.col("value") * F.col("cur")) / F.sum("cur")).alias("current_mean"),

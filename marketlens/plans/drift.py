@@ -17,14 +17,20 @@ PREDICTION_FEATURES = ("predicted_price", "shock_probability", "anomaly_score")
 
 
 def _split_report(df: DataFrame, day, columns, q: float = 0.8) -> DataFrame:
-    split = drift.quantile_split_point(df.where(day.isNotNull()), day, q)
+    """Drift of ``columns`` between rows before and after the q-quantile of ``day``.
+
+    The source is scanned once: rows reduce to counts per (feature, value, day) -- with a row
+    counter pseudo-feature for the day distribution -- which is materialised; the split point and
+    the report both read that reduced table.
+    """
+    dated = df.where(day.isNotNull()).select(day.alias("_day"), *columns)
+    reduced = drift.reduce_by_day(dated, "_day", columns)
+    split = drift.split_point(reduced, q)
     if split is None:
         return df.sparkSession.createDataFrame(
             [], "feature string, reference_mean double, current_mean double, psi double, "
                 "ks_statistic double, ks_p_value double, status string")
-    side = F.when(day < F.lit(split), "reference").otherwise("current")
-    long = drift.stack_features(df.where(day.isNotNull()), columns, side)
-    return drift.drift_report(long)
+    return drift.drift_report_from_counts(reduced, split)
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import features, quality, reports, splits
-from marketlens.operators.metrics import regression_aggregates
+from marketlens.operators.frames import materialize
 from marketlens.plans.observations import DEFAULT_TODAY, flagged_observations, validate_observations
 from marketlens.plans.sqltext import accepted
 from marketlens.session import output_dir
@@ -49,22 +49,35 @@ def _baseline_long(table: DataFrame) -> DataFrame:
 def baseline_scores(table: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """Seasonal-naive and recent-median scores on the chronological test period.
 
-    One aggregation pass: test-period metrics and the train-period naive scale (MASE
-    denominator) are conditional aggregates of the same grouped scan.
+    The feature table is scanned once into per-(date, baseline) sufficient statistics, which are
+    small (dates x 2) and materialised; the chronological cutoff and every metric -- including the
+    train-period naive scale (MASE denominator) -- are computed from them.
     """
-    cutoff = splits.holdout_cutoff(table, "arrival_date", test_fraction)
     long = _baseline_long(table.where(F.col("arrival_date").isNotNull()))
-    is_test = (F.col("arrival_date") >= F.lit(cutoff)) & F.col("predicted").isNotNull() \
-        & F.col("target_modal_price").isNotNull()
-    actual = F.when(is_test, F.col("target_modal_price"))
-    predicted = F.when(is_test, F.col("predicted"))
-    naive_err = F.when(F.col("arrival_date") < F.lit(cutoff),
-                       F.abs(F.col("current_modal_price") - F.col("price_lag_7")))
-    aggs = regression_aggregates(actual, predicted)
-    scored = long.groupBy("baseline").agg(*aggs, F.avg(naive_err).alias("_scale"))
-    return scored.select(
-        "baseline", "rows", "mae", "rmse", "mape", "r2",
-        F.when(F.col("_scale") > 1e-8, F.col("mae") / F.col("_scale")).alias("mase"))
+    y, p = F.col("target_modal_price"), F.col("predicted")
+    ok = p.isNotNull() & y.isNotNull()
+    err = F.when(ok, y - p)
+    naive = F.abs(F.col("current_modal_price") - F.col("price_lag_7"))
+    daily = materialize(long.groupBy("arrival_date", "baseline").agg(
+        F.count(err).alias("n"), F.sum(F.abs(err)).alias("s_abs"), F.sum(err * err).alias("s_sq"),
+        F.sum(F.when(ok & (F.abs(y) > 1e-8), F.abs(err) / F.abs(y))).alias("s_ape"),
+        F.count(F.when(ok & (F.abs(y) > 1e-8), F.lit(1))).alias("n_ape"),
+        F.sum(F.when(ok, y)).alias("s_y"), F.sum(F.when(ok, y * y)).alias("s_yy"),
+        F.sum(naive).alias("s_naive"), F.count(naive).alias("n_naive")))
+    cutoff = splits.holdout_cutoff(daily, "arrival_date", test_fraction)
+    test = F.col("arrival_date") >= F.lit(cutoff)
+    agg = daily.groupBy("baseline").agg(
+        *[F.sum(F.when(test, F.col(c))).alias(c) for c in ("n", "s_abs", "s_sq", "s_ape", "n_ape", "s_y", "s_yy")],
+        (F.sum(F.when(~test, F.col("s_naive"))) / F.sum(F.when(~test, F.col("n_naive")))).alias("_scale"))
+    n = F.col("n")
+    sse = F.col("s_sq")
+    sst = F.col("s_yy") - F.col("s_y") * F.col("s_y") / n
+    r2 = F.when(sst > 1e-9 * F.greatest(F.lit(1.0), sse), 1 - sse / sst).when(sse == 0, 1.0).otherwise(0.0)
+    mae = F.col("s_abs") / n
+    return agg.where(n > 0).select(
+        "baseline", n.cast("bigint").alias("rows"), mae.alias("mae"), F.sqrt(sse / n).alias("rmse"),
+        (F.col("s_ape") / F.col("n_ape")).alias("mape"), r2.alias("r2"),
+        F.when(F.col("_scale") > 1e-8, mae / F.col("_scale")).alias("mase"))
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:

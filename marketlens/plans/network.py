@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import network
+from marketlens.operators.frames import materialize
 from marketlens.plans.analysis import DEFAULT_COMMODITY
 from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
 from marketlens.plans.sqltext import accepted
@@ -18,7 +19,9 @@ def commodity_returns(spark: SparkSession, data_dir: str, commodity: str | None,
     acc = validate_observations(spark, data_dir, today)
     if commodity is not None:
         acc = acc.where(F.col("commodity") == commodity)
-    return network.index_returns(network.daily_prices(acc))
+    # Both reduced tables feed several branches (date index, blocks), so each is written once.
+    prices = materialize(network.daily_prices(acc))
+    return materialize(network.index_returns(prices))
 
 
 def correlation_edges(spark: SparkSession, data_dir: str, commodity: str = DEFAULT_COMMODITY,
