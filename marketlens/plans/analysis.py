@@ -28,7 +28,7 @@ def busiest_markets(acc: DataFrame, commodity: str, count: int = 2) -> list[str]
 def welch_test(spark: SparkSession, data_dir: str, market_a: str | None = None, market_b: str | None = None,
                commodity: str = DEFAULT_COMMODITY, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Welch t-test of the mean modal price of two markets for one commodity."""
-    acc = validate_observations(spark, data_dir, today).where(F.col("commodity") == commodity)
+    acc = validate_observations(spark, data_dir, today, commodity)
     if market_a is None or market_b is None:
         market_a, market_b = busiest_markets(acc, commodity)
     return hypothesis.welch_test(acc, "market", "modal_price", market_a, market_b)
@@ -43,7 +43,7 @@ def daily_market_prices(acc: DataFrame, commodity: str) -> DataFrame:
 def paired_test(spark: SparkSession, data_dir: str, market_a: str | None = None, market_b: str | None = None,
                 commodity: str = DEFAULT_COMMODITY, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Paired t-test of the daily price difference of two markets on shared dates."""
-    acc = validate_observations(spark, data_dir, today)
+    acc = validate_observations(spark, data_dir, today, commodity)
     if market_a is None or market_b is None:
         market_a, market_b = busiest_markets(acc, commodity)
     daily = daily_market_prices(acc.where(F.col("market").isin(market_a, market_b)), commodity)

@@ -16,9 +16,7 @@ from marketlens.plans.sqltext import accepted
 
 def commodity_returns(spark: SparkSession, data_dir: str, commodity: str | None,
                       today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    acc = validate_observations(spark, data_dir, today)
-    if commodity is not None:
-        acc = acc.where(F.col("commodity") == commodity)
+    acc = validate_observations(spark, data_dir, today, commodity)
     # Both reduced tables feed several branches (date index, blocks), so each is written once.
     prices = materialize(network.daily_prices(acc))
     return materialize(network.index_returns(prices))

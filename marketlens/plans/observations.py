@@ -24,13 +24,16 @@ def ingest_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_observations(spark, data_dir)
 
 
-def flagged_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    return quality.with_rule_flags(canonical_observations(spark, data_dir), today)
+def flagged_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+                         commodity: str | None = None) -> DataFrame:
+    return quality.with_rule_flags(canonical_observations(spark, data_dir, commodity), today)
 
 
-def validate_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    """Accepted observations: rows passing every rule, latest report per key."""
-    return quality.accept(flagged_observations(spark, data_dir, today))
+def validate_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+                          commodity: str | None = None) -> DataFrame:
+    """Accepted observations (of one commodity when given): rows passing every rule, latest
+    report per key."""
+    return quality.accept(flagged_observations(spark, data_dir, today, commodity))
 
 
 accepted_observations = validate_observations

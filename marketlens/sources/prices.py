@@ -43,13 +43,23 @@ def canonicalise_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw landed lines, only the columns canonicalisation needs."""
+def read_price_records(spark: SparkSession, data_dir: str, commodity: str | None = None) -> DataFrame:
+    """The raw landed lines, only the columns canonicalisation needs.
+
+    With ``commodity``, lines whose raw commodity text does not contain it are skipped at the
+    scan (a pushed-down ``Contains`` filter). Cleaning only strips outer white space, so this keeps
+    every line that can canonicalise to the commodity, and keys include the commodity, so
+    deduplication of the kept lines is unchanged.
+    """
     raw_columns = ("batch_id", "line_no", "landed_at") + TEXT_COLUMNS + (
         "arrival_date",) + PRICE_COLUMNS + ("arrivals_tonnes",)
-    return spread_small_scan(read_table(spark, data_dir, "price_records").select(*raw_columns))
+    raw = read_table(spark, data_dir, "price_records").select(*raw_columns)
+    if commodity is not None:
+        raw = raw.where(F.col("commodity").contains(commodity))
+    return spread_small_scan(raw)
 
 
-def canonical_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical rows of every landed price line, repeats included."""
-    return canonicalise_prices(read_price_records(spark, data_dir))
+def canonical_observations(spark: SparkSession, data_dir: str, commodity: str | None = None) -> DataFrame:
+    """Canonical rows of every landed price line (of one commodity if given), repeats included."""
+    out = canonicalise_prices(read_price_records(spark, data_dir, commodity))
+    return out.where(F.col("commodity") == commodity) if commodity is not None else out
