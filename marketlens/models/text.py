@@ -90,7 +90,7 @@ def fit_text_model(docs: DataFrame, label: str = "risk_label", id_col: str = "bu
     vecs = tfidf_vectors(train, vocab, size, id_col).join(train.select(id_col, label), id_col)
     weighted, n = balanced_weights(vecs, label)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol="class_weight",
-                            regParam=1.0 / (C * n), maxIter=MAX_ITER, standardization=False)
+                            regParam=1.0 / (C * n), maxIter=MAX_ITER, tol=1e-4, standardization=False)
     model = lr.fit(weighted)
     train.unpersist()
     return TextRiskModel(vocab, size, model)

@@ -186,3 +186,19 @@ SELECT a.state, a.district, a.market, a.commodity, a.variety, a.arrival_date, a.
        w.temp_max_c, w.temp_min_c, w.precipitation_mm, w.rainfall_mm, w.wind_speed_max_kmh
 FROM ft a LEFT JOIN market_sites s ON a.state = s.state AND a.district = s.district AND a.market = s.market
 LEFT JOIN w ON w.market_id = s.market_id AND w.arrival_date = a.arrival_date"""
+
+
+def write_feed_records(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
+    """Write canonical page records and the per-resource completeness audit under ``out``."""
+    paths = {"records": f"{out}/page_records", "audit": f"{out}/page_audit"}
+    ingest_feed_pages(spark, data_dir).write.mode("overwrite").parquet(paths["records"])
+    feed_page_audit(spark, data_dir).write.mode("overwrite").json(paths["audit"])
+    return paths
+
+
+def write_daily_weather(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
+    """Write the daily weather table and the count of payloads without a daily series."""
+    paths = {"weather": f"{out}/daily_weather", "audit": f"{out}/weather_audit"}
+    ingest_weather_payloads(spark, data_dir).write.mode("overwrite").parquet(paths["weather"])
+    weather_payload_audit(spark, data_dir).write.mode("overwrite").json(paths["audit"])
+    return paths

@@ -44,8 +44,14 @@ def anomaly_model(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_T
 
 def train_model_suite(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
                       bundle: str | None = None) -> DataFrame:
-    """Train, calibrate and save the model bundle; return the test-period backtest."""
-    return suite.train_suite(_table(spark, data_dir, today), bundle or bundle_dir(spark, data_dir))
+    """Train, calibrate and save the model bundle; write the test-period backtest and the test
+    metrics of the model and both baselines beside it; return the backtest as written."""
+    path = bundle or bundle_dir(spark, data_dir)
+    backtest = suite.train_suite(_table(spark, data_dir, today), path)
+    backtest.write.mode("overwrite").parquet(f"{path}/backtest")
+    written = spark.read.parquet(f"{path}/backtest")
+    suite.backtest_metrics(written).write.mode("overwrite").json(f"{path}/metrics")
+    return written
 
 
 def _bundle(spark: SparkSession, data_dir: str, today: dt.date, bundle: str | None) -> suite.Bundle:

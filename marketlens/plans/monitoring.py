@@ -180,3 +180,12 @@ SELECT f.market, f.commodity, f.target_date, f.recordings,
        l.actual_price - f.actual_price AS price_change, f.actual_shock <> l.actual_shock AS shock_changed
 FROM o f JOIN o l ON f.market = l.market AND f.commodity = l.commodity AND f.target_date = l.target_date
 WHERE f.fi = 1 AND l.la = 1 AND f.recordings > 1"""
+
+
+def write_monitoring_report(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
+    """Write the accuracy report on matched predictions and the outcome-correction audit under
+    ``out``; fails (before writing) when no prediction matches an outcome."""
+    paths = {"report": f"{out}/prediction_monitoring", "corrections": f"{out}/outcome_corrections"}
+    monitor_prediction_log(spark, data_dir).write.mode("overwrite").json(paths["report"])
+    outcome_corrections_audit(spark, data_dir).write.mode("overwrite").parquet(paths["corrections"])
+    return paths

@@ -119,3 +119,9 @@ SELECT 'unique_key', count(*) FROM (
   WHERE state IS NOT NULL AND district IS NOT NULL AND market IS NOT NULL AND commodity IS NOT NULL
     AND variety IS NOT NULL AND arrival_date IS NOT NULL
   GROUP BY state, district, market, commodity, variety, arrival_date HAVING count(*) > 1)"""
+
+
+def write_canonical_table(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Write the canonical observation rows (every landed line, typed) as Parquet at ``out``."""
+    ingest_price_batches(spark, data_dir).write.mode("overwrite").parquet(out)
+    return out
