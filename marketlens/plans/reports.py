@@ -40,9 +40,8 @@ def latest_prices(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_T
 
 
 def sql_rolling_mean(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    """Seven-observation rolling mean of modal price per market and commodity, in SQL."""
-    validate_observations(spark, data_dir, today).createOrReplaceTempView("accepted_observations")
-    return spark.sql(ROLLING_MEAN_REPORT_SQL)
+    """Seven-observation rolling mean of modal price per market and commodity."""
+    return reports.rolling_mean_by_market(validate_observations(spark, data_dir, today), 7)
 
 
 def price_long_form(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
@@ -80,15 +79,6 @@ def approx_commodity_medians(spark: SparkSession, data_dir: str, today: dt.date
     return reports.approx_monthly_medians(validate_observations(spark, data_dir, today))
 
 
-# The stored-table report as an analyst writes it against the accepted observation table.
-ROLLING_MEAN_REPORT_SQL = """
-SELECT state, district, market, commodity, variety, arrival_date, modal_price,
-       avg(modal_price) OVER (PARTITION BY market, commodity
-                              ORDER BY arrival_date, state, district, variety
-                              ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_mean_7_observations
-FROM accepted_observations
-"""
-
 SERIES_COVERAGE_SQL = f"""WITH {_ACC}
 SELECT state, district, market, commodity, count(*) AS rows, count(DISTINCT arrival_date) AS unique_dates,
        min(arrival_date) AS first_date, max(arrival_date) AS last_date,

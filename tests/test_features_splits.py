@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marketlens.operators import features, splits
 
 ACC = ("state string, district string, market string, commodity string, variety string, grade string, "
@@ -61,3 +63,26 @@ def test_holdout_and_folds(spark):
     assert [f["fold"] for f in folds] == [0, 0, 1, 1, 2, 2]
     first = [f for f in folds if f["fold"] == 0]
     assert first[0]["rows"] == 180 and first[1]["rows"] == 30
+
+
+def test_rolling_mean_and_profiles_across_busy_and_quiet_days(spark):
+    import pandas as pd
+
+    from marketlens.operators import reports
+
+    rows = []
+    for day in range(6):
+        varieties = ["a", "b", "c", "d", "e", "f", "g", "h", "i"] if day == 2 else ["a"]
+        for j, v in enumerate(varieties):
+            rows.append(("S", "D", "M", "Onion", v, "FAQ", dt.date(2024, 1, 1 + day), 1.0, 999.0,
+                         float(10 + day * 10 + j), 1.0 + j, 1, j, dt.datetime(2024, 6, 1)))
+    acc = spark.createDataFrame(rows, ACC)
+    got = reports.rolling_mean_by_market(acc, 7).toPandas().sort_values(["arrival_date", "variety"])
+    pdf = pd.DataFrame(rows, columns=[f.split()[0] for f in ACC.split(", ")]).sort_values(
+        ["arrival_date", "state", "district", "variety"])
+    expect = pdf["modal_price"].rolling(7, min_periods=1).mean().to_numpy()
+    assert got["rolling_mean_7_observations"].to_numpy() == pytest.approx(expect)
+    prof = reports.market_profiles(acc).collect()[0]
+    prices = pdf.sort_values(["arrival_date", "district", "commodity", "variety"])["modal_price"].to_numpy()
+    assert prof["price_volatility"] == pytest.approx(pd.Series(prices[1:] / prices[:-1] - 1).std())
+    assert prof["observation_count"] == len(rows)
