@@ -158,3 +158,18 @@ def test_indices_guard_zero_and_missing(spark):
     summary = satellite.field_summary(scenes).collect()[0]
     assert summary["valid_pixels"] == 2 and summary["median"] == pytest.approx(0.3, rel=1e-6)
     assert summary["healthy_fraction"] == 0.5
+
+
+def test_approximate_median_stays_in_rank_band(spark):
+    from marketlens.operators.reports import approx_monthly_medians
+
+    rng = np.random.default_rng(9)
+    vals = rng.integers(100, 5000, size=5000).astype(float)
+    rows = [("Onion", dt.date(2024, 1 + (i % 3), 1), float(v)) for i, v in enumerate(vals)]
+    acc = spark.createDataFrame(rows, "commodity string, arrival_date date, modal_price double")
+    for r in approx_monthly_medians(acc).collect():
+        month = int(r["month"][-2:])
+        group = np.sort(vals[[i for i in range(len(vals)) if 1 + (i % 3) == month]])
+        n = len(group)
+        ranks = np.nonzero(group == r["approx_median_modal_price"])[0] + 1
+        assert r["rows"] == n and any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
