@@ -7,6 +7,7 @@ ordered-prefix primitive; no feature's values are gathered in one place.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +52,20 @@ def reduce_by_day(dated: DataFrame, day_col: str, columns) -> DataFrame:
 
 
 def split_point(reduced: DataFrame, q: float = 0.8):
-    """The q-quantile of the day over all rows (linear interpolation), from the row counter."""
-    from marketlens.operators.ordered import quantiles_from_counts
-
-    days = reduced.where(F.col("feature") == ROWS).select(F.col("day").cast("double").alias("day"), "n")
-    return quantiles_from_counts(days, "day", "n", [q])[0]
+    """The q-quantile of the day over all rows (linear interpolation), from the row counter.
+
+    Rows reduce to one count per distinct day, and the number of days is bounded by the
+    observation span, so the day histogram is small enough to finish on the driver."""
+    days = (reduced.where(F.col("feature") == ROWS).groupBy("day").agg(F.sum("n").alias("n"))
+            .orderBy("day").collect())
+    if not days:
+        return None
+    values = np.array([float(r["day"]) for r in days])
+    cum = np.cumsum([int(r["n"]) for r in days])
+    pos = q * (cum[-1] - 1)
+    lo = values[np.searchsorted(cum, np.floor(pos) + 1)]
+    hi = values[np.searchsorted(cum, np.ceil(pos) + 1)]
+    return float(lo + (hi - lo) * (pos - np.floor(pos)))
 
 
 def drift_report_from_counts(reduced: DataFrame, split: float) -> DataFrame:

@@ -120,23 +120,3 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), ranges: int | N
         cols.append((lo_v + (hi_v - lo_v) * frac).alias(f"q_{i}"))
     return at.select(*by, "n", *cols)
 
-
-def quantiles_from_counts(counts: DataFrame, value_col: str, count_col: str, probs, ranges: int | None = None):
-    """Linear-interpolation quantiles of a distribution given as (value, count) rows, as a list of
-    floats (one small collect of the few order statistics needed)."""
-    df = counts.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.sum(count_col).alias("count"))
-    df = materialize(df.withColumn("_g", F.lit(0)))
-    cum = prefix_sums(df, value_col, ["count"], ["_g"], ranges)
-    n_row = df.agg(F.sum("count").alias("n")).collect()[0]["n"]
-    if not n_row:
-        return [None for _ in probs]
-    needed = {}
-    for q in probs:
-        pos = float(q) * (n_row - 1)
-        needed[q] = (int(pos // 1) + 1, int(-(-pos // 1)) + 1, pos - pos // 1)
-    ks = sorted({k for lo, hi, _ in needed.values() for k in (lo, hi)})
-    lo_c = F.col("cum_count") - F.col("count")
-    hits = cum.select(value_col, F.explode(F.filter(F.array(*[F.lit(k) for k in ks]),
-                                                    lambda k: (k > lo_c) & (k <= F.col("cum_count")))).alias("k"))
-    at = {r["k"]: r[value_col] for r in hits.collect()}
-    return [at[lo] + (at[hi] - at[lo]) * frac for lo, hi, frac in needed.values()]
