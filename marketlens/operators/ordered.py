@@ -22,7 +22,11 @@ def _range_count(df: DataFrame) -> int:
 
     Chosen from configuration rather than a count so the plan stays lazy (no extra job)."""
     configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, min(MAX_RANGES, int(configured)))
+    try:
+        wanted = int(configured)
+    except ValueError:
+        wanted = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(MAX_RANGES, wanted))
 
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols, by=(), ranges: int | None = None) -> DataFrame:
