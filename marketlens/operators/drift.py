@@ -38,45 +38,22 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series)))
 
 
-ROWS = "__rows__"
-
-
-def reduce_by_day(dated: DataFrame, day_col: str, columns) -> DataFrame:
-    """Counts per (feature, value, day) of the finite values of each column, plus a row counter
-    (feature ``__rows__``) giving the day distribution of all rows; materialised once."""
-    long = dated.select(F.col(day_col).alias("day"), F.explode(F.array(
-        F.struct(F.lit(ROWS).alias("feature"), F.lit(0.0).alias("value")),
-        *[F.struct(F.lit(c).alias("feature"), finite_or_null(F.col(c)).alias("value")) for c in columns]
-    )).alias("_f")).select("day", "_f.feature", "_f.value").where(F.col("value").isNotNull())
-    return materialize(long.groupBy("feature", "value", "day").agg(F.count(F.lit(1)).alias("n")))
-
-
-def split_point(reduced: DataFrame, q: float = 0.8):
-    """The q-quantile of the day over all rows (linear interpolation), from the row counter.
+def split_point(dated: DataFrame, day_col: str, q: float = 0.8):
+    """The q-quantile (linear interpolation) of a day-number column over all rows.
 
     Rows reduce to one count per distinct day, and the number of days is bounded by the
     observation span, so the day histogram is small enough to finish on the driver."""
-    days = (reduced.where(F.col("feature") == ROWS).groupBy("day").agg(F.sum("n").alias("n"))
-            .orderBy("day").collect())
+    days = dated.groupBy(day_col).count().orderBy(day_col).collect()
     if not days:
         return None
-    values = np.array([float(r["day"]) for r in days])
-    cum = np.cumsum([int(r["n"]) for r in days])
+    values = np.array([float(r[day_col]) for r in days])
+    cum = np.cumsum([int(r["count"]) for r in days])
     pos = q * (cum[-1] - 1)
     lo = values[np.searchsorted(cum, np.floor(pos) + 1)]
     hi = values[np.searchsorted(cum, np.ceil(pos) + 1)]
     return float(lo + (hi - lo) * (pos - np.floor(pos)))
 
 
-def drift_report_from_counts(reduced: DataFrame, split: float) -> DataFrame:
-    """Drift report with reference = day < split, current = the rest."""
-    is_ref = F.col("day") < F.lit(split)
-    counts = (reduced.where(F.col("feature") != ROWS).groupBy("feature", "value")
-              .agg(F.sum(F.when(is_ref, F.col("n")).otherwise(0)).alias("ref"),
-                   F.sum(F.when(~is_ref, F.col("n")).otherwise(0)).alias("cur")))
-    return drift_report(counts=materialize(counts))
-
-
 def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per feature: reference and current means, PSI on reference deciles, KS statistic and
     p-value, and a status. Features with an empty side are skipped.
@@ -141,9 +118,3 @@ def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None)
     return out.select("feature", "reference_mean", "current_mean", "psi", "ks_statistic",
                       ks_p_value(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur")).alias("ks_p_value"),
                       status.alias("status"))
-
-
-def quantile_split_point(df: DataFrame, day: Column, q: float = 0.8) -> float | None:
-    """The q-quantile (linear interpolation) of a day-number column over all rows, as a scalar."""
-    qs = exact_quantiles(df.select(day.alias("_day")), "_day", [q]).collect()
-    return None if not qs else float(qs[0]["q_0"])

@@ -19,18 +19,18 @@ PREDICTION_FEATURES = ("predicted_price", "shock_probability", "anomaly_score")
 def _split_report(df: DataFrame, day, columns, q: float = 0.8) -> DataFrame:
     """Drift of ``columns`` between rows before and after the q-quantile of ``day``.
 
-    The source is scanned once: rows reduce to counts per (feature, value, day) -- with a row
-    counter pseudo-feature for the day distribution -- which is materialised; the split point and
-    the report both read that reduced table.
+    Two passes over the source: a day histogram (bounded by the observation span) fixes the
+    split point, then one grouped pass reduces every column to per-value counts by side, which
+    is materialised once and feeds the whole report.
     """
     dated = df.where(day.isNotNull()).select(day.alias("_day"), *columns)
-    reduced = drift.reduce_by_day(dated, "_day", columns)
-    split = drift.split_point(reduced, q)
+    split = drift.split_point(dated, "_day", q)
     if split is None:
         return df.sparkSession.createDataFrame(
             [], "feature string, reference_mean double, current_mean double, psi double, "
                 "ks_statistic double, ks_p_value double, status string")
-    return drift.drift_report_from_counts(reduced, split)
+    side = F.when(F.col("_day") < F.lit(split), "reference").otherwise("current")
+    return drift.drift_report(drift.stack_features(dated, columns, side))
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
