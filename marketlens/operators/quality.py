@@ -105,6 +105,30 @@ def quality_report(flagged: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def quality_report_one_pass(flagged: DataFrame) -> DataFrame:
+    """The eight counters from a single scan: rule counts are summed per observation key in the
+    same aggregate that tells whether the key keeps a clean row (an accepted row), then summed
+    over keys."""
+    per_key = flagged.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_failed")).alias("failed"),
+        *[F.count_if(F.col(f"_{r}")).alias(r) for r in RULES])
+    clean = F.col("n") - F.col("failed")
+    totals = per_key.agg(
+        F.sum("n").alias("rows_received"),
+        F.count_if(clean > 0).alias("rows_accepted"),
+        F.sum("failed").alias("rows_quarantined"),
+        F.sum(clean).alias("_clean"),
+        *[F.sum(r).alias(f"{r}_rows") for r in RULES])
+    return totals.select(
+        F.col("rows_received").cast("bigint"), F.col("rows_accepted").cast("bigint"),
+        F.col("rows_quarantined").cast("bigint"),
+        (F.col("_clean") - F.col("rows_accepted")).cast("bigint").alias("duplicate_rows_removed"),
+        F.col("missing_required_rows").cast("bigint"), F.col("non_positive_price_rows").cast("bigint"),
+        F.col("inconsistent_price_order_rows").cast("bigint").alias("inconsistent_price_rows"),
+        F.col("future_date_rows").cast("bigint"))
+
+
 def constraint_audit(canonical: DataFrame) -> DataFrame:
     """Violations of the observation table's declared constraints, one row per rule."""
     not_null_cols = ("state", "district", "market", "commodity", "variety", "arrival_date") + PRICE_COLUMNS

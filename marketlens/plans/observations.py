@@ -46,8 +46,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT
 
 def quality_report(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Eight counters of one validation run."""
-    flagged_rows = flagged_observations(spark, data_dir, today)
-    return quality.quality_report(flagged_rows, quality.accept(flagged_rows))
+    return quality.quality_report_one_pass(flagged_observations(spark, data_dir, today))
 
 
 def audit_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:

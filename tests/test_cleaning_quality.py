@@ -55,6 +55,7 @@ def test_rules_reasons_and_latest_report(spark):
     assert rep["rows_received"] == 8 and rep["rows_quarantined"] == 5 and rep["rows_accepted"] == 1
     assert rep["rows_received"] == rep["rows_accepted"] + rep["rows_quarantined"] + rep["duplicate_rows_removed"]
     assert rep["missing_required_rows"] == 2 and rep["inconsistent_price_rows"] == 2
+    assert quality.quality_report_one_pass(flagged).collect()[0].asDict() == rep
 
 
 def test_constraint_audit_counts_repeated_keys(spark):
