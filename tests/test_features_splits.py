@@ -86,3 +86,13 @@ def test_rolling_mean_and_profiles_across_busy_and_quiet_days(spark):
     prices = pdf.sort_values(["arrival_date", "district", "commodity", "variety"])["modal_price"].to_numpy()
     assert prof["price_volatility"] == pytest.approx(pd.Series(prices[1:] / prices[:-1] - 1).std())
     assert prof["observation_count"] == len(rows)
+
+
+def test_feature_windows_share_one_shuffle(spark, tmp_path):
+    rows = [("S", "D", f"M{i % 3}", "Onion", "Red", "FAQ", dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0, 3.0, 2.0,
+             None, 1, i, dt.datetime(2024, 6, 1)) for i in range(60)]
+    path = str(tmp_path / "acc")
+    spark.createDataFrame(rows, ACC).write.parquet(path)
+    table = features.build_supervised(spark.read.parquet(path))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
