@@ -60,14 +60,14 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
     return a == b
 
 
-def assert_same_rows(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, columns=None, rel=1e-6) -> None:
+def assert_same_rows(spark_pdf: pd.DataFrame, expected_pdf: pd.DataFrame, columns=None, rel=1e-6) -> None:
     """Assert both frames hold the same multiset of rows (floats compared with tolerance)."""
     columns = list(columns or spark_pdf.columns)
-    missing = [c for c in columns if c not in oracle_pdf.columns]
-    assert not missing, f"oracle lacks columns {missing}"
+    missing = [c for c in columns if c not in expected_pdf.columns]
+    assert not missing, f"expected frame lacks columns {missing}"
     left = sorted(_rows(spark_pdf, columns), key=_key)
-    right = sorted(_rows(oracle_pdf, columns), key=_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs oracle {len(right)}"
+    right = sorted(_rows(expected_pdf, columns), key=_key)
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs expected {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
         for c, x, y in zip(columns, a, b):
-            assert _close(x, y, rel=rel), f"row {i} column {c}: spark {x!r} vs oracle {y!r}\n{a}\n{b}"
+            assert _close(x, y, rel=rel), f"row {i} column {c}: spark {x!r} vs expected {y!r}\n{a}\n{b}"
