@@ -37,7 +37,8 @@ def kaplan_meier(episodes: DataFrame, by=(), duration: str = "duration_days",
     """Survival curve per group: a time-0 row, then one row per distinct duration.
 
     Episodes collapse to per-duration counts first; the distinct durations of a group are bounded
-    by the observation span, so the running products run over a small table.
+    by the observation span, so the running sums and products run over a small table. The time-0
+    row is emitted beside each group's first duration, so the episodes are computed once.
     """
     by = list(by)
     d = episodes.where(F.col(duration) > 0).select(*by, F.col(duration).cast("double").alias("time"),
@@ -48,17 +49,19 @@ def kaplan_meier(episodes: DataFrame, by=(), duration: str = "duration_days",
     group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     ordered = group.orderBy("time")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_n").over(group)
     curve = counts.select(
-        *by, "time", "events", "censored",
-        (F.sum("_n").over(group) - F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("at_risk"))
+        *by, "time", "events", "censored", total.alias("_total"),
+        (total - F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("at_risk"),
+        F.row_number().over(ordered).alias("_rn"))
     curve = curve.withColumn("_factor", 1 - F.col("events") / F.col("at_risk"))
     curve = curve.withColumn("survival_probability",
                              F.product("_factor").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    start = counts.groupBy(*by).agg(F.sum("_n").alias("at_risk")).select(
-        *by, F.lit(0.0).alias("time"), F.col("at_risk").cast("bigint").alias("at_risk"),
-        F.lit(0).cast("bigint").alias("events"), F.lit(0).cast("bigint").alias("censored"),
-        F.lit(1.0).alias("survival_probability"))
-    cols = [*by, "time", "at_risk", "events", "censored", "survival_probability"]
-    return start.select(*cols).unionByName(curve.select(
-        *by, "time", F.col("at_risk").cast("bigint").alias("at_risk"), "events", "censored",
-        "survival_probability"))
+    row = F.struct(F.col("time"), F.col("at_risk").cast("bigint").alias("at_risk"),
+                   F.col("events").cast("bigint").alias("events"),
+                   F.col("censored").cast("bigint").alias("censored"), F.col("survival_probability"))
+    start = F.struct(F.lit(0.0).alias("time"), F.col("_total").cast("bigint").alias("at_risk"),
+                     F.lit(0).cast("bigint").alias("events"), F.lit(0).cast("bigint").alias("censored"),
+                     F.lit(1.0).alias("survival_probability"))
+    rows = F.when(F.col("_rn") == 1, F.array(start, row)).otherwise(F.array(row))
+    return curve.select(*by, F.explode(rows).alias("_r")).select(*by, "_r.*")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import hypothesis, satellite, survival
+from marketlens.operators.frames import materialize
 from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
 from marketlens.plans.sqltext import accepted
 from marketlens.sources.tables import read_table
@@ -65,7 +66,8 @@ class NoEpisodesError(ValueError):
 
 def shock_survival_curve(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Kaplan-Meier curve of shock-episode duration."""
-    episodes = survival.shock_episodes(validate_observations(spark, data_dir, today))
+    # Episodes are few (one row per episode): write them once, then test and use them.
+    episodes = materialize(survival.shock_episodes(validate_observations(spark, data_dir, today)))
     if episodes.isEmpty():
         raise NoEpisodesError("no price-shock episodes")
     return survival.kaplan_meier(episodes)
