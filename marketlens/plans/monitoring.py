@@ -29,10 +29,13 @@ def matched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast accuracy on predictions matched to their delayed outcomes; fails on no match."""
     matched = matched_predictions(spark, data_dir)
-    if matched.isEmpty():
-        raise NoMatchError("no logged prediction matches a realised outcome")
     report = matched.agg(*regression_aggregates(F.col("actual_price"), F.col("predicted_price")))
-    return report.select(F.col("rows").alias("matched_predictions"), "mae", "rmse", "mape", "r2")
+    report = report.select(F.col("rows").alias("matched_predictions"), "mae", "rmse", "mape", "r2")
+    # One distributed pass computes the one-row report; the no-match check reads that row.
+    row = report.collect()[0]
+    if row["matched_predictions"] == 0:
+        raise NoMatchError("no logged prediction matches a realised outcome")
+    return spark.createDataFrame([row], report.schema)
 
 
 def slice_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +48,11 @@ def conformal_radius(spark: SparkSession, data_dir: str, coverage: float = 0.9)
     matched = matched_predictions(spark, data_dir)
     residuals = matched.select(F.abs(F.col("actual_price") - F.col("predicted_price")).alias("residual"))
     residuals = residuals.where(~F.isnan("residual") & (F.col("residual") != float("inf")))
-    if residuals.isEmpty():
+    result = monitoring.conformal_radius(residuals, "residual", coverage)
+    rows = result.collect()
+    if not rows:
         raise ValueError("no finite residuals to calibrate an interval")
-    return monitoring.conformal_radius(residuals, "residual", coverage)
+    return spark.createDataFrame(rows, result.schema)
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
