@@ -114,3 +114,17 @@ def outcome_corrections(outcomes: DataFrame) -> DataFrame:
                     (F.col("_l.actual_price") - F.col("_f.actual_price")).alias("price_change"),
                     F.coalesce(~F.col("_f.actual_shock").eqNullSafe(F.col("_l.actual_shock")), F.lit(False))
                     .alias("shock_changed"))
+
+
+def horizon_accuracy(matched: DataFrame) -> DataFrame:
+    """Per model version and forecast horizon: model MAE against the no-change and the
+    recent-median forecasts logged with each prediction."""
+    y = F.col("actual_price")
+    return (matched.groupBy("model_version", "horizon_days")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg(F.abs(y - F.col("predicted_price"))).alias("model_mae"),
+                 F.avg(F.abs(y - F.col("current_price"))).alias("no_change_mae"),
+                 F.avg(F.abs(y - F.col("recent_median_price"))).alias("recent_median_mae"))
+            .withColumn("model_beats_baselines", F.coalesce(
+                (F.col("model_mae") < F.col("no_change_mae")) & (F.col("model_mae") < F.col("recent_median_mae")),
+                F.lit(False))))

@@ -194,3 +194,17 @@ def approx_monthly_medians(accepted: DataFrame, accuracy: int = 1000) -> DataFra
     return (accepted.groupBy("commodity", F.date_format("arrival_date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.percentile_approx("modal_price", 0.5, accuracy).alias("approx_median_modal_price")))
+
+
+def series_gaps(accepted: DataFrame) -> DataFrame:
+    """Per series: rows, first and last date, the longest run of calendar days between two
+    consecutive reports, and the share of calendar days in its span that were reported."""
+    w = Window.partitionBy(*SERIES).orderBy("arrival_date")
+    gaps = accepted.select(*SERIES, "arrival_date",
+                           F.date_diff("arrival_date", F.lag("arrival_date").over(w)).alias("gap"))
+    out = gaps.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"), F.min("arrival_date").alias("first_date"),
+                                    F.max("arrival_date").alias("last_date"),
+                                    F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"))
+    span = F.date_diff("last_date", "first_date") + 1
+    return out.withColumn("longest_gap_days", F.col("longest_gap_days").cast("int")) \
+              .withColumn("reported_share", F.col("rows") / span)

@@ -84,6 +84,11 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.probability_histogram(_scored(spark, data_dir))
 
 
+def horizon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model error per version and horizon next to the two logged no-model forecasts."""
+    return monitoring.horizon_accuracy(matched_predictions(spark, data_dir))
+
+
 def top_risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty logged forecasts with the highest shock probability."""
     return monitoring.top_risk(read_table(spark, data_dir, "prediction_log"))
@@ -194,3 +199,12 @@ def write_monitoring_report(spark: SparkSession, data_dir: str, out: str) -> dic
     monitor_prediction_log(spark, data_dir).write.mode("overwrite").json(paths["report"])
     outcome_corrections_audit(spark, data_dir).write.mode("overwrite").parquet(paths["corrections"])
     return paths
+
+HORIZON_ACCURACY_SQL = f"""WITH {MATCHED_CTE}
+SELECT model_version, horizon_days, count(*) AS rows, avg(abs(actual_price - predicted_price)) AS model_mae,
+       avg(abs(actual_price - current_price)) AS no_change_mae,
+       avg(abs(actual_price - recent_median_price)) AS recent_median_mae,
+       coalesce(avg(abs(actual_price - predicted_price)) < avg(abs(actual_price - current_price))
+                AND avg(abs(actual_price - predicted_price)) < avg(abs(actual_price - recent_median_price)), false)
+         AS model_beats_baselines
+FROM m GROUP BY ALL"""

@@ -74,6 +74,11 @@ def market_profiles(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT
     return reports.market_profiles(validate_observations(spark, data_dir, today))
 
 
+def price_series_gaps(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Reporting gaps per series: longest silence and share of days reported."""
+    return reports.series_gaps(validate_observations(spark, data_dir, today))
+
+
 def approx_commodity_medians(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Approximate monthly median modal price per commodity, within a 1 % rank band."""
     return reports.approx_monthly_medians(validate_observations(spark, data_dir, today))
@@ -165,3 +170,11 @@ SELECT * FROM (
          count(*) AS observation_count, avg(arrival_quantity) AS mean_arrivals
   FROM r GROUP BY ALL)
 WHERE mean_price IS NOT NULL AND price_volatility IS NOT NULL AND mean_arrivals IS NOT NULL"""
+
+PRICE_SERIES_GAPS_SQL = f"""WITH {_ACC},
+g AS (SELECT *, arrival_date - lag(arrival_date) OVER (PARTITION BY state, district, market, commodity, variety
+                                                      ORDER BY arrival_date) AS gap FROM accepted)
+SELECT state, district, market, commodity, variety, count(*) AS rows, min(arrival_date) AS first_date,
+       max(arrival_date) AS last_date, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days,
+       count(*) / (max(arrival_date) - min(arrival_date) + 1) AS reported_share
+FROM g GROUP BY ALL"""
