@@ -66,14 +66,18 @@ def value_counts(df: DataFrame, value_col: str, by=()) -> DataFrame:
             .groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("count")))
 
 
-def ranked_values(df: DataFrame, value_col: str, by=(), ranges: int | None = None) -> DataFrame:
+def ranked_values(df: DataFrame, value_col: str, by=(), ranges: int | None = None,
+                  count_col: str | None = None) -> DataFrame:
     """Distinct values with ``cum_count`` (rows <= value) and ``n`` (rows in the group).
 
     Without grouping columns a constant ``_g`` group is added (and kept), so every join stays an
     equi-join."""
     if not by:
         df, by = df.withColumn("_g", F.lit(0)), ["_g"]
-    counts = materialize(value_counts(df, value_col, by))
+    if count_col is None:
+        counts = materialize(value_counts(df, value_col, by))
+    else:
+        counts = df.select(*by, value_col, F.col(count_col).alias("count"))
     cum = prefix_sums(counts, value_col, ["count"], by, ranges)
     totals = counts.groupBy(*by).agg(F.sum("count").alias("n"))
     return cum.join(totals, list(by))
@@ -97,10 +101,12 @@ def kth_smallest(df: DataFrame, value_col: str, k_expr, by=(), ranges: int | Non
     return stats.select(*by, F.col(value_col).alias("value"), F.col("_k").alias("k"))
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), ranges: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), ranges: int | None = None,
+                    count_col: str | None = None) -> DataFrame:
     """Linear-interpolation quantiles (position q(n-1), 0-based) per group, one column per prob:
-    ``q_<i>``. Exact, and no group's values are ever gathered in one place."""
-    ranked = ranked_values(df, value_col, by, ranges)
+    ``q_<i>``. Exact, and no group's values are ever gathered in one place. With ``count_col``,
+    ``df`` already holds one row per distinct value with its count (materialised by the caller)."""
+    ranked = ranked_values(df, value_col, by, ranges, count_col)
     keys = list(by) or ["_g"]
 
     def ranks(n):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.frames import merge_single_rows
+from marketlens.operators.frames import materialize, merge_single_rows
 from marketlens.sources.prices import KEY, PRICE_COLUMNS, SERIES
 
 # Minimum distinct dates for a series to support lagged training, and for a dataset to be used.
@@ -70,16 +70,26 @@ def column_audit(accepted: DataFrame, columns=AUDIT_COLUMNS) -> DataFrame:
 
 
 def describe_prices(accepted: DataFrame, columns=PRICE_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per price column."""
-    long = accepted.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
-    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy("column_name")
-            .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                 quartiles.alias("_q"), F.max("value").alias("max"))
-            .select("column_name", "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p75"), "max"))
+    """Count, mean, sample std, min, exact quartiles and max per price column.
+
+    Quartiles come from the distributed ordered-prefix primitive over per-value counts, so no
+    task gathers a column's distinct values."""
+    from marketlens.operators.ordered import exact_quantiles
+
+    counts = materialize(accepted.unpivot([], list(columns), "column_name", "value")
+                         .where(F.col("value").isNotNull())
+                         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    means = counts.groupBy("column_name").agg(F.sum("n").alias("count"),
+                                               (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+                                               F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = (counts.join(means.select("column_name", "mean", "count"), "column_name").groupBy("column_name")
+              .agg(F.sqrt(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+                          / F.nullif(F.first("count") - 1, F.lit(0))).alias("std")))
+    moments = means.join(spread, "column_name")
+    quartiles = exact_quantiles(counts, "value", [0.25, 0.5, 0.75], by=["column_name"], count_col="n")
+    return (moments.join(quartiles, "column_name")
+            .select("column_name", "count", "mean", "std", "min", F.col("q_0").alias("p25"),
+                    F.col("q_1").alias("p50"), F.col("q_2").alias("p75"), "max"))
 
 
 def latest_per_series(accepted: DataFrame) -> DataFrame:
