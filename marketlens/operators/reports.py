@@ -159,10 +159,20 @@ def market_table_top(accepted: DataFrame, top: int = 20) -> DataFrame:
 
 
 def market_coverage(accepted: DataFrame) -> DataFrame:
-    return (accepted.groupBy("state", "market")
-            .agg(F.count(F.lit(1)).alias("rows"), F.min("arrival_date").alias("first_date"),
-                 F.max("arrival_date").alias("last_date"),
-                 F.percentile("modal_price", 0.5).alias("median_price")))
+    """Rows, date range and exact median modal price per market. The median comes from per-value
+    counts and the ordered-prefix primitive, so a market holding a large share of all rows is
+    never gathered into one aggregation buffer."""
+    from marketlens.operators.ordered import exact_quantiles
+
+    counts = materialize(accepted.groupBy("state", "market", "modal_price", "arrival_date")
+                         .agg(F.count(F.lit(1)).alias("n")))
+    dates = counts.groupBy("state", "market").agg(F.sum("n").alias("rows"), F.min("arrival_date").alias("first_date"),
+                                                  F.max("arrival_date").alias("last_date"))
+    prices = counts.groupBy("state", "market", "modal_price").agg(F.sum("n").alias("n"))
+    median = exact_quantiles(prices, "modal_price", [0.5], by=["state", "market"], count_col="n")
+    return (dates.join(median, ["state", "market"])
+            .select("state", "market", F.col("rows").cast("bigint"), "first_date", "last_date",
+                    F.col("q_0").alias("median_price")))
 
 
 def market_profiles(accepted: DataFrame) -> DataFrame:
