@@ -11,7 +11,7 @@ from marketlens.operators import features, quality, reports, splits
 from marketlens.operators.frames import materialize
 from marketlens.plans.observations import DEFAULT_TODAY, flagged_observations, validate_observations
 from marketlens.plans.sqltext import accepted
-from marketlens.session import output_dir
+from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.prices import KEY
 
 # The two no-model forecasts and the feature column each one predicts with.
@@ -118,25 +118,26 @@ def run_prepare(spark: SparkSession, data_dir: str, out: str, today: dt.date = D
     """The prepare job: validate, report, gate on readiness, then write the feature table.
 
     Writes ``accepted``, ``quarantine``, ``quality_report``, ``series_coverage`` and ``readiness``
-    under ``out`` first; raises :class:`NotReadyError` when the gate fails, else writes
-    ``features`` and returns it as read back.
+    into a new run folder under ``out`` first; raises :class:`NotReadyError` when the gate fails,
+    else writes ``features`` and returns it as read back.
     """
+    out = fresh_folder(out)
     flagged_rows = flagged_observations(spark, data_dir, today).cache()
     try:
-        quality.accept(flagged_rows).write.mode("overwrite").parquet(f"{out}/accepted")
-        quality.quarantine(flagged_rows).write.mode("overwrite").parquet(f"{out}/quarantine")
+        quality.accept(flagged_rows).write.parquet(f"{out}/accepted")
+        quality.quarantine(flagged_rows).write.parquet(f"{out}/quarantine")
         acc = spark.read.parquet(f"{out}/accepted")
-        quality.quality_report(flagged_rows, acc).write.mode("overwrite").parquet(f"{out}/quality_report")
+        quality.quality_report(flagged_rows, acc).write.parquet(f"{out}/quality_report")
     finally:
         flagged_rows.unpersist()
     coverage = reports.series_coverage(acc)
-    coverage.write.mode("overwrite").parquet(f"{out}/series_coverage")
+    coverage.write.parquet(f"{out}/series_coverage")
     coverage = spark.read.parquet(f"{out}/series_coverage")
-    reports.readiness(acc, coverage).write.mode("overwrite").parquet(f"{out}/readiness")
+    reports.readiness(acc, coverage).write.parquet(f"{out}/readiness")
     gate = spark.read.parquet(f"{out}/readiness").collect()[0]
     if not gate["ready"]:
         raise NotReadyError("not ready to train: " + "; ".join(gate["reasons"]))
-    features.build_supervised(acc).write.mode("overwrite").parquet(f"{out}/features")
+    features.build_supervised(acc).write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 

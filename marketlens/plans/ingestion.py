@@ -13,7 +13,7 @@ from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
 from marketlens.plans.sqltext import WS, accepted, mixed_date, number, text
 from marketlens.sources import bulletins, feed_pages, files, weather
 from marketlens.sources.prices import KEY
-from marketlens.session import output_dir
+from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.tables import read_table
 
 WEATHER_OUT = ("temp_max_c", "temp_min_c", "precipitation_mm", "rainfall_mm", "wind_speed_max_kmh")
@@ -51,9 +51,9 @@ def snapshot_manifest(spark: SparkSession, data_dir: str, source_name: str = "ya
 
 
 def write_snapshot_manifest(spark: SparkSession, data_dir: str, snapshot_dir: str, **params) -> str:
-    """Write the manifest as JSON lines beside the snapshot; returns the path."""
-    path = f"{snapshot_dir}/manifest"
-    snapshot_manifest(spark, data_dir, **params).write.mode("overwrite").json(path)
+    """Write the manifest as JSON lines beside the snapshot, in a new run folder; returns the path."""
+    path = fresh_folder(f"{snapshot_dir}/manifest")
+    snapshot_manifest(spark, data_dir, **params).write.json(path)
     return path
 
 
@@ -65,13 +65,14 @@ def write_observation_table(accepted_rows: DataFrame, table: str = "observations
                             path: str | None = None) -> DataFrame:
     """Replace the queryable observation table (partitioned by commodity) and read it back.
 
-    The files are overwritten at ``path`` (default: under the warehouse) and the table is
-    registered over them, so a rerun replaces rather than appends, in this session or a new one.
+    Each run writes a new version folder under ``path`` (default: under the warehouse) and the
+    table name is re-pointed at it, so a rerun replaces rather than appends -- in this session or
+    a new one -- and no earlier files are deleted.
     """
     spark = accepted_rows.sparkSession
-    path = path or output_dir(spark, "tables", table)
+    path = fresh_folder(path or output_dir(spark, "tables", table))
     out = accepted_rows.withColumn("arrival_day", F.date_format("arrival_date", "yyyy-MM-dd"))
-    out.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("commodity").parquet(path)
+    out.select(*STORED_COLUMNS).write.partitionBy("commodity").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=path, source="parquet")
     spark.catalog.recoverPartitions(table)
@@ -189,16 +190,20 @@ LEFT JOIN w ON w.market_id = s.market_id AND w.arrival_date = a.arrival_date"""
 
 
 def write_feed_records(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Write canonical page records and the per-resource completeness audit under ``out``."""
+    """Write canonical page records and the per-resource completeness audit into a new run folder
+    under ``out``."""
+    out = fresh_folder(out)
     paths = {"records": f"{out}/page_records", "audit": f"{out}/page_audit"}
-    ingest_feed_pages(spark, data_dir).write.mode("overwrite").parquet(paths["records"])
-    feed_page_audit(spark, data_dir).write.mode("overwrite").json(paths["audit"])
+    ingest_feed_pages(spark, data_dir).write.parquet(paths["records"])
+    feed_page_audit(spark, data_dir).write.json(paths["audit"])
     return paths
 
 
 def write_daily_weather(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Write the daily weather table and the count of payloads without a daily series."""
+    """Write the daily weather table and the count of payloads without a daily series into a new
+    run folder under ``out``."""
+    out = fresh_folder(out)
     paths = {"weather": f"{out}/daily_weather", "audit": f"{out}/weather_audit"}
-    ingest_weather_payloads(spark, data_dir).write.mode("overwrite").parquet(paths["weather"])
-    weather_payload_audit(spark, data_dir).write.mode("overwrite").json(paths["audit"])
+    ingest_weather_payloads(spark, data_dir).write.parquet(paths["weather"])
+    weather_payload_audit(spark, data_dir).write.json(paths["audit"])
     return paths

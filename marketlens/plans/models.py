@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.models import suite
 from marketlens.operators import features
 from marketlens.plans.observations import DEFAULT_TODAY, flagged_observations, validate_observations
-from marketlens.session import output_dir
+from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.prices import KEY, SERIES
 
 MIN_HISTORY_DATES = 29
@@ -46,21 +46,33 @@ def train_model_suite(spark: SparkSession, data_dir: str, today: dt.date = DEFAU
                       bundle: str | None = None) -> DataFrame:
     """Train, calibrate and save the model bundle; write the test-period backtest and the test
     metrics of the model and both baselines beside it; return the backtest as written."""
-    path = bundle or bundle_dir(spark, data_dir)
+    path = fresh_folder(bundle or bundle_dir(spark, data_dir))
     backtest = suite.train_suite(_table(spark, data_dir, today), path)
-    backtest.write.mode("overwrite").parquet(f"{path}/backtest")
+    backtest.write.parquet(f"{path}/backtest")
     written = spark.read.parquet(f"{path}/backtest")
-    suite.backtest_metrics(written).write.mode("overwrite").json(f"{path}/metrics")
+    suite.backtest_metrics(written).write.json(f"{path}/metrics")
     return written
 
 
-def _bundle(spark: SparkSession, data_dir: str, today: dt.date, bundle: str | None) -> suite.Bundle:
-    path = bundle or bundle_dir(spark, data_dir)
+def latest_bundle(spark: SparkSession, base: str) -> str | None:
+    """The newest complete bundle run under ``base`` (runs are named by time), if any."""
     try:
-        return suite.Bundle.load(spark, path)
+        files = (spark.read.text(f"{base}/run-*/contract").select(F.input_file_name().alias("f"))
+                 .distinct().collect())
     except Exception:
+        return None
+    runs = sorted({r["f"].rsplit("/contract/", 1)[0] for r in files})
+    return runs[-1] if runs else None
+
+
+def _bundle(spark: SparkSession, data_dir: str, today: dt.date, bundle: str | None) -> suite.Bundle:
+    """Load the newest bundle under the given (or default) folder, training one if none exists."""
+    base = bundle or bundle_dir(spark, data_dir)
+    path = latest_bundle(spark, base)
+    if path is None:
+        path = fresh_folder(base)
         suite.train_suite(_table(spark, data_dir, today), path).count()
-        return suite.Bundle.load(spark, path)
+    return suite.Bundle.load(spark, path)
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,

@@ -193,11 +193,14 @@ WHERE f.fi = 1 AND l.la = 1 AND f.recordings > 1"""
 
 
 def write_monitoring_report(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Write the accuracy report on matched predictions and the outcome-correction audit under
-    ``out``; fails (before writing) when no prediction matches an outcome."""
+    """Write the accuracy report on matched predictions and the outcome-correction audit into a
+    new run folder under ``out``; fails (before writing) when no prediction matches an outcome."""
+    from marketlens.session import fresh_folder
+
+    out = fresh_folder(out)
     paths = {"report": f"{out}/prediction_monitoring", "corrections": f"{out}/outcome_corrections"}
-    monitor_prediction_log(spark, data_dir).write.mode("overwrite").json(paths["report"])
-    outcome_corrections_audit(spark, data_dir).write.mode("overwrite").parquet(paths["corrections"])
+    monitor_prediction_log(spark, data_dir).write.json(paths["report"])
+    outcome_corrections_audit(spark, data_dir).write.parquet(paths["corrections"])
     return paths
 
 HORIZON_ACCURACY_SQL = f"""WITH {MATCHED_CTE}

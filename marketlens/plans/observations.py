@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality
 from marketlens.plans.sqltext import CANONICAL, accepted, flagged
+from marketlens.session import fresh_folder
 from marketlens.sources.prices import canonical_observations
 
 # Reference date for the future-date rule when a job is not given one. Landed arrival dates run
@@ -56,18 +57,20 @@ def audit_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_validation(spark: SparkSession, data_dir: str, out_dir: str,
                      today: dt.date = DEFAULT_TODAY) -> dict[str, str]:
-    """Write accepted rows, the quarantine with reasons and the quality report under ``out_dir``.
+    """Write accepted rows, the quarantine with reasons and the quality report into a new run
+    folder under ``out_dir``; returns their paths.
 
     The flagged rows are computed once and cached for the three writes.
     """
+    out_dir = fresh_folder(out_dir)
     flagged_rows = flagged_observations(spark, data_dir, today).cache()
     try:
         accepted_rows = quality.accept(flagged_rows)
         paths = {name: f"{out_dir}/{name}" for name in ("accepted", "quarantine", "quality_report")}
-        accepted_rows.write.mode("overwrite").parquet(paths["accepted"])
-        quality.quarantine(flagged_rows).write.mode("overwrite").parquet(paths["quarantine"])
+        accepted_rows.write.parquet(paths["accepted"])
+        quality.quarantine(flagged_rows).write.parquet(paths["quarantine"])
         accepted_back = spark.read.parquet(paths["accepted"])
-        quality.quality_report(flagged_rows, accepted_back).write.mode("overwrite").json(paths["quality_report"])
+        quality.quality_report(flagged_rows, accepted_back).write.json(paths["quality_report"])
         return paths
     finally:
         flagged_rows.unpersist()
@@ -121,6 +124,8 @@ SELECT 'unique_key', count(*) FROM (
 
 
 def write_canonical_table(spark: SparkSession, data_dir: str, out: str) -> str:
-    """Write the canonical observation rows (every landed line, typed) as Parquet at ``out``."""
-    ingest_price_batches(spark, data_dir).write.mode("overwrite").parquet(out)
-    return out
+    """Write the canonical observation rows (every landed line, typed) as Parquet into a new run
+    folder under ``out``; returns its path."""
+    path = fresh_folder(out)
+    ingest_price_batches(spark, data_dir).write.parquet(path)
+    return path

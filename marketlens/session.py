@@ -59,3 +59,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for a job's durable outputs or state."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def fresh_folder(base: str) -> str:
+    """A new, never-used folder name under ``base`` for one run's outputs.
+
+    Jobs write each run into its own folder instead of overwriting an existing path, so nothing
+    that a previous run or another job left behind is ever deleted; readers pick the latest run.
+    """
+    import datetime as dt
+    import uuid
+
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(base, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
