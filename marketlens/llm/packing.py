@@ -14,7 +14,9 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,20 +27,43 @@ from marketlens.sources.tables import read_table
 CAPACITY = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000      # words whose ids a task remembers at a time
+BYTES_AT_ONCE = 32 << 20   # of text that a task encodes together
+WORDS_AT_ONCE = 5000
 RANKED_TOGETHER = 50_000   # pieces of one length that one window task ranks
 
 
+def encode_texts(tokenizer, texts) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of an Arrow array of texts, one after the other, and where each text's begin and end.
+
+    The vocabulary drops white space and case, so a text's ids are those of its words in turn and
+    every distinct word is encoded once. A mark at a word's end is a word of its own.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    # Only the vocabulary's special tokens, written <|...|>, heed case.
+    plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([a-z])([.,])(\s|$)", r"\1 \2\3"))
+    coded = words.flatten().dictionary_encode()
+    sizes, ids = [np.zeros(1, np.int32)], [np.zeros(0, np.int32)]
+    for at in range(0, len(coded.dictionary), WORDS_AT_ONCE):
+        found = [c.ids for c in tokenizer.encode_batch_fast(coded.dictionary.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+    of_word = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes), dtype=np.int32)), pa.array(np.concatenate(ids)))
+    run = of_word.take(coded.indices)
+    starts = words.offsets.to_numpy()
+    return run.values.to_numpy(), run.offsets.to_numpy()[starts - starts[0]]
+
+
 def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY,
                   keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids_crc32`` (+ ``token_ids``).
 
-    A null text counts as empty and gives the end-of-text id alone. The vocabulary splits at
-    white space, so a text's ids are those of its words in turn and repeated words are encoded
-    once per task.
+    A null text counts as empty and gives the end-of-text id alone.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+        vocabulary = docs.sparkSession.sparkContext.broadcast({"text": f.read()})
     fields = [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("piece", T.IntegerType()),
               T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
               T.StructField("ids_crc32", T.LongType())]
@@ -48,30 +73,28 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
     def encode(batches) -> Iterator:
         from zlib import crc32
 
-        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark.sql.pandas.types import to_arrow_schema
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        schema = to_arrow_schema(T.StructType(fields))
-        known: dict[bytes, bytes] = {}
+        shared = vocabulary.value  # a worker holds it from task to task, and so the tokenizer too
+        if "tokenizer" not in shared:
+            shared["tokenizer"] = Tokenizer.from_str(shared["text"])
+        schema, end = to_arrow_schema(T.StructType(fields)), np.array([END_OF_TEXT], np.int32)
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                words = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
-                fresh = list(set().union(*words) - known.keys())
-                coded = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-                known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(fresh, coded))
+            texts = pc.fill_null(whole.column("text"), "")
+            filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)] if len(texts) else []
+            for first, last in pairwise(cuts):
+                every, starts = encode_texts(shared["tokenizer"], texts.slice(first, last - first))
                 rows = []
-                for doc_id, found in zip(batch.column("doc_id").to_pylist(), words):
-                    ids = b"".join(map(known.__getitem__, found)) + END_OF_TEXT.to_bytes(4, "little")
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[start:start + 4 * capacity]
-                        row = (doc_id, piece, start // 4, len(part) // 4, crc32(part))
-                        rows.append((*row, np.frombuffer(part, "<i4")) if keep_ids else row)
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
+                for i, doc_id in enumerate(whole.column("doc_id").slice(first, last - first).to_pylist()):
+                    ids = np.concatenate([every[starts[i]:starts[i + 1]], end])
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        part = ids[start:start + capacity]
+                        row = (doc_id, piece, start, len(part), crc32(part.astype("<i4", copy=False)))
+                        rows.append((*row, part) if keep_ids else row)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(encode, T.StructType(fields))
