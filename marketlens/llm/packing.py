@@ -29,14 +29,16 @@ END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
 BYTES_AT_ONCE = 32 << 20   # of text that a task encodes together
 WORDS_AT_ONCE = 5000
+KNOWN_WORDS = 300_000      # a worker forgets its words when it knows more
 RANKED_TOGETHER = 50_000   # pieces of one length that one window task ranks
 
 
-def encode_texts(tokenizer, texts) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer, texts, known: dict[str, tuple]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of an Arrow array of texts, one after the other, and where each text's begin and end.
 
     The vocabulary drops white space and case, so a text's ids are those of its words in turn and
-    every distinct word is encoded once. A mark at a word's end is a word of its own.
+    every distinct word is encoded once. A mark at a word's end is a word of its own. ``known``
+    holds the ids of words met before.
     """
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -45,12 +47,16 @@ def encode_texts(tokenizer, texts) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
     words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([a-z])([.,])(\s|$)", r"\1 \2\3"))
     coded = words.flatten().dictionary_encode()
-    sizes, ids = [np.zeros(1, np.int32)], [np.zeros(0, np.int32)]
-    for at in range(0, len(coded.dictionary), WORDS_AT_ONCE):
-        found = [c.ids for c in tokenizer.encode_batch_fast(coded.dictionary.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
-        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-    of_word = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes), dtype=np.int32)), pa.array(np.concatenate(ids)))
+    distinct = coded.dictionary.to_pylist()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    fresh = [w for w in distinct if w not in known]
+    for at in range(0, len(fresh), WORDS_AT_ONCE):
+        part = fresh[at:at + WORDS_AT_ONCE]
+        known.update((w, tuple(c.ids)) for w, c in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+    found = [known[w] for w in distinct]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    of_word = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
     run = of_word.take(coded.indices)
     starts = words.offsets.to_numpy()
     return run.values.to_numpy(), run.offsets.to_numpy()[starts - starts[0]]
@@ -78,16 +84,16 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
         from pyspark.sql.pandas.types import to_arrow_schema
         from tokenizers import Tokenizer
 
-        shared = vocabulary.value  # a worker holds it from task to task, and so the tokenizer too
+        shared = vocabulary.value  # a worker holds it from task to task, with what is added
         if "tokenizer" not in shared:
-            shared["tokenizer"] = Tokenizer.from_str(shared["text"])
+            shared["tokenizer"], shared["known"] = Tokenizer.from_str(shared["text"]), {}
         schema, end = to_arrow_schema(T.StructType(fields)), np.array([END_OF_TEXT], np.int32)
         for whole in batches:
             texts = pc.fill_null(whole.column("text"), "")
             filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)] if len(texts) else []
             for first, last in pairwise(cuts):
-                every, starts = encode_texts(shared["tokenizer"], texts.slice(first, last - first))
+                every, starts = encode_texts(shared["tokenizer"], texts.slice(first, last - first), shared["known"])
                 rows = []
                 for i, doc_id in enumerate(whole.column("doc_id").slice(first, last - first).to_pylist()):
                     ids = np.concatenate([every[starts[i]:starts[i + 1]], end])
