@@ -20,7 +20,7 @@ from marketlens.llm.texts import map_texts
 from marketlens.sources.tables import read_table
 
 ORDER = 4
-TRAIN_CHARS = 1_500_000  # expected characters of text per language that a model learns from
+TRAIN_CHARS = 600_000  # expected characters of text per language that a model learns from
 DISCOUNT = 0.75
 SLACK = 2.0              # times the strangest calibration text that is still accepted
 UNKNOWN = "und"
@@ -71,32 +71,35 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (table[at] == keys if len(table) else np.zeros(len(keys), bool))
 
 
+def observed_grams(texts: list[str]) -> list[tuple[np.ndarray, ...]]:
+    """Per length: the distinct n-grams of the texts, each without its last and without its first letter, and counts."""
+    hashes = [h for h in map(gram_hashes, map(letter_codes, texts)) if len(h[0]) >= ORDER]
+    out = []
+    for n in range(ORDER):
+        nothing = np.zeros(0, np.uint64)
+        keys, first, counts = np.unique(np.concatenate([nothing, *(h[n][n:] for h in hashes)]), return_index=True, return_counts=True)
+        before, after = (np.concatenate([nothing, *parts])[first] if n else np.zeros(len(keys), np.uint64)
+                         for parts in ((h[n - 1][n - 1:-1] for h in hashes), (h[n - 1][n:] for h in hashes)))
+        out.append((keys, before, after, counts))
+    return out
+
+
 def train(samples: dict[str, list[str]]) -> LanguageModel:
     """Count the n-grams of each language's texts and smooth them."""
     languages = sorted(samples)
-    codes = {x: [c for c in map(letter_codes, samples[x]) if len(c)] for x in languages}
-    hashed = {x: [np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-                  for parts in ([h[n][n:] for h in map(gram_hashes, codes[x])] for n in range(ORDER))] for x in languages}
-    before = {x: [np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-                  for parts in ([gram_hashes(c)[n - 1][n - 1:-1] if n else np.zeros(len(c), np.uint64) for c in codes[x]]
-                                for n in range(ORDER))] for x in languages}
-    after = {x: [np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-                 for parts in ([gram_hashes(c)[n - 1][n:] if n else np.zeros(len(c), np.uint64) for c in codes[x]]
-                               for n in range(ORDER))] for x in languages}
-
+    seen = {x: observed_grams(samples[x]) for x in languages}
     grams, contexts, suffix, context = [], [], [], []
     for n in range(ORDER):
-        every = np.concatenate([hashed[x][n] for x in languages])
+        every, before, after = (np.concatenate([seen[x][n][i] for x in languages]) for i in range(3))
         keys, first = np.unique(every, return_index=True)
-        ctx = np.concatenate([before[x][n] for x in languages])[first]
         grams.append(keys)
-        contexts.append(np.unique(ctx))
-        context.append(np.searchsorted(contexts[n], ctx))
-        suffix.append(np.searchsorted(grams[n - 1], np.concatenate([after[x][n] for x in languages])[first]) if n else None)
+        contexts.append(np.unique(before))
+        context.append(np.searchsorted(contexts[n], before[first]))
+        suffix.append(np.searchsorted(grams[n - 1], after[first]) if n else None)
 
     counts = [np.zeros((len(g), len(languages))) for g in grams]
     for i, x in enumerate(languages):
-        counts[-1][:, i] = np.bincount(np.searchsorted(grams[-1], hashed[x][-1]), minlength=len(grams[-1]))
+        counts[-1][np.searchsorted(grams[-1], seen[x][-1][0]), i] = seen[x][-1][3]
     for n in range(ORDER - 1, 0, -1):  # shorter n-grams count the letters seen before them
         for i in range(len(languages)):
             counts[n - 1][:, i] = np.bincount(suffix[n], counts[n][:, i] > 0, minlength=len(grams[n - 1]))
@@ -185,7 +188,7 @@ def fit_languages(docs: DataFrame, train_chars: int = TRAIN_CHARS) -> LanguageMo
     if part is not None:
         for i, row in enumerate(known.filter(draw < part[F.col("lang")]).select("lang", "text").orderBy(F.xxhash64("text")).toLocalIterator()):
             (kept if i % 10 == 9 else fit).setdefault(row["lang"], []).append(row["text"])
-    fit = {x: texts for x, texts in fit.items() if any(len(letter_codes(t)) for t in texts)}
+    fit = {x: texts for x, texts in fit.items() if any(len(letter_codes(t)) >= ORDER for t in texts)}
     if not fit:
         return None
     model = train(fit)
