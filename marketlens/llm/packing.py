@@ -27,9 +27,9 @@ from marketlens.sources.tables import read_table
 CAPACITY = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-BYTES_AT_ONCE = 32 << 20   # of text that a task encodes together
+BYTES_AT_ONCE = 8 << 20    # of text that a task encodes together
 WORDS_AT_ONCE = 5000
-KNOWN_WORDS = 300_000      # a worker forgets its words when it knows more
+KNOWN_WORDS = 150_000      # a worker forgets its words when it knows more
 RANKED_TOGETHER = 50_000   # pieces of one length that one window task ranks
 
 
@@ -84,6 +84,7 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
         from pyspark.sql.pandas.types import to_arrow_schema
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         shared = vocabulary.value  # a worker holds it from task to task, with what is added
         if "tokenizer" not in shared:
             shared["tokenizer"], shared["known"] = Tokenizer.from_str(shared["text"]), {}
