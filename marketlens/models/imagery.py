@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-CHANNELS = ("red", "green", "blue")
-HIST_BINS = 8
-FEATURES = (["brightness_mean", "brightness_std", "sharpness"] + [f"{c}_mean" for c in CHANNELS]
-            + [f"{c}_std" for c in CHANNELS] + [f"{c}_hist_{i}" for c in CHANNELS for i in range(HIST_BINS)])
+HUES, SATURATIONS, LIGHTS = 12, 6, 6  # bars of the colour histograms
+FEATURES = (["light_median", "light_range", "fine_detail"]
+            + [f"{colour}_{what}" for colour in ("light", "red_green", "yellow_blue") for what in ("level", "spread")]
+            + [f"hue_share_{i}" for i in range(HUES)] + [f"saturation_share_{i}" for i in range(SATURATIONS)]
+            + [f"light_share_{i}" for i in range(LIGHTS)])
 SAMPLES_PER_PIXEL = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
@@ -110,17 +111,32 @@ def decode_png(data: bytes) -> np.ndarray:
     return rgb.astype(float) / 255.0
 
 
-def image_vector(rgb: np.ndarray) -> list[float]:
-    """Brightness, sharpness (mean squared gradient), channel means and spreads, and 8-bin
-    density histograms on [0, 1] per channel (population statistics)."""
-    gray = rgb.mean(axis=2)
-    gy, gx = np.gradient(gray)
-    vals = [gray.mean(), gray.std(), float(np.mean(gx ** 2 + gy ** 2))]
-    vals += [rgb[:, :, i].mean() for i in range(3)] + [rgb[:, :, i].std() for i in range(3)]
-    for i in range(3):
-        hist, _ = np.histogram(rgb[:, :, i], bins=HIST_BINS, range=(0.0, 1.0), density=True)
-        vals += hist.tolist()
-    return [float(v) for v in vals]
+def describe_photo(rgb: np.ndarray) -> np.ndarray:
+    """The 33 numbers of a photo, in the order of ``FEATURES``.
+
+    Damage shows as brown or dark patches and rough skin, so colours are described on the axes
+    that separate ripe from spoiled produce (red against green, yellow against blue) and by the
+    share of the surface with each hue, saturation and light. Hues count by their saturation, as
+    grey pixels have none. Fine detail is the mean step between a pixel and its surroundings.
+    """
+    red, green, blue = np.moveaxis(rgb, 2, 0)
+    light = rgb @ [0.2126, 0.7152, 0.0722]  # as bright as the eye sees each primary
+    low, median, high = np.quantile(light, [0.1, 0.5, 0.9])
+    around = np.pad(light, 1, mode="edge")
+    around = (around[:-2, 1:-1] + around[2:, 1:-1] + around[1:-1, :-2] + around[1:-1, 2:]) / 4
+    axes = np.stack([light, red - green, (red + green) / 2 - blue]).reshape(3, -1)
+    strength = rgb.max(axis=2) - rgb.min(axis=2)
+    saturation = strength / np.maximum(rgb.max(axis=2), 1e-9)
+    hue = np.arctan2(np.sqrt(3) * (green - blue), 2 * red - green - blue) / (2 * np.pi) % 1
+
+    def shares(values: np.ndarray, bars: int, weights: np.ndarray) -> np.ndarray:
+        bar = np.minimum((values * bars).astype(int), bars - 1).ravel()
+        return np.bincount(bar, weights.ravel(), minlength=bars) / max(weights.sum(), 1e-9)
+
+    every = np.ones_like(light)
+    return np.concatenate([[median, high - low, np.abs(light - around).mean()],
+                           np.stack([axes.mean(axis=1), axes.std(axis=1)], axis=1).ravel(),
+                           shares(hue, HUES, strength), shares(saturation, SATURATIONS, every), shares(light, LIGHTS, every)])
 
 
 def _extract(batches):
@@ -128,8 +144,8 @@ def _extract(batches):
         rows = []
         for content in pdf["content"]:
             try:
-                rows.append([True] + image_vector(decode_png(content)))
-            except (DecodeError, ValueError, struct.error):
+                rows.append([True, *describe_photo(decode_png(content)).tolist()])
+            except (DecodeError, ValueError, IndexError, struct.error):
                 rows.append([False] + [None] * len(FEATURES))
         feats = pd.DataFrame(rows, columns=["decoded"] + FEATURES, index=pdf.index)
         yield pd.concat([pdf.drop(columns=["content"]), feats], axis=1)

@@ -28,18 +28,18 @@ def _false_if_null(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def rule_flags(today: dt.date) -> dict[str, Column]:
+def rule_flags(today: dt.date | None = None) -> dict[str, Column]:
     """Boolean column per rule; never null."""
     return {
         "missing_required": F.greatest(*[F.col(c).isNull() for c in REQUIRED]),
         "non_positive_price": F.greatest(*[_false_if_null(F.col(c) <= 0) for c in PRICE_COLUMNS]),
         "inconsistent_price_order": ~_false_if_null(
             (F.col("min_price") <= F.col("modal_price")) & (F.col("modal_price") <= F.col("max_price"))),
-        "future_date": _false_if_null(F.col("arrival_date") > F.lit(today)),
+        "future_date": _false_if_null(F.col("arrival_date") > F.lit(today or dt.date.today())),
     }
 
 
-def with_rule_flags(canonical: DataFrame, today: dt.date) -> DataFrame:
+def with_rule_flags(canonical: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Canonical rows plus one ``_<rule>`` flag per rule and ``_failed`` (any rule)."""
     flags = rule_flags(today)
     out = canonical.select("*", *[flag.alias(f"_{name}") for name, flag in flags.items()])

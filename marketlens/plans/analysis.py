@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import hypothesis, satellite, survival
 from marketlens.operators.frames import materialize
-from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
+from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import accepted
 from marketlens.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def busiest_markets(acc: DataFrame, commodity: str, count: int = 2) -> list[str]
 
 
 def welch_test(spark: SparkSession, data_dir: str, market_a: str | None = None, market_b: str | None = None,
-               commodity: str = DEFAULT_COMMODITY, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+               commodity: str = DEFAULT_COMMODITY, today: dt.date | None = None) -> DataFrame:
     """Welch t-test of the mean modal price of two markets for one commodity."""
     acc = validate_observations(spark, data_dir, today, commodity)
     if market_a is None or market_b is None:
@@ -42,7 +42,7 @@ def daily_market_prices(acc: DataFrame, commodity: str) -> DataFrame:
 
 
 def paired_test(spark: SparkSession, data_dir: str, market_a: str | None = None, market_b: str | None = None,
-                commodity: str = DEFAULT_COMMODITY, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                commodity: str = DEFAULT_COMMODITY, today: dt.date | None = None) -> DataFrame:
     """Paired t-test of the daily price difference of two markets on shared dates."""
     acc = validate_observations(spark, data_dir, today, commodity)
     if market_a is None or market_b is None:
@@ -55,7 +55,7 @@ def paired_test(spark: SparkSession, data_dir: str, market_a: str | None = None,
     return hypothesis.paired_test(pairs, "d")
 
 
-def shock_episodes(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def shock_episodes(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Price-shock episodes per series, ended or still open."""
     return survival.shock_episodes(validate_observations(spark, data_dir, today))
 
@@ -64,7 +64,7 @@ class NoEpisodesError(ValueError):
     """There are no episodes to estimate a survival curve from."""
 
 
-def shock_survival_curve(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def shock_survival_curve(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Kaplan-Meier curve of shock-episode duration."""
     # Episodes are few (one row per episode): write them once, then test and use them.
     episodes = materialize(survival.shock_episodes(validate_observations(spark, data_dir, today)))
@@ -73,7 +73,7 @@ def shock_survival_curve(spark: SparkSession, data_dir: str, today: dt.date = DE
     return survival.kaplan_meier(episodes)
 
 
-def shock_survival_by_commodity(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def shock_survival_by_commodity(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Kaplan-Meier curves of shock-episode duration, one per commodity."""
     episodes = survival.shock_episodes(validate_observations(spark, data_dir, today))
     return survival.kaplan_meier(episodes, by=["commodity"])
@@ -89,7 +89,7 @@ def field_index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return satellite.field_summary(read_table(spark, data_dir, "field_scenes"))
 
 
-_ACC = accepted(DEFAULT_TODAY)
+_ACC = accepted()
 
 EPISODES_CTE = f"""{_ACC},
 f AS (SELECT state, district, market, commodity, variety, arrival_date,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import drift, monitoring
-from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
+from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import accepted
 from marketlens.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def _split_report(df: DataFrame, day, columns, q: float = 0.8) -> DataFrame:
     return drift.drift_report(drift.stack_features(dated, columns, side))
 
 
-def feature_drift_report(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def feature_drift_report(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Price distributions after the 0.8 date quantile against those before it."""
     acc = validate_observations(spark, data_dir, today)
     return _split_report(acc, F.unix_date("arrival_date"), PRICE_FEATURES)
@@ -79,7 +79,7 @@ FROM (SELECT *, (sqrt(n_ref * n_cur / (n_ref + n_cur)) + 0.12 + 0.11 / sqrt(n_re
       FROM sides JOIN psi USING (feature) JOIN ks USING (feature))"""
 
 
-FEATURE_DRIFT_REPORT_SQL = _drift_sql(f"{accepted(DEFAULT_TODAY)}, src AS (SELECT * FROM accepted)",
+FEATURE_DRIFT_REPORT_SQL = _drift_sql(f"{accepted()}, src AS (SELECT * FROM accepted)",
                                       "(arrival_date - DATE '1970-01-01')", PRICE_FEATURES)
 
 PREDICTION_DRIFT_REPORT_SQL = _drift_sql(

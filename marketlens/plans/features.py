@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import features, quality, reports, splits
 from marketlens.operators.frames import materialize
-from marketlens.plans.observations import DEFAULT_TODAY, flagged_observations, validate_observations
+from marketlens.plans.observations import flagged_observations, validate_observations
 from marketlens.plans.sqltext import accepted
 from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.prices import KEY
@@ -22,19 +22,19 @@ PREPARED_COLUMNS = ("state", "district", "market", "commodity", "variety", "arri
                     "current_modal_price", "target_modal_price", "target_return", "target_price_shock")
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def build_feature_table(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Leakage-safe supervised table with default parameters (h=7, t=0.15)."""
     return features.build_supervised(validate_observations(spark, data_dir, today))
 
 
-def temporal_holdout(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def temporal_holdout(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                      test_fraction: float = 0.2) -> DataFrame:
     """Train/test role of each accepted observation by a cutoff on distinct dates."""
     acc = validate_observations(spark, data_dir, today)
     return splits.temporal_holdout(acc, "arrival_date", test_fraction).select(*KEY, "role", "cutoff_date")
 
 
-def rolling_origin_folds(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def rolling_origin_folds(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Expanding-window folds with 30-day validation periods over accepted observations."""
     return splits.rolling_origin_folds(validate_observations(spark, data_dir, today))
 
@@ -80,7 +80,7 @@ def baseline_scores(table: DataFrame, test_fraction: float = 0.2) -> DataFrame:
         F.when(F.col("_scale") > 1e-8, mae / F.col("_scale")).alias("mase"))
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def baseline_backtest(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Both no-model baselines scored on the feature table's chronological test period."""
     table = features.build_supervised(validate_observations(spark, data_dir, today))
     return baseline_scores(table)
@@ -104,7 +104,7 @@ def rolling_baseline_scores(table: DataFrame, minimum_train_days: int = 180, val
     return scores.join(kept, "candidate").select("fold", "baseline", "cutoff_date", "rows", "mae", "rmse")
 
 
-def backtest_rolling_origin(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def backtest_rolling_origin(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Baseline MAE and RMSE per rolling-origin validation fold of the feature table."""
     table = features.build_supervised(validate_observations(spark, data_dir, today))
     return rolling_baseline_scores(table)
@@ -114,7 +114,7 @@ class NotReadyError(RuntimeError):
     """The accepted observations cannot support training; the message lists the reasons."""
 
 
-def run_prepare(spark: SparkSession, data_dir: str, out: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def run_prepare(spark: SparkSession, data_dir: str, out: str, today: dt.date | None = None) -> DataFrame:
     """The prepare job: validate, report, gate on readiness, then write the feature table.
 
     Writes ``accepted``, ``quarantine``, ``quality_report``, ``series_coverage`` and ``readiness``
@@ -141,13 +141,13 @@ def run_prepare(spark: SparkSession, data_dir: str, out: str, today: dt.date = D
     return spark.read.parquet(f"{out}/features")
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def prepare_training_data(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Run the prepare job into the warehouse and return the written feature table."""
     out = output_dir(spark, "prepare")
     return run_prepare(spark, data_dir, out, today).select(*PREPARED_COLUMNS)
 
 
-_ACC = accepted(DEFAULT_TODAY)
+_ACC = accepted()
 
 FEATURES_CTE = f"""{_ACC},
 s AS (

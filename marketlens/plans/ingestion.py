@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import enrich, features
 from marketlens.plans.features import FEATURES_CTE
-from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
+from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import WS, accepted, mixed_date, number, text
 from marketlens.sources import bulletins, feed_pages, files, weather
 from marketlens.sources.prices import KEY
@@ -79,13 +79,13 @@ def write_observation_table(accepted_rows: DataFrame, table: str = "observations
     return spark.table(table).select(*STORED_COLUMNS)
 
 
-def store_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def store_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                        table: str = "observations") -> DataFrame:
     """Write accepted observations to the SQL-queryable table, replacing it, and read it back."""
     return write_observation_table(validate_observations(spark, data_dir, today), table)
 
 
-def join_market_weather(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def join_market_weather(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Each accepted observation with its market's weather on the same day."""
     acc = validate_observations(spark, data_dir, today).select(*KEY, "modal_price")
     out = enrich.with_market_weather(acc, read_table(spark, data_dir, "market_sites"),
@@ -93,7 +93,7 @@ def join_market_weather(spark: SparkSession, data_dir: str, today: dt.date = DEF
     return out.select(*KEY, "modal_price", *WEATHER_OUT)
 
 
-def weather_enriched_features(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def weather_enriched_features(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """The supervised feature table with same-day market weather as optional inputs."""
     table = features.build_supervised(validate_observations(spark, data_dir, today))
     table = table.select(*KEY, "current_modal_price", "target_modal_price", "target_price_shock")
@@ -168,14 +168,14 @@ SNAPSHOT_MANIFEST_SQL = """SELECT image_id, file_name, CAST(octet_length(content
        'internal use' AS license_name, false AS is_synthetic
 FROM grade_images"""
 
-STORE_OBSERVATIONS_SQL = f"""WITH {accepted(DEFAULT_TODAY)}
+STORE_OBSERVATIONS_SQL = f"""WITH {accepted()}
 SELECT state, district, market, commodity, variety, grade, arrival_date, strftime(arrival_date, '%Y-%m-%d') AS arrival_day,
        min_price, max_price, modal_price, arrival_quantity FROM accepted"""
 
 _WEATHER_CTE = INGEST_WEATHER_PAYLOADS_SQL.replace("WITH p AS", "p AS").replace(
     "\nSELECT market_id, arrival_date, temp_max_c", "\n, w AS (SELECT market_id, arrival_date, temp_max_c", 1) + ")"
 
-JOIN_MARKET_WEATHER_SQL = f"""WITH {accepted(DEFAULT_TODAY)}, {_WEATHER_CTE}
+JOIN_MARKET_WEATHER_SQL = f"""WITH {accepted()}, {_WEATHER_CTE}
 SELECT a.state, a.district, a.market, a.commodity, a.variety, a.arrival_date, a.modal_price,
        w.temp_max_c, w.temp_min_c, w.precipitation_mm, w.rainfall_mm, w.wind_speed_max_kmh
 FROM accepted a LEFT JOIN market_sites s ON a.state = s.state AND a.district = s.district AND a.market = s.market

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.models import suite
 from marketlens.operators import features
-from marketlens.plans.observations import DEFAULT_TODAY, flagged_observations, validate_observations
+from marketlens.plans.observations import flagged_observations, validate_observations
 from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.prices import KEY, SERIES
+from marketlens.streaming.common import path_missing
 
 MIN_HISTORY_DATES = 29
 
@@ -27,22 +29,22 @@ def bundle_dir(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, "bundles", tag)
 
 
-def forecast_model(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def forecast_model(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Boosted-tree seven-day-ahead forecast of the test period."""
     return suite.forecast_model(_table(spark, data_dir, today))
 
 
-def shock_risk_model(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def shock_risk_model(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Class-balanced logistic probability of a 15 % price rise within seven days."""
     return suite.shock_risk_model(_table(spark, data_dir, today))
 
 
-def anomaly_model(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def anomaly_model(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Isolation-forest anomaly score of each test-period row."""
     return suite.anomaly_model(_table(spark, data_dir, today))
 
 
-def train_model_suite(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def train_model_suite(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                       bundle: str | None = None) -> DataFrame:
     """Train, calibrate and save the model bundle; write the test-period backtest and the test
     metrics of the model and both baselines beside it; return the backtest as written."""
@@ -59,7 +61,9 @@ def latest_bundle(spark: SparkSession, base: str) -> str | None:
     try:
         files = (spark.read.text(f"{base}/run-*/contract").select(F.input_file_name().alias("f"))
                  .distinct().collect())
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return None
     runs = sorted({r["f"].rsplit("/contract/", 1)[0] for r in files})
     return runs[-1] if runs else None
@@ -75,7 +79,7 @@ def _bundle(spark: SparkSession, data_dir: str, today: dt.date, bundle: str | No
     return suite.Bundle.load(spark, path)
 
 
-def score_feature_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def score_feature_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                        bundle: str | None = None) -> DataFrame:
     """Score every feature row with the saved bundle (trained first if none is saved)."""
     model = _bundle(spark, data_dir, today, bundle)
@@ -99,7 +103,7 @@ def latest_scoreable_rows(accepted: DataFrame, min_dates: int = MIN_HISTORY_DATE
     return table.where((F.col("_dates") >= min_dates) & F.col("_last")).drop("_dates", "_last")
 
 
-def predict_from_history(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def predict_from_history(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                          bundle: str | None = None) -> DataFrame:
     """Forecast the latest observation of every series with enough history, as one batch."""
     model = _bundle(spark, data_dir, today, bundle)
@@ -112,12 +116,12 @@ def predict_from_history(spark: SparkSession, data_dir: str, today: dt.date = DE
                          "anomaly_score")
 
 
-def quarantined_input_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> int:
+def quarantined_input_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> int:
     """Number of landed lines that a prediction batch leaves out for breaking a quality rule."""
     return flagged_observations(spark, data_dir, today).where("_failed").count()
 
 
-def market_segmentation(spark: SparkSession, data_dir: str, k: int = 3, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def market_segmentation(spark: SparkSession, data_dir: str, k: int = 3, today: dt.date | None = None) -> DataFrame:
     """Markets grouped into k segments by price level, volatility and arrivals."""
     from marketlens.models.segmentation import segment_markets
     from marketlens.operators.reports import market_profiles
@@ -174,7 +178,7 @@ HEAVY_RAIN_MM = 20.0
 CAUSAL_COVARIATES = ("price_lag_1", "price_lag_7", "price_roll_mean_7", "price_roll_std_7", "month")
 
 
-def aipw_effect(spark: SparkSession, data_dir: str, folds: int = 5, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def aipw_effect(spark: SparkSession, data_dir: str, folds: int = 5, today: dt.date | None = None) -> DataFrame:
     """Average effect of heavy rain on the next week's price return (cross-fitted AIPW)."""
     from marketlens.models.causal import aipw
     from marketlens.operators.enrich import with_market_weather

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from marketlens.operators import network
 from marketlens.operators.frames import materialize
 from marketlens.plans.analysis import DEFAULT_COMMODITY
-from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
+from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import accepted
 
 
 def commodity_returns(spark: SparkSession, data_dir: str, commodity: str | None,
-                      today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                      today: dt.date | None = None) -> DataFrame:
     acc = validate_observations(spark, data_dir, today, commodity)
     # Both reduced tables feed several branches (date index, blocks), so each is written once.
     prices = materialize(network.daily_prices(acc))
@@ -24,7 +24,7 @@ def commodity_returns(spark: SparkSession, data_dir: str, commodity: str | None,
 
 def correlation_edges(spark: SparkSession, data_dir: str, commodity: str = DEFAULT_COMMODITY,
                       min_days: int = 30, min_abs_correlation: float = 0.55,
-                      today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                      today: dt.date | None = None) -> DataFrame:
     """Market pairs of one commodity whose daily returns move together strongly."""
     edges = network.correlation_edges(commodity_returns(spark, data_dir, commodity, today), ["commodity"],
                                       min_days, min_abs_correlation)
@@ -32,7 +32,7 @@ def correlation_edges(spark: SparkSession, data_dir: str, commodity: str = DEFAU
 
 
 def lead_lag_edges(spark: SparkSession, data_dir: str, commodity: str = DEFAULT_COMMODITY, lag: int = 1,
-                   min_pairs: int = 30, min_correlation: float = 0.25, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                   min_pairs: int = 30, min_correlation: float = 0.25, today: dt.date | None = None) -> DataFrame:
     """Ordered market pairs where the source's return leads the target's by ``lag`` index days."""
     edges = network.lead_lag_edges(commodity_returns(spark, data_dir, commodity, today), ["commodity"], lag,
                                    min_pairs, min_correlation)
@@ -40,19 +40,19 @@ def lead_lag_edges(spark: SparkSession, data_dir: str, commodity: str = DEFAULT_
 
 
 def market_centrality(spark: SparkSession, data_dir: str, commodity: str = DEFAULT_COMMODITY,
-                      today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                      today: dt.date | None = None) -> DataFrame:
     """Summed edge weight and number of linked markets in the co-movement network."""
     return network.centrality(correlation_edges(spark, data_dir, commodity, today=today))
 
 
 def market_network_by_commodity(spark: SparkSession, data_dir: str, min_days: int = 30,
-                                min_abs_correlation: float = 0.55, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+                                min_abs_correlation: float = 0.55, today: dt.date | None = None) -> DataFrame:
     """The co-movement network of every commodity, in one job."""
     return network.correlation_edges(commodity_returns(spark, data_dir, None, today), ["commodity"],
                                      min_days, min_abs_correlation)
 
 
-RETURNS_CTE = f"""{accepted(DEFAULT_TODAY)},
+RETURNS_CTE = f"""{accepted()},
 p AS (SELECT commodity, market, arrival_date, median(modal_price) AS price FROM accepted GROUP BY ALL),
 ix AS (SELECT commodity, arrival_date, dense_rank() OVER (PARTITION BY commodity ORDER BY arrival_date) AS idx
        FROM (SELECT DISTINCT commodity, arrival_date FROM p)),

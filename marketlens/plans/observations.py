@@ -1,7 +1,8 @@
 """Ingest, validate and audit landed price lines.
 
 Every downstream report reads ``accepted_observations``: canonical rows that pass the quality
-rules, reduced to the latest report of each (series, day) key.
+rules, reduced to the latest report of each (series, day) key. ``today`` is the reference of the
+future-date rule, by default the day of the run.
 """
 
 from __future__ import annotations
@@ -15,22 +16,17 @@ from marketlens.plans.sqltext import CANONICAL, accepted, flagged
 from marketlens.session import fresh_folder
 from marketlens.sources.prices import canonical_observations
 
-# Reference date for the future-date rule when a job is not given one. Landed arrival dates run
-# to the end of 2024 and year typos land ten years ahead, so any date in between separates them.
-DEFAULT_TODAY = dt.date(2026, 1, 1)
-
-
 def ingest_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical rows of every landed price line, repeats included, nothing dropped."""
     return canonical_observations(spark, data_dir)
 
 
-def flagged_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def flagged_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                          commodity: str | None = None) -> DataFrame:
     return quality.with_rule_flags(canonical_observations(spark, data_dir, commodity), today)
 
 
-def validate_observations(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY,
+def validate_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                           commodity: str | None = None) -> DataFrame:
     """Accepted observations (of one commodity when given): rows passing every rule, latest
     report per key."""
@@ -40,12 +36,12 @@ def validate_observations(spark: SparkSession, data_dir: str, today: dt.date = D
 accepted_observations = validate_observations
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def quarantine_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Every canonical row breaking a rule, with all its rule labels."""
     return quality.quarantine(flagged_observations(spark, data_dir, today))
 
 
-def quality_report(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Eight counters of one validation run."""
     return quality.quality_report_one_pass(flagged_observations(spark, data_dir, today))
 
@@ -56,7 +52,7 @@ def audit_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_validation(spark: SparkSession, data_dir: str, out_dir: str,
-                     today: dt.date = DEFAULT_TODAY) -> dict[str, str]:
+                     today: dt.date | None = None) -> dict[str, str]:
     """Write accepted rows, the quarantine with reasons and the quality report into a new run
     folder under ``out_dir``; returns their paths.
 
@@ -78,9 +74,9 @@ def write_validation(spark: SparkSession, data_dir: str, out_dir: str,
 
 INGEST_PRICE_BATCHES_SQL = f"WITH {CANONICAL} SELECT * FROM canonical"
 
-VALIDATE_OBSERVATIONS_SQL = f"WITH {accepted(DEFAULT_TODAY)} SELECT * FROM accepted"
+VALIDATE_OBSERVATIONS_SQL = f"WITH {accepted()} SELECT * FROM accepted"
 
-QUARANTINE_ROWS_SQL = f"""WITH {CANONICAL}, {flagged(DEFAULT_TODAY)}
+QUARANTINE_ROWS_SQL = f"""WITH {CANONICAL}, {flagged()}
 SELECT batch_id, line_no, landed_at, state, district, market, commodity, variety, grade,
        arrival_date, min_price, max_price, modal_price, arrival_quantity,
        concat_ws(';',
@@ -90,7 +86,7 @@ SELECT batch_id, line_no, landed_at, state, district, market, commodity, variety
          CASE WHEN r_future THEN 'future_date' END) AS quality_failure
 FROM flagged WHERE r_missing OR r_nonpos OR r_order OR r_future"""
 
-QUALITY_REPORT_SQL = f"""WITH {accepted(DEFAULT_TODAY)},
+QUALITY_REPORT_SQL = f"""WITH {accepted()},
 f AS (SELECT count(*) AS rows_received,
              count(*) FILTER (WHERE r_missing OR r_nonpos OR r_order OR r_future) AS rows_quarantined,
              count(*) FILTER (WHERE NOT (r_missing OR r_nonpos OR r_order OR r_future)) AS clean,

@@ -7,79 +7,79 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import reports
-from marketlens.plans.observations import DEFAULT_TODAY, validate_observations
+from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import accepted
 
-_ACC = accepted(DEFAULT_TODAY)
+_ACC = accepted()
 
 
-def series_coverage(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def series_coverage(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """History length per market and commodity, and whether it supports lagged training."""
     return reports.series_coverage(validate_observations(spark, data_dir, today))
 
 
-def readiness_gate(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def readiness_gate(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Whether accepted observations suffice to train, with reasons when not."""
     acc = validate_observations(spark, data_dir, today)
     return reports.readiness(acc, reports.series_coverage(acc))
 
 
-def data_audit(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def data_audit(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Size, missing values and distinct values of every canonical column."""
     return reports.column_audit(validate_observations(spark, data_dir, today))
 
 
-def price_describe(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def price_describe(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Counts, moments and exact quartiles of the three price columns."""
     return reports.describe_prices(validate_observations(spark, data_dir, today))
 
 
-def latest_prices(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def latest_prices(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Current-price board: the latest observation of each series."""
     return reports.latest_per_series(validate_observations(spark, data_dir, today))
 
 
-def sql_rolling_mean(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def sql_rolling_mean(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Seven-observation rolling mean of modal price per market and commodity."""
     return reports.rolling_mean_by_market(validate_observations(spark, data_dir, today), 7)
 
 
-def price_long_form(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def price_long_form(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Observations reshaped to one row per price kind, for plotting."""
     return reports.price_long_form(validate_observations(spark, data_dir, today))
 
 
-def monthly_summary(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Monthly count and modal-price level per market and commodity."""
     return reports.monthly_summary(validate_observations(spark, data_dir, today))
 
 
-def widest_spread(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def widest_spread(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Markets with the widest average max-min price gap, among those with 30+ observations."""
     return reports.widest_spread(validate_observations(spark, data_dir, today))
 
 
-def market_table_top20(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def market_table_top20(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """The twenty markets with the most observations and their rounded mean modal price."""
     return reports.market_table_top(validate_observations(spark, data_dir, today), 20)
 
 
-def market_coverage(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def market_coverage(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Observation count, date range and median modal price per market."""
     return reports.market_coverage(validate_observations(spark, data_dir, today))
 
 
-def market_profiles(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def market_profiles(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Price level, volatility, size and arrivals per market, the input to segmentation."""
     return reports.market_profiles(validate_observations(spark, data_dir, today))
 
 
-def price_series_gaps(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def price_series_gaps(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Reporting gaps per series: longest silence and share of days reported."""
     return reports.series_gaps(validate_observations(spark, data_dir, today))
 
 
-def approx_commodity_medians(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+def approx_commodity_medians(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Approximate monthly median modal price per commodity, within a 1 % rank band."""
     return reports.approx_monthly_medians(validate_observations(spark, data_dir, today))
 

@@ -47,7 +47,7 @@ CANONICAL = f"""canonical AS (
 )"""
 
 
-def flagged(today: dt.date) -> str:
+def flagged(today: dt.date | None = None) -> str:
     return f"""flagged AS (
   SELECT *,
     (state IS NULL OR district IS NULL OR market IS NULL OR commodity IS NULL OR variety IS NULL
@@ -55,12 +55,12 @@ def flagged(today: dt.date) -> str:
     (coalesce(min_price <= 0, false) OR coalesce(max_price <= 0, false)
        OR coalesce(modal_price <= 0, false)) AS r_nonpos,
     NOT coalesce(min_price <= modal_price AND modal_price <= max_price, false) AS r_order,
-    coalesce(arrival_date > DATE '{today.isoformat()}', false) AS r_future
+    coalesce(arrival_date > DATE '{(today or dt.date.today()).isoformat()}', false) AS r_future
   FROM canonical
 )"""
 
 
-def accepted(today: dt.date) -> str:
+def accepted(today: dt.date | None = None) -> str:
     """CTE chain ending in ``accepted``: validated, deduplicated observations."""
     return f"""{CANONICAL},
 {flagged(today)},

@@ -56,8 +56,18 @@ def test_png_decoding_and_features(spark):
                                "image_id long, grade_label int, content binary")
     feats = {r["image_id"]: r for r in imagery.image_features(df).collect()}
     assert feats[1]["decoded"] and not feats[2]["decoded"]
-    assert feats[1]["red_mean"] == pytest.approx((rgb[:, :, 0] / 255.0).mean())
-    assert sum(feats[1][f"green_hist_{i}"] for i in range(8)) / 8 == pytest.approx(1.0)
+    for bars in ("hue", "saturation", "light"):
+        assert sum(v for k, v in feats[1].asDict().items() if k.startswith(f"{bars}_share_")) == pytest.approx(1.0)
+
+
+def test_photo_description_of_plain_colours():
+    green = dict(zip(imagery.FEATURES, imagery.describe_photo(np.tile([0.0, 1.0, 0.0], (8, 8, 1)))))
+    assert len(green) == 33 and green["hue_share_4"] == 1 and green["saturation_share_5"] == 1
+    assert green["red_green_level"] == -1 and green["fine_detail"] == 0 and green["light_range"] == 0
+    stripes = np.zeros((8, 8, 3))
+    stripes[::2] = 1.0
+    striped = dict(zip(imagery.FEATURES, imagery.describe_photo(stripes)))
+    assert striped["fine_detail"] > 0.4 and striped["light_level"] == pytest.approx(0.5)
 
 
 def test_text_model_laws(spark):
