@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, target_entrop
                      | (F.col("_middle") <= (F.col("_passes") - F.col("_pass")) * F.col("share") * total))
              .groupBy(F.col("source").alias("_of"), F.col("_block").alias("_in"))
              .agg(F.collect_list(F.struct(F.col("_pass").alias("mix_pass"),
-                                          ((F.col("_pass") + F.col("_place")) / F.col("_passes")).alias("mix_order"))).alias("_turns")))
+                                          ((F.col("_pass") + F.col("_middle") / F.col("share") / total) / F.col("_passes")).alias("mix_order"))).alias("_turns")))
     columns = [c for c in docs.columns if c not in ("mix_pass", "mix_order")]
     return (docs.select(*columns, block.alias("_block"))
             .join(taken, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_in")))
