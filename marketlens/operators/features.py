@@ -2,7 +2,7 @@
 
 Lags and rolling statistics count observations (rows) of a series, never calendar days; the
 target is the series' price exactly ``h`` calendar days later. Every window shares one
-specification -- partition by series, order by day number -- so the whole table costs a single
+specification -- partition by series, order by date -- so the whole table costs a single
 shuffle and a single sort, and the future target is read with a range frame on the same window
 instead of a self-join.
 """
@@ -54,8 +54,7 @@ def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
     """Feature table of one row per observation (or per complete observation)."""
     if horizon < 1:
         raise ValueError("horizon must be at least one day")
-    day = F.unix_date("arrival_date")
-    series = Window.partitionBy(*SERIES).orderBy(day)
+    series = Window.partitionBy(*SERIES).orderBy("arrival_date")
     price = F.col("modal_price")
     arrivals = F.col("arrival_quantity")
 
@@ -81,7 +80,8 @@ def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
         ((price - F.col("min_price")) / F.nullif(F.col("max_price") - F.col("min_price"), F.lit(0.0)))
         .alias("modal_position"),
         # Keys are unique per series and day, so the frame [h, h] days ahead holds 0 or 1 row.
-        F.max(price).over(series.rangeBetween(horizon, horizon)).alias("target_modal_price"),
+        F.expr(f"max(modal_price) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY arrival_date "
+               f"RANGE BETWEEN {int(horizon)} FOLLOWING AND {int(horizon)} FOLLOWING)").alias("target_modal_price"),
     ]
     table = accepted.select(*cols)
     ret = F.col("target_modal_price") / F.col("current_modal_price") - 1

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.prices import CANONICAL_COLUMNS, KEY, LINEAGE, PRICE_COLUMNS, TEXT_COLUMNS
+from marketlens.sources.prices import CANONICAL_COLUMNS, KEY, LINEAGE, PRICE_COLUMNS, SERIES, TEXT_COLUMNS
 
 # Rule labels in the order they appear in a quarantine reason.
 RULES = ("missing_required", "non_positive_price", "inconsistent_price_order", "future_date")
@@ -61,17 +61,15 @@ def latest_per_key(flagged: DataFrame) -> DataFrame:
     """One row per observation key among rows passing every rule: the greatest
     (landed_at, batch_id, line_no).
 
-    The rule filter is folded into the aggregate (a failed row has no ordering value, which
-    ``max_by`` skips), so the parse expressions behind the rules run once per row instead of
-    being re-evaluated by a pushed-down filter. Partial aggregation combines repeats map-side, so
-    a file landed twice costs no extra shuffle volume.
+    Rows are dealt by series and sorted by day, the layout that windows over a series need too,
+    so features built on the result cost no further shuffle or sort. Failed rows sort last within
+    their key and are dropped after the window, which spares parsing every row twice for a filter
+    at the scan.
     """
-    order = F.when(~F.col("_failed"), F.struct(*[F.col(c) for c in REPORT_ORDER]))
-    payload = F.struct(*[F.col(c) for c in ACCEPTED_COLUMNS if c not in KEY])
-    return (flagged.groupBy(*KEY)
-            .agg(F.max_by(payload, order).alias("_row"))
-            .where(F.col("_row").isNotNull())
-            .select(*KEY, "_row.*")
+    newest = Window.partitionBy(*KEY).orderBy("_failed", *[F.desc(c) for c in REPORT_ORDER])
+    return (flagged.select(*ACCEPTED_COLUMNS, "_failed").repartition(*SERIES)
+            .withColumn("_nth", F.row_number().over(newest))
+            .where((F.col("_nth") == 1) & ~F.col("_failed"))
             .select(*ACCEPTED_COLUMNS))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from marketlens.plans.features import build_feature_table
 from marketlens.operators import features, splits
 
 ACC = ("state string, district string, market string, commodity string, variety string, grade string, "
@@ -96,3 +97,10 @@ def test_feature_windows_share_one_shuffle(spark, tmp_path):
     table = features.build_supervised(spark.read.parquet(path))
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_raw_lines_to_features_in_one_shuffle_and_sort(spark, sf001):
+    table = build_feature_table(spark, sf001)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
