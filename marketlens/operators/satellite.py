@@ -30,12 +30,10 @@ def evi(nir: Column, red: Column, blue: Column) -> Column:
 
 def pixel_indices(scenes: DataFrame) -> DataFrame:
     """One row per scene and pixel with NDVI and EVI."""
-    exploded = scenes.select("scene_id", "red", "blue", F.posexplode("nir").alias("pixel", "_nir"))
-    nir = F.col("_nir").cast("double")
-    red = F.element_at("red", F.col("pixel") + 1).cast("double")
-    blue = F.when(F.col("blue").isNotNull(), F.element_at("blue", F.col("pixel") + 1)).cast("double")
-    px = exploded.select("scene_id", F.col("pixel").cast("int").alias("pixel"), nir.alias("nir"),
-                         red.alias("red"), blue.alias("blue"))
+    bands = F.transform("nir", lambda nir, i: F.struct(
+        i.cast("int").alias("pixel"), nir.cast("double").alias("nir"), F.get("red", i).cast("double").alias("red"),
+        F.get("blue", i).cast("double").alias("blue")))
+    px = scenes.select("scene_id", F.inline(bands))
     return px.select("*", normalised_difference(F.col("nir"), F.col("red")).alias("ndvi"),
                      evi(F.col("nir"), F.col("red"), F.col("blue")).alias("evi"))
 

@@ -59,6 +59,7 @@ def write_snapshot_manifest(spark: SparkSession, data_dir: str, snapshot_dir: st
 
 STORED_COLUMNS = ("state", "district", "market", "commodity", "variety", "grade", "arrival_date", "arrival_day",
                   "min_price", "max_price", "modal_price", "arrival_quantity")
+FILES_PER_COMMODITY = 32
 
 
 def write_observation_table(accepted_rows: DataFrame, table: str = "observations",
@@ -72,7 +73,10 @@ def write_observation_table(accepted_rows: DataFrame, table: str = "observations
     spark = accepted_rows.sparkSession
     path = fresh_folder(path or output_dir(spark, "tables", table))
     out = accepted_rows.withColumn("arrival_day", F.date_format("arrival_date", "yyyy-MM-dd"))
-    out.select(*STORED_COLUMNS).write.partitionBy("commodity").parquet(path)
+    # A commodity's rows go to a few tasks, so that its folder gets a few files and not one per task.
+    part = F.pmod(F.xxhash64("state", "district", "market", "variety"), F.lit(FILES_PER_COMMODITY))
+    (out.select(*STORED_COLUMNS).repartition("commodity", part)
+     .write.partitionBy("commodity").parquet(path))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=path, source="parquet")
     spark.catalog.recoverPartitions(table)
