@@ -7,6 +7,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.frames import materialize
+
 PROFILE_FEATURES = ("mean_price", "price_volatility", "mean_arrivals")
 
 
@@ -18,6 +20,7 @@ def segment_markets(profiles: DataFrame, k: int = 3, restarts: int = 20, seed: i
     """k-means with ``restarts`` random starts on standardised features, keeping the lowest
     within-cluster sum of squares. Sample and population scaling differ by one constant factor
     for every feature, so the partition is the same under either."""
+    profiles = materialize(profiles)  # every start and the result read them
     n = profiles.count()
     if n < k:
         raise TooFewProfilesError(f"{n} profiles cannot form {k} segments")
