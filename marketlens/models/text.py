@@ -58,9 +58,8 @@ def tfidf_vectors(docs: DataFrame, vocab: DataFrame, size: int, id_col: str = "b
     norm = F.sqrt(F.aggregate("iw", F.lit(0.0), lambda acc, e: acc + e["w"] * e["w"]))
     per_doc = per_doc.select(id_col, F.transform("iw", lambda e: e["index"]).alias("idx"),
                              F.transform("iw", lambda e: e["w"] / norm).alias("val"))
-    vec = _sparse(F.lit(size), F.col("idx"), F.col("val"))
     out = docs.select(id_col).join(per_doc, id_col, "left")
-    return out.select(id_col, F.coalesce(vec, _sparse(F.lit(size), F.lit(None), F.lit(None))).alias("features"))
+    return out.select(id_col, _sparse(F.lit(size), "idx", "val").alias("features"))
 
 
 class TextRiskModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import finite_or_null
 from marketlens.operators.frames import materialize
-from marketlens.operators.ordered import exact_quantiles, prefix_sums
+from marketlens.operators.ordered import interpolated, prefix_sums
 
 PSI_FLOOR = 1e-6
 PSI_QUANTILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -60,50 +60,39 @@ def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None)
 
     Input is either ``long`` rows (feature, side, value) or per-value ``counts``
     (feature, value, ref, cur). Everything derives from one reduced table of per-value counts by
-    side, materialised once; running counts over it give the KS gaps and the reference order
-    statistics (decile edges).
+    side with running counts, written once: the means, the KS gaps, and the reference order
+    statistics that are the decile edges.
     """
     if counts is None:
-        counts = materialize(
-            long.groupBy("feature", "value")
-            .agg(F.count_if(F.col("side") == "reference").alias("ref"),
-                 F.count_if(F.col("side") == "current").alias("cur")))
-    sides = (counts.groupBy("feature")
-             .agg((F.sum(F.col("value") * F.col("ref")) / F.sum("ref")).alias("reference_mean"),
-                  (F.sum(F.col("value") * F.col("cur")) / F.sum("cur")).alias("current_mean"),
-                  F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"))
-             .where((F.col("n_ref") > 0) & (F.col("n_cur") > 0)))
-    # sides and edges hold one row per feature column named by the caller: a fixed, tiny bound.
-    cum = prefix_sums(counts, "value", ["ref", "cur"], by=["feature"]).join(F.broadcast(sides), "feature")
-    cum = materialize(cum)
+        counts = (long.groupBy("feature", "value")
+                  .agg(F.count_if(F.col("side") == "reference").alias("ref"),
+                       F.count_if(F.col("side") == "current").alias("cur")))
+    ranked = (prefix_sums(counts, "value", ["ref", "cur"], by=["feature"])
+              .where((F.col("total_ref") > 0) & (F.col("total_cur") > 0)))
+    ranked = materialize(ranked)
 
     # KS: the largest gap between the two empirical distribution functions.
-    ks = cum.groupBy("feature").agg(
-        F.max(F.abs(F.col("cum_ref") / F.col("n_ref") - F.col("cum_cur") / F.col("n_cur"))).alias("ks_statistic"))
+    gap = F.abs(F.col("cum_ref") / F.col("total_ref") - F.col("cum_cur") / F.col("total_cur"))
+    sides = materialize(ranked.groupBy("feature").agg(
+        (F.sum(F.col("value") * F.col("ref")) / F.sum("ref")).alias("reference_mean"),
+        (F.sum(F.col("value") * F.col("cur")) / F.sum("cur")).alias("current_mean"),
+        F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"), F.max(gap).alias("ks_statistic")))
 
     # PSI edges: reference deciles (linear interpolation at q(n-1)) from reference order statistics.
-    def ranks(n):
-        out = []
-        for q in PSI_QUANTILES:
-            pos = F.lit(q) * (n - 1)
-            out += [F.floor(pos).cast("bigint") + 1, F.ceil(pos).cast("bigint") + 1]
-        return F.array_distinct(F.array(*out))
+    def position(q):
+        return F.lit(q) * (F.col("total_ref") - 1)
 
+    ranks = F.array_distinct(F.array(*[step(position(q)).cast("bigint") + 1 for q in PSI_QUANTILES for step in (F.floor, F.ceil)]))
     lo = F.col("cum_ref") - F.col("ref")
-    hits = cum.where(F.col("ref") > 0).select(
-        "feature", "value", "n_ref",
-        F.explode(F.filter(ranks(F.col("n_ref")), lambda k: (k > lo) & (k <= F.col("cum_ref")))).alias("k"))
-    at = hits.groupBy("feature", "n_ref").agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("m"))
-    qs = []
-    for q in PSI_QUANTILES:
-        pos = F.lit(q) * (F.col("n_ref") - 1)
-        lo_v = F.col("m")[F.floor(pos).cast("bigint") + 1]
-        hi_v = F.col("m")[F.ceil(pos).cast("bigint") + 1]
-        qs.append(lo_v + (hi_v - lo_v) * (pos - F.floor(pos)))
-    edges = at.select("feature", F.array_sort(F.array_distinct(F.array(*qs))).alias("edges"))
-
-    # Bins [e_i, e_(i+1)) with -inf/+inf ends: bin = number of interior edges <= value.
-    binned = (cum.join(F.broadcast(edges), "feature")
+    hits = ranked.where(F.col("ref") > 0).select(
+        "feature", "value", "total_ref", F.explode(F.filter(ranks, lambda k: (k > lo) & (k <= F.col("cum_ref")))).alias("k"))
+    at = hits.groupBy("feature", "total_ref").agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("m"))
+    edges = materialize(at.select("feature", F.array_sort(F.array_distinct(F.array(
+        *[interpolated("m", position(q)) for q in PSI_QUANTILES]))).alias("edges")))
+
+    # Bins [e_i, e_(i+1)) with -inf/+inf ends: bin = number of interior edges <= value. ``edges`` and
+    # ``sides`` hold one row per feature column named by the caller: a fixed, tiny bound.
+    binned = (ranked.join(F.broadcast(edges), "feature")
               .withColumn("bin", F.size(F.filter("edges", lambda e: e <= F.col("value"))))
               .groupBy("feature", "bin").agg(F.sum("ref").alias("ref"), F.sum("cur").alias("cur")))
     all_bins = edges.select("feature", F.explode(F.sequence(F.lit(0), F.size("edges"))).alias("bin"))
@@ -113,7 +102,7 @@ def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None)
                       F.greatest(F.coalesce(F.col("cur"), F.lit(0)) / F.col("n_cur"), F.lit(PSI_FLOOR)).alias("q")))
     psi = shares.groupBy("feature").agg(F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"))
 
-    out = sides.join(psi, "feature").join(ks, "feature")
+    out = sides.join(psi, "feature")
     status = F.when(F.col("psi") >= ALERT, "alert").when(F.col("psi") >= WARNING, "warning").otherwise("stable")
     return out.select("feature", "reference_mean", "current_mean", "psi", "ks_statistic",
                       ks_p_value(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur")).alias("ks_p_value"),

@@ -53,11 +53,8 @@ def conformal_radius(residuals: DataFrame, value_col: str = "residual", coverage
     def rank(n):
         return F.ceil(level(n) * (n - 1)).cast("bigint") + 1
 
-    kth = kth_smallest(residuals, value_col, rank)
-    n = residuals.where(F.col(value_col).isNotNull()).agg(F.count(F.lit(1)).alias("n"))
-    from marketlens.operators.frames import merge_single_rows
-    row = merge_single_rows(n, kth.select(F.col("value").alias("radius")))
-    return row.where(F.col("n") > 0).select("n", level(F.col("n")).alias("level"), "radius")
+    return kth_smallest(residuals, value_col, rank).select("n", level(F.col("n")).alias("level"),
+                                                           F.col("value").alias("radius"))
 
 
 def interval_coverage(matched: DataFrame, nominal: float = 0.9) -> DataFrame:

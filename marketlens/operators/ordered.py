@@ -1,10 +1,9 @@
 """Running totals and order statistics over a global order without a single-task window.
 
 An unpartitioned ``Window.orderBy`` moves every row to one task. Instead, rows (already reduced
-to one per distinct ordered value) are cut into value ranges at approximate quantiles computed
-per group, totals per range are prefix-summed over the small range table, and each range then
-runs its own window with the offset of the ranges before it. Every step is a distributed job;
-the only per-group state is the short list of range boundaries.
+to one per distinct ordered value) are dealt into ranges of (group, value) by Spark's range
+partitioning; each range runs its own window and adds the totals of the ranges before it. The
+only small table is that of totals: at most one row per partition and one per group.
 """
 
 from __future__ import annotations
@@ -14,50 +13,28 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.frames import materialize
 
-MAX_RANGES = 4096
-
-
-def _range_count(df: DataFrame) -> int:
-    """Ranges per group: the session's shuffle parallelism, which a cluster sizes to its data.
-
-    Chosen from configuration rather than a count so the plan stays lazy (no extra job)."""
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        wanted = int(configured)
-    except ValueError:
-        wanted = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(MAX_RANGES, wanted))
-
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols, by=(), ranges: int | None = None) -> DataFrame:
-    """Add ``cum_<c>``: the inclusive running sum of each column in ascending ``order_col`` order
-    within each ``by`` group. ``order_col`` must be unique within a group.
-
-    ``df`` is read by three branches (range bounds, range totals, the rows themselves), so pass
-    a reduced, materialised frame."""
-    if not by:
-        out = prefix_sums(df.withColumn("_g", F.lit(0)), order_col, sum_cols, ["_g"], ranges)
-        return out.drop("_g")
-    by = list(by)
-    sum_cols = list(sum_cols)
-    nr = ranges or _range_count(df)
-    if nr == 1:
-        w = Window.partitionBy(*by).orderBy(order_col)
-        return df.select("*", *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
-
-    probs = F.array(*[F.lit(i / nr) for i in range(1, nr)])
-    bounds = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
-    grouped = df.join(bounds, by)
-    value = F.col(order_col)
-    tagged = grouped.withColumn("_range", F.size(F.filter("_bounds", lambda b: b < value))).drop("_bounds")
-    totals = tagged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    tw = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_tot_{c}").over(tw), F.lit(0)).alias(f"_off_{c}")
-                                           for c in sum_cols])
-    joined = tagged.join(offsets, by + ["_range"])
-    w = Window.partitionBy(*by, "_range").orderBy(order_col)
-    return joined.select(*df.columns, *[(F.sum(c).over(w) + F.col(f"_off_{c}")).alias(f"cum_{c}")
-                                        for c in sum_cols])
+    """Add ``cum_<c>``, the inclusive running sum of each column in ascending ``order_col`` order
+    within each ``by`` group, and ``total_<c>``, its sum over the group.
+
+    ``order_col`` must be unique within a group. The dealt rows are written once, as both the
+    totals and the rows themselves are read from them, so pass a reduced frame. ``ranges`` sets
+    the number of ranges; by default Spark chooses it as for any shuffle.
+    """
+    by, order = list(by), [*by, order_col]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    dealt = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    sums = dealt.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in sum_cols])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_range", *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}")
+                                           for c in sum_cols],
+                          *[F.sum(f"_sum_{c}").over(group).alias(f"total_{c}") for c in sum_cols])
+    inside = Window.partitionBy(*by, "_range").orderBy(order_col)
+    return dealt.join(offsets, [*by, "_range"]).select(
+        *df.columns, *[(F.sum(c).over(inside) + F.col(f"_before_{c}")).alias(f"cum_{c}") for c in sum_cols],
+        *[f"total_{c}" for c in sum_cols])
 
 
 def value_counts(df: DataFrame, value_col: str, by=()) -> DataFrame:
@@ -68,65 +45,46 @@ def value_counts(df: DataFrame, value_col: str, by=()) -> DataFrame:
 
 def ranked_values(df: DataFrame, value_col: str, by=(), ranges: int | None = None,
                   count_col: str | None = None) -> DataFrame:
-    """Distinct values with ``cum_count`` (rows <= value) and ``n`` (rows in the group).
-
-    Without grouping columns a constant ``_g`` group is added (and kept), so every join stays an
-    equi-join."""
-    if not by:
-        df, by = df.withColumn("_g", F.lit(0)), ["_g"]
-    if count_col is None:
-        counts = materialize(value_counts(df, value_col, by))
-    else:
-        counts = df.select(*by, value_col, F.col(count_col).alias("count"))
-    cum = prefix_sums(counts, value_col, ["count"], by, ranges)
-    totals = counts.groupBy(*by).agg(F.sum("count").alias("n"))
-    return cum.join(totals, list(by))
+    """Distinct values with ``count``, ``cum_count`` (rows <= value) and ``n`` (rows in the group)."""
+    counts = (value_counts(df, value_col, by) if count_col is None
+              else df.select(*by, value_col, F.col(count_col).alias("count")))
+    return prefix_sums(counts, value_col, ["count"], by, ranges).withColumnRenamed("total_count", "n")
 
 
 def order_statistics(ranked: DataFrame, value_col: str, rank_expr, by=()) -> DataFrame:
-    """Rows (by..., _k, value) for 1-based ranks ``_k``; ``rank_expr(n)`` gives an array of ranks.
+    """Rows (by..., n, value, _k) for 1-based ranks ``_k``; ``rank_expr(n)`` gives an array of ranks.
 
     Each distinct value emits the requested ranks that fall in (cum_count - count, cum_count].
     """
     lo = F.col("cum_count") - F.col("count")
     hits = F.filter(rank_expr(F.col("n")), lambda k: (k > lo) & (k <= F.col("cum_count")))
-    return ranked.select(*by, F.col(value_col), F.explode(hits).alias("_k"))
+    return ranked.select(*by, "n", F.col(value_col), F.explode(hits).alias("_k"))
 
 
 def kth_smallest(df: DataFrame, value_col: str, k_expr, by=(), ranges: int | None = None) -> DataFrame:
-    """The k-th smallest non-null value per group; ``k_expr(n)`` maps the group size to k."""
-    ranked = ranked_values(df, value_col, by, ranges)
-    keys = list(by) or ["_g"]
-    stats = order_statistics(ranked, value_col, lambda n: F.array(k_expr(n)), keys)
-    return stats.select(*by, F.col(value_col).alias("value"), F.col("_k").alias("k"))
+    """The k-th smallest non-null ``value`` per group, with ``k`` and the group size ``n``;
+    ``k_expr(n)`` maps the group size to k."""
+    stats = order_statistics(ranked_values(df, value_col, by, ranges), value_col, lambda n: F.array(k_expr(n)), by)
+    return stats.select(*by, F.col(value_col).alias("value"), F.col("_k").alias("k"), "n")
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), ranges: int | None = None,
                     count_col: str | None = None) -> DataFrame:
     """Linear-interpolation quantiles (position q(n-1), 0-based) per group, one column per prob:
     ``q_<i>``. Exact, and no group's values are ever gathered in one place. With ``count_col``,
-    ``df`` already holds one row per distinct value with its count (materialised by the caller)."""
-    ranked = ranked_values(df, value_col, by, ranges, count_col)
-    keys = list(by) or ["_g"]
+    ``df`` already holds one row per distinct value with its count."""
+    def position(q, n):
+        return F.lit(float(q)) * (n - 1)
 
     def ranks(n):
-        out = []
-        for q in probs:
-            pos = F.lit(float(q)) * (n - 1)
-            out += [F.floor(pos).cast("bigint") + 1, F.ceil(pos).cast("bigint") + 1]
-        return F.array_distinct(F.array(*out))
-
-    stats = order_statistics(ranked, value_col, ranks, keys)
-    at = stats.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_k", value_col))).alias("_m"))
-    sizes = ranked.groupBy(*keys).agg(F.first("n").alias("n"))
-    at = at.join(sizes, keys)
-    cols = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        lo_k = F.floor(pos).cast("bigint") + 1
-        hi_k = F.ceil(pos).cast("bigint") + 1
-        lo_v, hi_v = F.col("_m")[lo_k], F.col("_m")[hi_k]
-        frac = pos - F.floor(pos)
-        cols.append((lo_v + (hi_v - lo_v) * frac).alias(f"q_{i}"))
-    return at.select(*by, "n", *cols)
+        return F.array_distinct(F.array(*[step(position(q, n)).cast("bigint") + 1 for q in probs for step in (F.floor, F.ceil)]))
+
+    stats = order_statistics(ranked_values(df, value_col, by, ranges, count_col), value_col, ranks, by)
+    at = stats.groupBy(*by, "n").agg(F.map_from_entries(F.collect_list(F.struct("_k", value_col))).alias("_m"))
+    return at.select(*by, "n", *[interpolated("_m", position(q, F.col("n"))).alias(f"q_{i}") for i, q in enumerate(probs)])
+
 
+def interpolated(values_by_rank: str, position):
+    """The value at a 0-based fractional position, from a map of 1-based ranks to values."""
+    low, high = (F.col(values_by_rank)[step(position).cast("bigint") + 1] for step in (F.floor, F.ceil))
+    return low + (high - low) * (position - F.floor(position))

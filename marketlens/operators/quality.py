@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.prices import CANONICAL_COLUMNS, KEY, LINEAGE, PRICE_COLUMNS, SERIES, TEXT_COLUMNS
+from marketlens.sources.prices import CANONICAL_COLUMNS, KEY, LINEAGE, PRICE_COLUMNS, TEXT_COLUMNS
 
 # Rule labels in the order they appear in a quarantine reason.
 RULES = ("missing_required", "non_positive_price", "inconsistent_price_order", "future_date")
@@ -61,13 +61,13 @@ def latest_per_key(flagged: DataFrame) -> DataFrame:
     """One row per observation key among rows passing every rule: the greatest
     (landed_at, batch_id, line_no).
 
-    Rows are dealt by series and sorted by day, the layout that windows over a series need too,
-    so features built on the result cost no further shuffle or sort. Failed rows sort last within
-    their key and are dropped after the window, which spares parsing every row twice for a filter
-    at the scan.
+    Pass rows dealt by series: they are sorted by day here, the layout that windows over a series
+    need too, so neither this step nor features built on the result cost a further shuffle. Failed
+    rows sort last within their key and are dropped after the window, which spares parsing every
+    row twice for a filter at the scan.
     """
     newest = Window.partitionBy(*KEY).orderBy("_failed", *[F.desc(c) for c in REPORT_ORDER])
-    return (flagged.select(*ACCEPTED_COLUMNS, "_failed").repartition(*SERIES)
+    return (flagged.select(*ACCEPTED_COLUMNS, "_failed")
             .withColumn("_nth", F.row_number().over(newest))
             .where((F.col("_nth") == 1) & ~F.col("_failed"))
             .select(*ACCEPTED_COLUMNS))

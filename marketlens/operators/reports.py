@@ -102,31 +102,10 @@ def latest_per_series(accepted: DataFrame) -> DataFrame:
 
 def rolling_mean_by_market(accepted: DataFrame, rows: int = 7) -> DataFrame:
     """Mean modal price over the current and previous ``rows - 1`` observations per market and
-    commodity, ordered by date then state, district and variety.
-
-    A (market, commodity) group can be very large, so rows are first gathered per group and day
-    (bounded by the varieties and districts reporting that day); the window then runs over days,
-    whose number the observation span bounds, and each day's list carries the previous days'
-    tail it needs.
-    """
-    order = F.struct("state", "district", "variety", "arrival_date", "modal_price")
-    day = (accepted.groupBy("market", "commodity", "arrival_date")
-           .agg(F.array_sort(F.collect_list(order)).alias("today")))
-    w = Window.partitionBy("market", "commodity").orderBy("arrival_date").rowsBetween(-(rows - 1), -1)
-    day = day.withColumn("_prev", F.flatten(F.collect_list("today").over(w)))
-    day = day.withColumn("_prev", F.slice("_prev", F.greatest(F.size("_prev") - (rows - 2), F.lit(1)),
-                                          rows - 1))
-    allrows = F.concat("_prev", "today")
-    n_prev = F.size("_prev")
-    means = F.transform("today", lambda r, i: F.struct(
-        r.alias("r"),
-        (F.aggregate(F.slice(allrows, F.greatest(n_prev + i + 1 - (rows - 1), F.lit(1)),
-                             F.least(n_prev + i + 1, F.lit(rows))),
-                     F.lit(0.0), lambda acc, x: acc + x["modal_price"])
-         / F.least(n_prev + i + 1, F.lit(rows))).alias("m")))
-    out = day.select("market", "commodity", F.explode(means).alias("e"))
-    return out.select("e.r.state", "e.r.district", "market", "commodity", "e.r.variety", "e.r.arrival_date",
-                      "e.r.modal_price", F.col("e.m").alias(f"rolling_mean_{rows}_observations"))
+    commodity, ordered by date then state, district and variety."""
+    order = Window.partitionBy("market", "commodity").orderBy("arrival_date", "state", "district", "variety")
+    return accepted.select("state", "district", "market", "commodity", "variety", "arrival_date", "modal_price",
+                           F.avg("modal_price").over(order.rowsBetween(-(rows - 1), 0)).alias(f"rolling_mean_{rows}_observations"))
 
 
 def price_long_form(accepted: DataFrame) -> DataFrame:
@@ -159,44 +138,22 @@ def market_table_top(accepted: DataFrame, top: int = 20) -> DataFrame:
 
 
 def market_coverage(accepted: DataFrame) -> DataFrame:
-    """Rows, date range and exact median modal price per market. The median comes from per-value
-    counts and the ordered-prefix primitive, so a market holding a large share of all rows is
-    never gathered into one aggregation buffer."""
-    from marketlens.operators.ordered import exact_quantiles
-
-    counts = materialize(accepted.groupBy("state", "market", "modal_price", "arrival_date")
-                         .agg(F.count(F.lit(1)).alias("n")))
-    dates = counts.groupBy("state", "market").agg(F.sum("n").alias("rows"), F.min("arrival_date").alias("first_date"),
-                                                  F.max("arrival_date").alias("last_date"))
-    prices = counts.groupBy("state", "market", "modal_price").agg(F.sum("n").alias("n"))
-    median = exact_quantiles(prices, "modal_price", [0.5], by=["state", "market"], count_col="n")
-    return (dates.join(median, ["state", "market"])
-            .select("state", "market", F.col("rows").cast("bigint"), "first_date", "last_date",
-                    F.col("q_0").alias("median_price")))
+    """Rows, date range and exact median modal price per market, in one grouped pass: a market's
+    buffer holds its distinct prices with their counts."""
+    return (accepted.groupBy("state", "market")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("arrival_date").alias("first_date"),
+                 F.max("arrival_date").alias("last_date"), F.percentile("modal_price", 0.5).alias("median_price")))
 
 
 def market_profiles(accepted: DataFrame) -> DataFrame:
     """Price level, volatility of row-to-row returns, size and arrivals per market.
 
     Returns follow the market's own rows (all commodities) ordered by date, district, commodity
-    and variety. A market can hold a large share of all rows, so rows are gathered per market and
-    day (bounded by what the market reports that day) and only each day's last price is carried
-    to the next day through a window over days (bounded by the observation span). Groups with
-    any undefined statistic are dropped.
+    and variety, in one sorted pass per market. Groups with any undefined statistic are dropped.
     """
-    order = F.struct("district", "commodity", "variety", "state", "modal_price", "arrival_quantity")
-    day = (accepted.groupBy("market", "arrival_date")
-           .agg(F.array_sort(F.collect_list(order)).alias("rows")))
-    w = Window.partitionBy("market").orderBy("arrival_date")
-    day = day.withColumn("_prev_day_last", F.lag(F.element_at("rows", -1)["modal_price"]).over(w))
-
-    def prev(i):
-        return F.when(i == 0, F.col("_prev_day_last")).otherwise(F.element_at("rows", i)["modal_price"])
-
-    returns = day.select("market", F.explode(F.transform("rows", lambda r, i: F.struct(
-        r["state"].alias("state"), r["modal_price"].alias("modal_price"),
-        r["arrival_quantity"].alias("arrival_quantity"),
-        (r["modal_price"] / prev(i) - 1).alias("daily_return")))).alias("e")).select("market", "e.*")
+    order = Window.partitionBy("market").orderBy("arrival_date", "district", "commodity", "variety", "state")
+    returns = accepted.select("state", "market", "modal_price", "arrival_quantity",
+                              (F.col("modal_price") / F.lag("modal_price").over(order) - 1).alias("daily_return"))
     return (returns.groupBy("state", "market")
             .agg(F.avg("modal_price").alias("mean_price"),
                  F.stddev_samp("daily_return").alias("price_volatility"),

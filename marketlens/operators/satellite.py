@@ -45,16 +45,17 @@ def _quantile(sorted_arr: Column, n: Column, q: float) -> Column:
     return lo + (hi - lo) * (pos - F.floor(pos))
 
 
-def field_summary(scenes: DataFrame, healthy: float = 0.5) -> DataFrame:
-    """Per scene with a valid pixel: NDVI mean, median, population std, p10, p90, healthy share."""
+def field_summary(scenes: DataFrame, healthy: float = 0.5, keep=("scene_id", "field_id", "acquired_on")) -> DataFrame:
+    """Per scene with a valid pixel: the columns ``keep``, NDVI mean, median, population std, p10, p90
+    and healthy share."""
     ndvi = F.filter(F.zip_with("nir", "red", lambda n, r: normalised_difference(n.cast("double"), r.cast("double"))),
                     lambda x: x.isNotNull())
-    s = scenes.select("scene_id", "field_id", "acquired_on", F.array_sort(ndvi).alias("v"))
+    s = scenes.select(*keep, F.array_sort(ndvi).alias("v"))
     s = s.withColumn("valid_pixels", F.size("v")).where(F.col("valid_pixels") > 0)
     n = F.col("valid_pixels")
     s = s.withColumn("mean", F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x) / n)
     var = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("mean")) * (x - F.col("mean"))) / n
-    return s.select("scene_id", "field_id", "acquired_on", F.col("valid_pixels").cast("int"), "mean",
+    return s.select(*keep, F.col("valid_pixels").cast("int"), "mean",
                     _quantile(F.col("v"), n, 0.5).alias("median"), F.sqrt(var).alias("std"),
                     _quantile(F.col("v"), n, 0.1).alias("p10"), _quantile(F.col("v"), n, 0.9).alias("p90"),
                     (F.size(F.filter("v", lambda x: x >= healthy)) / n).alias("healthy_fraction"))

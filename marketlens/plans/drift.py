@@ -42,7 +42,7 @@ def feature_drift_report(spark: SparkSession, data_dir: str, today: dt.date | No
 def prediction_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent logged model outputs against earlier ones, split at the 0.8 quantile of issue day."""
     log = monitoring.unique_predictions(read_table(spark, data_dir, "prediction_log"))
-    return _split_report(log, F.unix_date(F.to_date("issued_at")), PREDICTION_FEATURES)
+    return _split_report(log, F.floor(F.unix_seconds("issued_at") / 86400), PREDICTION_FEATURES)
 
 
 def _drift_sql(source_cte: str, day_expr: str, columns) -> str:

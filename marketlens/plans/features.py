@@ -30,8 +30,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, today: dt.date | Non
 def temporal_holdout(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                      test_fraction: float = 0.2) -> DataFrame:
     """Train/test role of each accepted observation by a cutoff on distinct dates."""
-    acc = validate_observations(spark, data_dir, today)
-    return splits.temporal_holdout(acc, "arrival_date", test_fraction).select(*KEY, "role", "cutoff_date")
+    keys = materialize(validate_observations(spark, data_dir, today).select(*KEY))
+    return splits.temporal_holdout(keys, "arrival_date", test_fraction)
 
 
 def rolling_origin_folds(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
@@ -88,19 +88,21 @@ def baseline_backtest(spark: SparkSession, data_dir: str, today: dt.date | None
 
 def rolling_baseline_scores(table: DataFrame, minimum_train_days: int = 180, validation_days: int = 30,
                             step_days: int = 30) -> DataFrame:
-    """MAE and RMSE of both baselines on every rolling-origin validation fold."""
-    first, count = splits.fold_plan(table, "arrival_date", minimum_train_days, validation_days, step_days)
+    """MAE and RMSE of both baselines on every rolling-origin validation fold, from sums per day:
+    the feature table is read once."""
+    err = F.col("target_modal_price") - F.col("predicted")
+    daily = materialize(_baseline_long(table.where(F.col("arrival_date").isNotNull())).groupBy("arrival_date", "baseline")
+                        .agg(F.count(err).alias("n"), F.sum(F.abs(err)).alias("s_abs"), F.sum(err * err).alias("s_sq")))
+    first, count = splits.fold_plan(daily, "arrival_date", minimum_train_days, validation_days, step_days)
     if count == 0:
         return table.sparkSession.createDataFrame(
             [], "fold int, baseline string, cutoff_date date, rows bigint, mae double, rmse double")
-    tagged = splits.expand_folds(table.select("arrival_date", "target_modal_price", *BASELINES.values()),
-                                 first, count, "arrival_date", validation_days, step_days, roles=("validation",))
+    tagged = splits.expand_folds(daily, first, count, "arrival_date", validation_days, step_days, roles=("validation",))
     kept = splits.number_folds(tagged.select("candidate").distinct())
-    long = _baseline_long(tagged).where(F.col("predicted").isNotNull())
-    err = F.col("target_modal_price") - F.col("predicted")
-    scores = (long.groupBy("candidate", "baseline", "cutoff_date")
-              .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(err)).alias("mae"),
-                   F.sqrt(F.avg(err * err)).alias("rmse")))
+    rows = F.sum("n")
+    scores = (tagged.groupBy("candidate", "baseline", "cutoff_date")
+              .agg(rows.alias("rows"), F.try_divide(F.sum("s_abs"), rows).alias("mae"),
+                   F.sqrt(F.try_divide(F.sum("s_sq"), rows)).alias("rmse")).where("rows > 0"))
     return scores.join(kept, "candidate").select("fold", "baseline", "cutoff_date", "rows", "mae", "rmse")
 
 

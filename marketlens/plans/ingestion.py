@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import enrich, features
+from marketlens.operators import enrich, features, quality
+from marketlens.operators.frames import materialize
+from marketlens.operators.satellite import field_summary
+from marketlens.plans.analysis import FIELD_INDEX_SUMMARY_SQL
 from marketlens.plans.features import FEATURES_CTE
 from marketlens.plans.observations import validate_observations
 from marketlens.plans.sqltext import WS, accepted, mixed_date, number, text
@@ -106,6 +109,43 @@ def weather_enriched_features(spark: SparkSession, data_dir: str, today: dt.date
     return out.select(*KEY, "current_modal_price", "target_modal_price", "target_price_shock", *WEATHER_OUT)
 
 
+def join_station_weather(spark: SparkSession, data_dir: str, station=None, market: str | None = None,
+                         today: dt.date | None = None) -> DataFrame:
+    """Accepted observations (of one market when given) with one station's weather by date alone;
+    the default station is the smallest ``market_id`` that has weather."""
+    daily = materialize(ingest_weather_payloads(spark, data_dir))
+    if station is None:
+        station = daily.agg(F.min("market_id")).first()[0]
+    acc = validate_observations(spark, data_dir, today).select(*KEY, "modal_price")
+    if market is not None:
+        acc = acc.where(F.col("market") == market)
+    return enrich.with_station_weather(acc, daily, station).select(*KEY, "modal_price", *WEATHER_OUT, "latitude", "longitude")
+
+
+def vegetation_enriched_features(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
+    """The supervised feature table with the newest crop health around each market known on the day."""
+    table = features.build_supervised(validate_observations(spark, data_dir, today))
+    scenes = field_summary(read_table(spark, data_dir, "field_scenes").withColumn("scene_date", F.to_date("acquired_on")),
+                           keep=("market_id", "scene_date"))
+    return enrich.with_crop_health(table.select(*KEY, "current_modal_price", "target_modal_price", "target_price_shock"),
+                                   read_table(spark, data_dir, "market_sites"), scenes)
+
+
+def reconcile_price_sources(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Prices of the paged API next to those of the landed lines, one row per observation key found
+    in either. Both sides pass the same quality rules; of several API records with one key the one
+    fetched last counts."""
+    fetch = ("fetched_at", "page_id")
+    pages = feed_pages.latest_usable(feed_pages.parse_pages(read_table(spark, data_dir, "feed_pages")))
+    records = quality.with_rule_flags(feed_pages.canonical_records(pages, extra=fetch), today).where("not _failed")
+    feed = records.groupBy(*KEY).agg(F.max_by("modal_price", F.struct(*fetch, "record_index")).alias("feed_modal_price"))
+    lines = validate_observations(spark, data_dir, today).select(*KEY, F.col("modal_price").alias("line_modal_price"))
+    source = F.when(F.col("line_modal_price").isNull(), "feed").when(F.col("feed_modal_price").isNull(), "lines").otherwise("both")
+    return feed.join(lines, list(KEY), "full").select(
+        *KEY, source.alias("source"), "feed_modal_price", "line_modal_price",
+        (F.col("feed_modal_price") - F.col("line_modal_price")).alias("price_difference"))
+
+
 def _canon_key(k: str) -> str:
     base = f"trim(regexp_replace(lower({k}), '[^a-z0-9]+', '_', 'g'), '_')"
     return (f"CASE {base} WHEN 'market_name' THEN 'market' WHEN 'minimum_price' THEN 'min_price' "
@@ -193,13 +233,48 @@ FROM ft a LEFT JOIN market_sites s ON a.state = s.state AND a.district = s.distr
 LEFT JOIN w ON w.market_id = s.market_id AND w.arrival_date = a.arrival_date"""
 
 
+JOIN_STATION_WEATHER_SQL = f"""WITH {accepted()}, {_WEATHER_CTE}
+SELECT a.state, a.district, a.market, a.commodity, a.variety, a.arrival_date, a.modal_price,
+       w.temp_max_c, w.temp_min_c, w.precipitation_mm, w.rainfall_mm, w.wind_speed_max_kmh, w.latitude, w.longitude
+FROM accepted a LEFT JOIN w ON w.arrival_date = a.arrival_date AND w.market_id = (SELECT min(market_id) FROM w)"""
+
+VEGETATION_ENRICHED_FEATURES_SQL = f"""WITH {FEATURES_CTE},
+si AS (SELECT state, district, market, min(market_id) AS market_id FROM market_sites GROUP BY ALL),
+sc AS (SELECT s.market_id, CAST(s.acquired_on AS DATE) AS scene_date, CAST(count(*) AS INTEGER) AS scenes,
+              avg(i.mean) AS ndvi_mean, avg(i.healthy_fraction) AS ndvi_healthy_fraction
+       FROM ({FIELD_INDEX_SUMMARY_SQL}) i JOIN field_scenes s USING (scene_id) GROUP BY ALL),
+a AS (SELECT ft.*, si.market_id FROM ft LEFT JOIN si USING (state, district, market))
+SELECT a.state, a.district, a.market, a.commodity, a.variety, a.arrival_date, a.current_modal_price,
+       a.target_modal_price, a.target_price_shock, sc.scene_date,
+       CAST(a.arrival_date - sc.scene_date AS INTEGER) AS scene_age_days, coalesce(sc.scenes, 0) AS scenes,
+       sc.ndvi_mean, sc.ndvi_healthy_fraction
+FROM a ASOF LEFT JOIN sc ON a.market_id = sc.market_id AND a.arrival_date >= sc.scene_date"""
+
+RECONCILE_PRICE_SOURCES_SQL = f"""WITH {accepted()},
+pages AS (SELECT resource_id, request_offset, fetched_at, page_id FROM feed_pages
+          WHERE http_status = 200 AND json_type(try(json(body)), '$.records') = 'ARRAY'
+          QUALIFY row_number() OVER (PARTITION BY resource_id, request_offset ORDER BY fetched_at DESC, page_id DESC) = 1),
+feed AS (SELECT * FROM ({INGEST_FEED_PAGES_SQL}) JOIN pages USING (resource_id, request_offset)
+         WHERE state IS NOT NULL AND district IS NOT NULL AND market IS NOT NULL AND commodity IS NOT NULL
+           AND variety IS NOT NULL AND arrival_date <= current_date AND 0 < min_price
+           AND min_price <= modal_price AND modal_price <= max_price
+         QUALIFY row_number() OVER (PARTITION BY state, district, market, commodity, variety, arrival_date
+                                    ORDER BY fetched_at DESC, page_id DESC, record_index DESC) = 1)
+SELECT state, district, market, commodity, variety, arrival_date,
+       CASE WHEN a.modal_price IS NULL THEN 'feed' WHEN f.modal_price IS NULL THEN 'lines' ELSE 'both' END AS source,
+       f.modal_price AS feed_modal_price, a.modal_price AS line_modal_price,
+       f.modal_price - a.modal_price AS price_difference
+FROM feed f FULL JOIN accepted a USING (state, district, market, commodity, variety, arrival_date)"""
+
+
 def write_feed_records(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Write canonical page records and the per-resource completeness audit into a new run folder
-    under ``out``."""
+    """Write canonical page records, the completeness audit per resource and the rejected pages
+    into a new run folder under ``out``."""
     out = fresh_folder(out)
-    paths = {"records": f"{out}/page_records", "audit": f"{out}/page_audit"}
+    paths = {"records": f"{out}/page_records", "audit": f"{out}/page_audit", "rejected": f"{out}/rejected_pages"}
     ingest_feed_pages(spark, data_dir).write.parquet(paths["records"])
     feed_page_audit(spark, data_dir).write.json(paths["audit"])
+    feed_pages.rejected_pages(read_table(spark, data_dir, "feed_pages")).write.parquet(paths["rejected"])
     return paths
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.models import suite
-from marketlens.operators import features
-from marketlens.plans.observations import flagged_observations, validate_observations
+from marketlens.operators import features, metrics, splits
+from marketlens.operators.frames import materialize
+from marketlens.plans.observations import quarantine_rows, validate_observations
 from marketlens.session import fresh_folder, output_dir
 from marketlens.sources.prices import KEY, SERIES
 from marketlens.streaming.common import path_missing
@@ -46,14 +47,26 @@ def anomaly_model(spark: SparkSession, data_dir: str, today: dt.date | None = No
 
 def train_model_suite(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                       bundle: str | None = None) -> DataFrame:
-    """Train, calibrate and save the model bundle; write the test-period backtest and the test
-    metrics of the model and both baselines beside it; return the backtest as written."""
-    path = fresh_folder(bundle or bundle_dir(spark, data_dir))
-    backtest = suite.train_suite(_table(spark, data_dir, today), path)
-    backtest.write.parquet(f"{path}/backtest")
-    written = spark.read.parquet(f"{path}/backtest")
-    suite.backtest_metrics(written).write.json(f"{path}/metrics")
-    return written
+    """Train, calibrate and save the model bundle; write the test-period backtest and all test
+    metrics beside it; return the backtest as written."""
+    return spark.read.parquet(f"{_train(spark, data_dir, today, bundle or bundle_dir(spark, data_dir))}/backtest")
+
+
+def _train(spark: SparkSession, data_dir: str, today: dt.date | None, base: str) -> str:
+    """Train a bundle into a new run folder under ``base``, with its backtest and metrics."""
+    path = fresh_folder(base)
+    suite.train_suite(_table(spark, data_dir, today), path).write.parquet(f"{path}/backtest")
+    contract = suite.Bundle.load(spark, path).contract
+    suite.training_report(spark.read.parquet(f"{path}/backtest"), contract).write.parquet(f"{path}/metrics")
+    return path
+
+
+def training_metrics_report(spark: SparkSession, data_dir: str, today: dt.date | None = None,
+                            bundle: str | None = None) -> DataFrame:
+    """Test-period metrics of the newest bundle (trained first if none is saved): forecast, both
+    baselines, shock alerts, interval coverage, and whether the forecast beats seasonal naive."""
+    base = bundle or bundle_dir(spark, data_dir)
+    return spark.read.parquet(f"{latest_bundle(spark, base) or _train(spark, data_dir, today, base)}/metrics")
 
 
 def latest_bundle(spark: SparkSession, base: str) -> str | None:
@@ -72,11 +85,7 @@ def latest_bundle(spark: SparkSession, base: str) -> str | None:
 def _bundle(spark: SparkSession, data_dir: str, today: dt.date, bundle: str | None) -> suite.Bundle:
     """Load the newest bundle under the given (or default) folder, training one if none exists."""
     base = bundle or bundle_dir(spark, data_dir)
-    path = latest_bundle(spark, base)
-    if path is None:
-        path = fresh_folder(base)
-        suite.train_suite(_table(spark, data_dir, today), path).count()
-    return suite.Bundle.load(spark, path)
+    return suite.Bundle.load(spark, latest_bundle(spark, base) or _train(spark, data_dir, today, base))
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None,
@@ -118,7 +127,7 @@ def predict_from_history(spark: SparkSession, data_dir: str, today: dt.date | No
 
 def quarantined_input_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> int:
     """Number of landed lines that a prediction batch leaves out for breaking a quality rule."""
-    return flagged_observations(spark, data_dir, today).where("_failed").count()
+    return quarantine_rows(spark, data_dir, today).count()
 
 
 def market_segmentation(spark: SparkSession, data_dir: str, k: int = 3, today: dt.date | None = None) -> DataFrame:
@@ -144,6 +153,20 @@ def text_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("bulletin_id", "risk_label").join(model.score(docs), "bulletin_id")
 
 
+def bulletin_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the bulletin risk model on later bulletins than it learned from: vocabulary, term
+    weights and classifier are fitted on labelled bulletins before a chronological cutoff."""
+    from marketlens.models.text import fit_text_model
+
+    labelled = materialize(_bulletins(spark, data_dir).where("risk_label is not null"))
+    cutoff = splits.holdout_cutoff(labelled, "published_date")
+    train, test = (labelled.where(side) for side in (F.col("published_date") < F.lit(cutoff), F.col("published_date") >= F.lit(cutoff)))
+    scored = test.select("bulletin_id", "risk_label").join(fit_text_model(train).score(test), "bulletin_id")
+    report = metrics.classification_report(scored, "risk_label", "risk_probability")
+    return report.select(F.lit(cutoff).alias("cutoff_date"), F.lit(train.count()).cast("bigint").alias("train_rows"),
+                         F.col("rows").alias("test_rows"), "precision", "recall", "f1", "roc_auc", "pr_auc", "brier_score")
+
+
 def explanatory_terms(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """Terms that most raise and most lower the bulletin risk score."""
     from marketlens.models.text import explanatory_terms as terms, fit_text_model
@@ -162,7 +185,6 @@ def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_grade_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage probability for every decodable photo from a balanced random forest."""
     from marketlens.models.imagery import fit_damage_classifier, score_damage
-    from marketlens.operators.frames import materialize
 
     feats = materialize(image_features(spark, data_dir))
     return score_damage(fit_damage_classifier(feats), feats)

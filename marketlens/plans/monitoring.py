@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import metrics, monitoring
+from marketlens.operators.frames import materialize
 from marketlens.operators.metrics import regression_aggregates
 from marketlens.sources.tables import read_table
 
@@ -89,6 +90,22 @@ def horizon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.horizon_accuracy(matched_predictions(spark, data_dir))
 
 
+def deployed_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy and shock-alert quality per deployed model version, once outcomes are known;
+    fails when no prediction matches an outcome."""
+    matched = materialize(matched_predictions(spark, data_dir).select(
+        "model_version", "actual_price", "predicted_price", "actual_shock", "shock_probability"))
+    if matched.isEmpty():
+        raise NoMatchError("no logged prediction matches a realised outcome")
+    accuracy = metrics.regression_metrics(matched, "actual_price", "predicted_price", by=["model_version"])
+    scored = matched.where(F.col("shock_probability").isNotNull() & ~F.isnan("shock_probability"))
+    alerts = metrics.classification_report(scored, by=["model_version"]).withColumnRenamed("rows", "scored_predictions")
+    return accuracy.join(alerts, "model_version", "left").select(
+        "model_version", F.col("rows").alias("matched_predictions"), "mae", "rmse", "mape", "r2",
+        F.coalesce("scored_predictions", F.lit(0)).cast("bigint").alias("scored_predictions"),
+        "precision", "recall", "f1", "roc_auc", "pr_auc", "brier_score")
+
+
 def top_risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty logged forecasts with the highest shock probability."""
     return monitoring.top_risk(read_table(spark, data_dir, "prediction_log"))
@@ -193,16 +210,19 @@ WHERE f.fi = 1 AND l.la = 1 AND f.recordings > 1"""
 
 
 def write_monitoring_report(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Write the accuracy report on matched predictions and the outcome-correction audit into a
-    new run folder under ``out``; fails (before writing) when no prediction matches an outcome."""
+    """Write the accuracy report on matched predictions, the report per deployed model (accuracy and
+    shock alerts) and the outcome-correction audit into a new run folder under ``out``; fails (before writing) when no prediction matches an outcome."""
     from marketlens.session import fresh_folder
 
     out = fresh_folder(out)
-    paths = {"report": f"{out}/prediction_monitoring", "corrections": f"{out}/outcome_corrections"}
+    paths = {"report": f"{out}/prediction_monitoring", "models": f"{out}/deployed_models",
+             "corrections": f"{out}/outcome_corrections"}
     monitor_prediction_log(spark, data_dir).write.json(paths["report"])
+    deployed_model_report(spark, data_dir).write.json(paths["models"])
     outcome_corrections_audit(spark, data_dir).write.parquet(paths["corrections"])
     return paths
 
+
 HORIZON_ACCURACY_SQL = f"""WITH {MATCHED_CTE}
 SELECT model_version, horizon_days, count(*) AS rows, avg(abs(actual_price - predicted_price)) AS model_mae,
        avg(abs(actual_price - current_price)) AS no_change_mae,
@@ -211,3 +231,30 @@ SELECT model_version, horizon_days, count(*) AS rows, avg(abs(actual_price - pre
                 AND avg(abs(actual_price - predicted_price)) < avg(abs(actual_price - recent_median_price)), false)
          AS model_beats_baselines
 FROM m GROUP BY ALL"""
+
+DEPLOYED_MODEL_REPORT_SQL = f"""WITH {MATCHED_CTE},
+a AS (SELECT model_version, count(*) AS matched_predictions, avg(abs(actual_price - predicted_price)) AS mae,
+             sqrt(avg((actual_price - predicted_price) ^ 2)) AS rmse,
+             avg(CASE WHEN abs(actual_price) > 1e-8 THEN abs(actual_price - predicted_price) / abs(actual_price) END) AS mape,
+             sum((actual_price - predicted_price) ^ 2) AS sse, var_pop(actual_price) * count(*) AS sst
+      FROM m GROUP BY model_version),
+s AS (SELECT *, shock_probability >= 0.5 AS alert FROM m WHERE shock_probability IS NOT NULL AND NOT isnan(shock_probability)),
+c AS (SELECT model_version, count(*) AS n, count(*) FILTER (WHERE alert AND actual_shock = 1) AS tp,
+             count(*) FILTER (WHERE alert AND actual_shock = 0) AS fp,
+             count(*) FILTER (WHERE NOT alert AND actual_shock = 1) AS fn,
+             avg((shock_probability - actual_shock) ^ 2) AS brier FROM s GROUP BY model_version),
+l AS (SELECT model_version, shock_probability AS p, count(*) FILTER (WHERE actual_shock = 1) AS pos,
+             count(*) FILTER (WHERE actual_shock = 0) AS neg FROM s GROUP BY ALL),
+o AS (SELECT *, sum(pos) OVER w AS pos_above, sum(neg) OVER w AS neg_above FROM l
+      WINDOW w AS (PARTITION BY model_version ORDER BY p DESC)),
+r AS (SELECT model_version, sum(pos) AS ps, sum(neg) AS ns, sum(pos * (neg_above - neg / 2)) AS lost,
+             sum(pos * pos_above / (pos_above + neg_above)) AS ap FROM o GROUP BY model_version)
+SELECT model_version, matched_predictions, mae, rmse, mape,
+       CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2,
+       coalesce(n, 0) AS scored_predictions,
+       CASE WHEN n > 0 THEN coalesce(tp / nullif(tp + fp, 0), 0.0) END AS precision,
+       CASE WHEN n > 0 THEN coalesce(tp / nullif(tp + fn, 0), 0.0) END AS recall,
+       CASE WHEN n > 0 THEN coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) END AS f1,
+       CASE WHEN ps > 0 AND ns > 0 THEN 1 - lost / (ps * ns) END AS roc_auc,
+       CASE WHEN ps > 0 AND ns > 0 THEN ap / ps END AS pr_auc, brier AS brier_score
+FROM a LEFT JOIN c USING (model_version) LEFT JOIN r USING (model_version)"""

@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import quality
 from marketlens.plans.sqltext import CANONICAL, accepted, flagged
 from marketlens.session import fresh_folder
-from marketlens.sources.prices import canonical_observations
+from marketlens.sources.prices import canonical_observations, canonicalise_prices, read_price_records
+
 
 def ingest_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical rows of every landed price line, repeats included, nothing dropped."""
     return canonical_observations(spark, data_dir)
 
 
+def extract_price_lines(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+    """Canonical rows of the landed lines that hold the given values, by column of the landed table,
+    exactly as landed (by default the commodity ``Onion``); ``{}`` takes every line."""
+    return canonicalise_prices(read_price_records(spark, data_dir, {"commodity": "Onion"} if filters is None else filters))
+
+
 def flagged_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,
                          commodity: str | None = None) -> DataFrame:
-    return quality.with_rule_flags(canonical_observations(spark, data_dir, commodity), today)
+    """Canonical rows with their rule flags, dealt by series."""
+    return quality.with_rule_flags(canonical_observations(spark, data_dir, commodity, by_series=True), today)
 
 
 def validate_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,
@@ -38,7 +46,7 @@ accepted_observations = validate_observations
 
 def quarantine_rows(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Every canonical row breaking a rule, with all its rule labels."""
-    return quality.quarantine(flagged_observations(spark, data_dir, today))
+    return quality.quarantine(quality.with_rule_flags(canonical_observations(spark, data_dir), today))
 
 
 def quality_report(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
@@ -73,6 +81,7 @@ def write_validation(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 INGEST_PRICE_BATCHES_SQL = f"WITH {CANONICAL} SELECT * FROM canonical"
+EXTRACT_PRICE_LINES_SQL = INGEST_PRICE_BATCHES_SQL.replace("FROM price_records", "FROM price_records WHERE commodity = 'Onion'")
 
 VALIDATE_OBSERVATIONS_SQL = f"WITH {accepted()} SELECT * FROM accepted"
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import clean_text, finite_or_null, mixed_date, plain_number
-from marketlens.sources.tables import read_table, spread_small_scan
+from marketlens.operators.frames import require_columns
+from marketlens.sources.tables import read_table
 
 # Text columns of an observation, in canonical order.
 TEXT_COLUMNS = ("state", "district", "market", "commodity", "variety", "grade")
@@ -28,38 +29,50 @@ CANONICAL_COLUMNS = (
 )
 
 
-def canonicalise_prices(raw: DataFrame) -> DataFrame:
-    """Bring raw price lines to the canonical schema; one output row per input row."""
+def canonicalise_prices(raw: DataFrame, by_series: bool = False) -> DataFrame:
+    """Bring raw price lines to the canonical schema; one output row per input row.
+
+    With ``by_series`` the lines are dealt by series before dates and numbers are parsed, so that
+    all tasks share the parsing however few splits the input has, and everything computed per
+    series afterwards needs no further shuffle.
+    """
     text = [clean_text(F.col(c).cast("string")).alias(c) for c in TEXT_COLUMNS]
-    prices = [plain_number(F.col(c).cast("string")).alias(c) for c in PRICE_COLUMNS]
-    return raw.select(
+    lines = raw.select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
         F.col("line_no").cast("int").alias("line_no"),
         F.col("landed_at").cast("timestamp").alias("landed_at"),
-        *text,
-        mixed_date(F.col("arrival_date").cast("string")).alias("arrival_date"),
-        *prices,
-        finite_or_null("arrivals_tonnes").alias("arrival_quantity"),
-    )
+        *text, "arrival_date", *PRICE_COLUMNS, "arrivals_tonnes")
+    if by_series:
+        lines = lines.repartition(*SERIES)
+    prices = [plain_number(F.col(c).cast("string")).alias(c) for c in PRICE_COLUMNS]
+    return lines.select(
+        *LINEAGE, *TEXT_COLUMNS, mixed_date(F.col("arrival_date").cast("string")).alias("arrival_date"),
+        *prices, finite_or_null("arrivals_tonnes").alias("arrival_quantity"))
 
 
-def read_price_records(spark: SparkSession, data_dir: str, commodity: str | None = None) -> DataFrame:
+def read_price_records(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
     """The raw landed lines, only the columns canonicalisation needs.
 
+    ``filters`` keeps lines whose named columns, any of the table, hold exactly the given values
+    as landed; the scan applies them. An unknown column is an error.
+    """
+    raw = read_table(spark, data_dir, "price_records")
+    require_columns(raw, filters or {}, "price_records")
+    for column, value in (filters or {}).items():
+        raw = raw.where(F.col(column) == F.lit(value))
+    return raw.select(*LINEAGE, *TEXT_COLUMNS, "arrival_date", *PRICE_COLUMNS, "arrivals_tonnes")
+
+
+def canonical_observations(spark: SparkSession, data_dir: str, commodity: str | None = None,
+                           by_series: bool = False) -> DataFrame:
+    """Canonical rows of every landed price line (of one commodity if given), repeats included.
+
     With ``commodity``, lines whose raw commodity text does not contain it are skipped at the
     scan (a pushed-down ``Contains`` filter). Cleaning only strips outer white space, so this keeps
     every line that can canonicalise to the commodity, and keys include the commodity, so
     deduplication of the kept lines is unchanged.
     """
-    raw_columns = ("batch_id", "line_no", "landed_at") + TEXT_COLUMNS + (
-        "arrival_date",) + PRICE_COLUMNS + ("arrivals_tonnes",)
-    raw = read_table(spark, data_dir, "price_records").select(*raw_columns)
-    if commodity is not None:
-        raw = raw.where(F.col("commodity").contains(commodity))
-    return spread_small_scan(raw)
-
-
-def canonical_observations(spark: SparkSession, data_dir: str, commodity: str | None = None) -> DataFrame:
-    """Canonical rows of every landed price line (of one commodity if given), repeats included."""
-    out = canonicalise_prices(read_price_records(spark, data_dir, commodity))
-    return out.where(F.col("commodity") == commodity) if commodity is not None else out
+    raw = read_price_records(spark, data_dir)
+    if commodity is None:
+        return canonicalise_prices(raw, by_series)
+    return canonicalise_prices(raw.where(F.col("commodity").contains(commodity)), by_series).where(F.col("commodity") == commodity)

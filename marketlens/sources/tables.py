@@ -11,15 +11,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. Column pruning and filters reach the scan lazily."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that lands in fewer splits than the cluster has cores.
-
-    Row parsing is CPU-heavy; a large input already arrives in many splits and is left alone
-    (no extra shuffle), while a small file stored as a single row group would otherwise be
-    parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

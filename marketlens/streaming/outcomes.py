@@ -1,11 +1,9 @@
 """Streaming join of logged forecasts with realised outcomes, tolerant of any lateness.
 
-Both feeds are read as one stream (a union tagged by side). Each micro-batch first appends its
-new rows to the per-side logs, then emits matches of (new forecasts x all outcomes) and
-(earlier forecasts x new outcomes): every pair is found by whichever side arrives second. Matches
-go to an append-only log; the current result keeps, per prediction, the match with the latest
-outcome recording, so a corrected outcome replaces the earlier one. No watermark is used, because
-a late row must still match.
+Both feeds are read as one stream (a union tagged by side). Each micro-batch appends its rows to
+two logs, exactly once per batch, so the work of a batch never grows with the history. The
+current result matches the logs when it is read: each prediction once, with the latest recording
+of its outcome. No watermark is used, because a late row must still match.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.monitoring import latest_outcomes, unique_predictions
 from marketlens.streaming.common import append_batch, file_stream, read_log, run_to_end
 
 LOG_SCHEMA = ("prediction_id bigint, model_version string, issued_at timestamp, logged_at timestamp, "
@@ -29,9 +28,6 @@ PRED_LOG_SCHEMA = ("prediction_id bigint, market string, commodity string, targe
                    "predicted_price double, shock_probability double, batch int")
 OUT_LOG_SCHEMA = ("outcome_id bigint, market string, commodity string, target_date date, actual_price double, "
                   "actual_shock int, recorded_at timestamp, batch int")
-MATCH_SCHEMA = ("prediction_id bigint, market string, commodity string, target_date date, predicted_price double, "
-                "shock_probability double, actual_price double, actual_shock int, recorded_at timestamp, "
-                "outcome_id bigint, batch int")
 
 
 def _tagged(spark: SparkSession, log_dir: str, outcome_dir: str, max_files: int) -> DataFrame:
@@ -53,16 +49,8 @@ def run_outcome_join(spark: SparkSession, log_dir: str, outcome_dir: str, out_di
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_p = batch.where(F.col("side") == "prediction").select(*PRED_COLS).dropDuplicates(["prediction_id"])
-        new_o = batch.where(F.col("side") == "outcome").select(*OUT_COLS)
-        append_batch(new_p, f"{out_dir}/predictions", batch_id)
-        append_batch(new_o, f"{out_dir}/outcomes", batch_id)
-        all_p = read_log(spark, f"{out_dir}/predictions", PRED_LOG_SCHEMA)
-        all_o = read_log(spark, f"{out_dir}/outcomes", OUT_LOG_SCHEMA)
-        old_p = all_p.where(F.col("batch") != batch_id).drop("batch")
-        found = (new_p.join(all_o.drop("batch"), list(KEY))
-                 .unionByName(old_p.join(new_o, list(KEY))))
-        append_batch(found, f"{out_dir}/matches", batch_id)
+        append_batch(batch.where("side = 'prediction'").select(*PRED_COLS), f"{out_dir}/predictions", batch_id)
+        append_batch(batch.where("side = 'outcome'").select(*OUT_COLS), f"{out_dir}/outcomes", batch_id)
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -71,10 +59,6 @@ def run_outcome_join(spark: SparkSession, log_dir: str, outcome_dir: str, out_di
 
 def matched_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per matched prediction with its latest outcome (ties: larger outcome_id)."""
-    matches = read_log(spark, f"{out_dir}/matches", MATCH_SCHEMA)
-    payload = F.struct("market", "commodity", "target_date", "predicted_price", "shock_probability",
-                       "actual_price", "actual_shock")
-    best = (matches.groupBy("prediction_id")
-            .agg(F.max_by(payload, F.struct("recorded_at", "outcome_id")).alias("_m")))
-    return best.select("prediction_id", "_m.market", "_m.commodity", "_m.target_date", "_m.predicted_price",
-                       "_m.shock_probability", "_m.actual_price", "_m.actual_shock")
+    predictions = unique_predictions(read_log(spark, f"{out_dir}/predictions", PRED_LOG_SCHEMA))
+    outcomes = latest_outcomes(read_log(spark, f"{out_dir}/outcomes", OUT_LOG_SCHEMA))
+    return predictions.join(outcomes, list(KEY)).select(*PRED_COLS, "actual_price", "actual_shock")

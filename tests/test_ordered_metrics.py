@@ -34,15 +34,15 @@ def _brute(y, p):
     return auc, ap
 
 
-@pytest.mark.parametrize("ranges", [None, 4])
-def test_classification_report_matches_brute_force(spark, ranges, monkeypatch):
+@pytest.mark.parametrize("merge_ranges", ["true", "false"])
+def test_classification_report_matches_brute_force(spark, merge_ranges):
     rng = np.random.default_rng(5)
     y = rng.integers(0, 2, size=400)
     p = np.round(np.clip(0.3 * y + rng.uniform(size=400) * 0.7, 0, 1), 2)  # ties
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "actual_shock int, shock_probability double")
-    if ranges:
-        monkeypatch.setattr(ordered, "_range_count", lambda _df: ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_ranges)
     row = metrics.classification_report(df).collect()[0]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     auc, ap = _brute(y, p)
     assert row["roc_auc"] == pytest.approx(auc) and row["pr_auc"] == pytest.approx(ap)
     tp = np.sum((p >= 0.5) & (y == 1))
