@@ -29,7 +29,7 @@ END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
 BYTES_AT_ONCE = 8 << 20    # of text that a task encodes together
 WORDS_AT_ONCE = 5000
-KNOWN_WORDS = 150_000      # a worker forgets its words when it knows more
+KNOWN_WORDS = 400_000      # a worker forgets its words when it knows more
 RANKED_TOGETHER = 50_000   # pieces of one length that one window task ranks
 
 
