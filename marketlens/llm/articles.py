@@ -5,11 +5,16 @@ a row are summed at every position; the article begins where these sums surge an
 they dive to nothing. Elements that never hold an article's text (menus, forms, adverts and the
 like) leave a gap of empty lines, link texts outside an article have no length, and lines inside
 an ``article`` or ``main`` element weigh enough to surge alone.
+
+Forms, and elements with a name like "sidebar", may also wrap the whole page. Their lines are set
+aside first, and taken back where they hold most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,55 +31,110 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset({"article", "main"})
-NEVER_TEXT = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script
+NEVER_TEXT = frozenset("""aside audio button canvas datalist dialog footer head iframe menu nav noscript object script
     select style svg template textarea title video""".split())
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
     gdpr|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|
     sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
-ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+AFTER_TEXT = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|footer|related|replies|respond)(?:$|[\s_-])", re.I)
+ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
+
+
+@dataclass
+class Aside:
+    """An element that is left out, or set aside until the page is read."""
+
+    parent: int = 0           # its place in ``PageLines.asides``; the first stands for the page
+    after_text: bool = False  # named for what follows an article, such as comments
+    unlinked: int = 0         # characters outside links
+
+
+@dataclass
+class Open:
+    """An open element that is left out or set aside."""
+
+    tag: str
+    aside: int | None  # None if its text is left out for good
+    link: int          # whether it began inside a link
+    depth: int = 1     # how many of its name are open
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text and weight of each block of a page, empty ones as gaps."""
+    """Collects ``lines``: text, weight and aside of each block of a page, empty ones as gaps.
+
+    A line with the text None stands where an aside begins.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int]] = []
+        self.lines: list[tuple[str | None, int, int]] = []
+        self.asides = [Aside()]
         self.words: list[str] = []
         self.linked = 0             # characters of link text in the open line
         self.article = self.link = 0
-        self.left_out: str | None = None  # the element left out, and how many of its name are open
-        self.depth = 0
+        self.open: list[Open] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # in ``open``, by tag
+        self.aside: int | None = 0  # of the next text
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            own = len(text) if self.article else max(len(text) - self.linked, 0)
-            self.lines.append((text, own + SURGE * bool(self.article)))
+            unlinked = max(len(text) - self.linked, 0)
+            weight = len(text) + SURGE if self.article else unlinked
+            self.lines.append((text, weight, self.aside))
+            self.asides[self.aside].unlinked += unlinked if self.aside else weight
         self.words, self.linked = [], 0
 
     def gap(self) -> None:
         self.end_line()
-        self.lines += [("", 0)] * WINDOW
+        self.lines += [("", 0, self.aside)] * WINDOW
 
-    def is_aside(self, tag: str, attrs: list) -> bool:
-        if tag in NEVER_TEXT or tag == "header" and not self.article:
-            return True
+    def is_left_out(self, tag: str, attrs: list) -> bool:
+        return (tag in NEVER_TEXT or tag == "header" and not self.article
+                or tag not in VOID and tag not in ARTICLE and tag not in ("html", "body")
+                and any(k == "role" and (v or "").lower() in ASIDE_ROLES for k, v in attrs))
+
+    def aside_names(self, tag: str, attrs: list) -> str | None:
+        """Class and id of an element that is set aside, None for others."""
         if tag in VOID or tag in ARTICLE or tag in ("html", "body"):
-            return False
-        named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        return bool(named) and (named.get("role", "").lower() in ASIDE_ROLES
-                                or any(ASIDE_NAMES.search(named.get(k, "")) for k in ("class", "id")))
+            return None
+        names = " ".join([v for k, v in attrs if v and k in ("class", "id")])
+        role = tag == "form" or any(k == "role" and (v or "").lower() == "form" for k, v in attrs)
+        return names if role or names and ASIDE_NAMES.search(names) else None
+
+    def enter(self, tag: str, aside: int | None) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append(Open(tag, aside, self.link))
+        self.aside = aside
+
+    def leave(self, place: int) -> None:
+        """End the open element at a place, and those inside it that were never closed."""
+        if self.aside is not None:
+            self.end_line()
+        while len(self.open) > place:
+            ended = self.open.pop()
+            self.places[ended.tag].pop()
+            self.link = ended.link
+        self.aside = self.open[-1].aside if self.open else 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.left_out and (tag in ARTICLE or tag == "body"):
-            self.left_out = None  # it was never closed
-        if self.left_out:
-            self.depth += tag == self.left_out
-        elif self.is_aside(tag, attrs):
-            self.gap()
-            self.left_out, self.depth = tag, 1
-        elif tag in ARTICLE:
+        if self.open and (tag in ARTICLE or tag == "body"):
+            self.leave(0)  # it was never closed
+        if self.aside is not None:
+            if self.is_left_out(tag, attrs):
+                self.gap()
+                return self.enter(tag, None)
+            if (names := self.aside_names(tag, attrs)) is not None:
+                self.end_line()
+                self.asides.append(Aside(self.aside, bool(AFTER_TEXT.search(names))))
+                self.enter(tag, len(self.asides) - 1)
+                self.lines.append((None, 0, self.aside))
+                return
+        if places := self.places.get(tag):
+            self.open[places[-1]].depth += 1
+        if self.aside is None:
+            return
+        if tag in ARTICLE:
             self.gap()
             self.article += 1
         elif tag in BLOCKS:
@@ -88,24 +148,50 @@ class PageLines(HTMLParser):
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if self.left_out:
-            self.depth -= tag == self.left_out
-            if not self.depth:
-                self.left_out = None
-        elif tag in ARTICLE:
-            self.gap()
-            self.article = max(self.article - 1, 0)
+        if places := self.places.get(tag):
+            self.open[places[-1]].depth -= 1
+            if not self.open[places[-1]].depth:
+                return self.leave(places[-1])
+        if self.aside is None:
+            return
+        if tag in ARTICLE:
+            if not self.open:
+                self.gap()
+                self.article = max(self.article - 1, 0)
         elif tag in BLOCKS:
             self.end_line()
         elif tag == "a":
             self.link = 0
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
+        if self.aside is not None:
             self.words.append(data)
             self.linked += len(data) * self.link
 
 
+def without_asides(page: PageLines) -> list[tuple[str, int]]:
+    """Text and weight of the lines of a page, with a gap for each aside.
+
+    An aside with most of the page's unlinked text is a wrapper and stays, except one named for
+    what follows an article where a text surges before it.
+    """
+    held = [x.unlinked for x in page.asides]
+    for i in range(len(held) - 1, 0, -1):
+        held[page.asides[i].parent] += held[i]
+    stays, surged = [True] * len(held), False
+    lines: list[tuple[str, int]] = []
+    for text, weight, i in page.lines:
+        if text is None:
+            aside = page.asides[i]
+            stays[i] = stays[aside.parent] and 2 * held[i] > held[0] and not (aside.after_text and surged)
+            if not stays[i]:
+                lines += [("", 0)] * WINDOW
+        elif stays[i]:
+            lines.append((text, weight))
+            surged = surged or sum(w for _, w in lines[-WINDOW:]) >= SURGE
+    return lines
+
+
 def between_surge_and_dive(lines: list[tuple[str, int]]) -> list[str]:
     """Lines from each surge of the windowed sums to the dive after it.
 
@@ -133,7 +219,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.gap()
-    return "\n\n".join(between_surge_and_dive(page.lines))
+    return "\n\n".join(between_surge_and_dive(without_asides(page)))
 
 
 def extract_articles(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -43,6 +43,20 @@ def test_main_text_of_pages():
     assert main_text(None) == main_text("") == main_text("<script>x</script>") == ""
 
 
+def test_wrappers_named_like_asides_keep_their_text():
+    text = "<h1>Title</h1>" + "<p>A sentence of the article, long enough to count.</p>" * 8
+    wanted = "\n\n".join(["Title"] + ["A sentence of the article, long enough to count."] * 8)
+    menu, notice = "<nav><a href=/>Home</a></nav>", "<div>" + "Opening hours of the office. " * 4 + "</div>"
+    side = "<div class=sidebar><p>Some words about the author of this page.</p></div>"
+    talk = "<div id=comments>" + "<p>I disagree with all of this, as I said before.</p>" * 30 + "</div>"
+    for start, end in (("<div class='site right-sidebar'>", "</div>"), ("<div id=content-sidebar-wrap>", "</div>"), ("<form action=/>", "</form>"),
+                       ("<form><div class=has-comments>", "</div></form>"), ("<main><div class=with-menu>", "</div></main>")):
+        assert main_text(f"<body>{menu}{start}{menu}{text}{side}{end}<footer>x</footer>") == wanted
+        assert main_text(f"<body>{start}{text}{talk}{end}") == wanted
+    assert main_text(f"<body>{notice}<div class=right-sidebar>{text}</div>").endswith(wanted)
+    assert main_text(f"<body>{text}{talk}") == wanted
+
+
 def test_articles_keep_one_row_per_page(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", "<p>a</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(tuple(r) for r in extract_articles(pages, ["page_id", "text"]).collect()) == [(1, "", 0), (1, "a", 1)]
