@@ -9,6 +9,7 @@ aside for calibration are rejected.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from marketlens.llm.texts import map_texts
 from marketlens.sources.tables import read_table
 
 ORDER = 4
-TRAIN_CHARS = 600_000  # expected characters of text per language that a model learns from
+TRAIN_CHARS = 600_000  # characters of text per language in the sample that a model learns from
 DISCOUNT = 0.75
 SLACK = 2.0              # times the strangest calibration text that is still accepted
 UNKNOWN = "und"
@@ -172,23 +173,68 @@ def chances(entropy: np.ndarray, scored: int, sharpness: float) -> np.ndarray:
     return weight / weight.sum()
 
 
+def excerpt_length(lengths: list[int], total: int) -> int:
+    """The length to cut the longest texts to, so that all together have at most ``total`` characters."""
+    for i, length in enumerate(sorted(lengths)):
+        share = total // (len(lengths) - i)
+        if length > share:
+            return max(share, 1)
+        total -= length
+    return max(lengths)
+
+
+def sample_texts(docs: DataFrame, train_chars: int) -> dict[str, list[str]]:
+    """Up to ``train_chars`` characters of each value of ``lang``, in an order given by a hash.
+
+    Every language with a text of two letters has one in the sample. Overlong texts are cut, only
+    as far as the other texts of their language fill the sample.
+    """
+    known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}\P{L}*\p{L}"))
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 1) / 2 ** 53
+    known = known.select("lang", "text", draw.alias("draw"), F.floor(-8 * F.log2(draw)).alias("level"))  # a level has a twelfth of what is left
+    excerpts = [max(train_chars >> k, 1) for k in range(6)]
+    sums = known.groupBy("lang", "level").agg(*[F.sum(F.least(F.length("text"), F.lit(x))).alias(f"n{x}_{k}") for k, x in enumerate(excerpts)])
+    levels = defaultdict(list)
+    for lang, level, *chars in sorted(sums.collect(), key=lambda r: -r["level"]):
+        levels[lang].append((level, chars))
+    if not levels:
+        return {}
+
+    excerpt, lowest = [], []
+    for lang, rows in levels.items():
+        k = max((k for k in range(len(excerpts)) if sum(chars[k] for _, chars in rows) >= train_chars), default=0)
+        total = 0
+        for level, chars in rows:
+            total += chars[k]
+            if total >= train_chars and k == len(excerpts) - 1:
+                break  # with longer excerpts, all texts together have less than twice the characters
+        excerpt += [F.lit(lang), F.lit(excerpts[k])]
+        lowest += [F.lit(lang), F.lit(level)]
+    length = F.create_map(*excerpt)[F.col("lang")]
+    drawn = (known.filter(F.col("level") >= F.create_map(*lowest)[F.col("lang")])
+             .select("lang", "draw", F.regexp_replace("text", r"^\P{L}+", "").substr(F.lit(1), length).alias("text")).orderBy("draw", "text"))
+    texts, size = defaultdict(list), Counter()
+    for row in drawn.toLocalIterator():
+        if size[row["lang"]] < 2 * train_chars:  # many copies of a row have the same hash
+            texts[row["lang"]].append(row["text"])
+            size[row["lang"]] += len(row["text"])
+    cuts = {lang: excerpt_length([len(x) for x in found], train_chars) for lang, found in texts.items()}
+    return {lang: [x[:cuts[lang]] for x in found] for lang, found in texts.items()}
+
+
 def fit_languages(docs: DataFrame, train_chars: int = TRAIN_CHARS) -> LanguageModel | None:
     """Learn a model per value of ``lang`` from ``doc_id, text, lang``.
 
-    Learns from a bounded sample: about ``train_chars`` characters per language, all there is of
-    rarer ones, picked by a hash. A tenth of it serves calibration alone. Rows without text or
-    language are not used; None if no row is left.
+    Learns from a bounded sample: ``train_chars`` characters per language, all there is of rarer
+    ones. A tenth of its texts serves calibration alone, but none of a language's first four. Rows
+    without text or language are not used; None if no row is left.
     """
-    known = docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.octet_length("text")), 11) / 2 ** 53
-    part = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], min(1.0, train_chars / max(r["chars"], 1)))]) if sizes else None
     fit: dict[str, list[str]] = {}
     kept: dict[str, list[str]] = {}
-    if part is not None:
-        for i, row in enumerate(known.filter(draw < part[F.col("lang")]).select("lang", "text").orderBy(F.xxhash64("text")).toLocalIterator()):
-            (kept if i % 10 == 9 else fit).setdefault(row["lang"], []).append(row["text"])
-    fit = {x: texts for x, texts in fit.items() if any(len(letter_codes(t)) >= ORDER for t in texts)}
+    for lang, texts in sample_texts(docs, train_chars).items():
+        texts = [x for x in texts if len(letter_codes(x)) >= ORDER]
+        if texts:
+            fit[lang], kept[lang] = [x for i, x in enumerate(texts) if i % 10 != 4], texts[4::10]
     if not fit:
         return None
     model = train(fit)

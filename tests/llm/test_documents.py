@@ -82,6 +82,18 @@ def test_language_of_unseen_texts(spark):
     assert language.fit_languages(documents(spark, [])) is None
 
 
+def test_every_language_is_learned_beside_overlong_texts(spark):
+    rows = [(i, " ".join(words(i, 40, "abcde")), "aa", None) for i in range(30)] + [(50, " ".join(words(50, 90_000, "abcde")), "aa", None)]
+    rows += [(100 + i, " ".join(words(i, 1, "defgh")) + " defgh", f"single{i}", None) for i in range(30)]
+    docs = documents(spark, rows)
+    sample = language.sample_texts(docs, 10_000)
+    assert set(sample) == {r[2] for r in rows} and len(sample["aa"]) == 31
+    assert 9_900 <= sum(map(len, sample["aa"])) <= 10_000 and {r[1] for r in rows[:30]} <= set(sample["aa"])
+    assert language.fit_languages(docs, 10_000).languages == sorted(sample)
+    many = documents(spark, [(i, " ".join(words(i, 20)), "aa", None) for i in range(3000)])
+    assert 9_000 <= sum(map(len, language.sample_texts(many, 10_000)["aa"])) <= 10_000
+
+
 def test_probabilities_sum_to_one():
     model = language.train({"aa": [" ".join(words(1, 300, "abc"))], "bb": [" ".join(words(2, 300, "bcd"))]})
     letters = np.frombuffer("abcd ".encode("utf-32-le"), "<u4")
