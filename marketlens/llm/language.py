@@ -3,8 +3,8 @@
 One model per language gives the probability of each letter after the three before it. All
 models share sorted arrays of n-gram hashes, with one column of log probabilities per language,
 so a text is scored for every language by the same binary searches. The language with the lowest
-cross-entropy per letter wins; texts that even the winner finds much stranger than any text kept
-aside for calibration are rejected.
+cross-entropy per letter wins; texts that even the winner finds much stranger than nearly all texts
+kept aside for calibration are rejected, unless its parts are usual texts of different languages.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from marketlens.sources.tables import read_table
 ORDER = 4
 TRAIN_CHARS = 600_000  # characters of text per language in the sample that a model learns from
 DISCOUNT = 0.75
-SLACK = 2.0              # times the strangest calibration text that is still accepted
+TRUSTED = 0.9            # share of the calibration texts, the least strange, that set the limit
+SLACK = 2.0              # times the strangest of them that is still accepted
+PART = 200               # characters of a strange text that are looked at on their own
+MEDIAN_SQUARE = 0.455    # of a standard normal variable
 UNKNOWN = "und"
 
 
@@ -37,7 +40,7 @@ class LanguageModel:
     log_p: list[np.ndarray]               # per length: natural logs, one column per language
     contexts: list[np.ndarray]            # per length of context: sorted hashes
     log_backoff: list[np.ndarray]         # weight of the shorter context after each context
-    usual: np.ndarray | None = None       # per language: mean cross-entropy of calibration texts
+    usual: np.ndarray | None = None       # per language: median cross-entropy of calibration texts
     spread: tuple[float, float] = (1, 1)  # variance between texts, and per letter
     limit: float = np.inf                 # accepted excess, in standard deviations
     sharpness: float = 1.0                # of the score
@@ -145,21 +148,37 @@ def excess(model: LanguageModel, entropy: np.ndarray, scored: int) -> float:
     return float((entropy[best] - model.usual[best]) / np.sqrt(between + per_letter / max(scored, 1)))
 
 
+def is_strange(model: LanguageModel, text: str, entropy: np.ndarray, scored: int) -> bool:
+    """Whether a text is in no language of the model, nor in a mixture of them."""
+    if excess(model, entropy, scored) <= model.limit:
+        return False
+    text = " ".join(dict.fromkeys(text.split()))  # a word that fills a text says no more than once
+    parts = [x for x in (cross_entropies(model, text[i:i + PART]) for i in range(0, len(text), PART)) if x[1]]
+    letters = sum(n for _, n in parts)
+    above = sum(n * (e[e.argmin()] - model.usual[e.argmin()]) for e, n in parts) / letters
+    between, per_letter = model.spread
+    return bool(above / np.sqrt(between + per_letter / letters) > model.limit)
+
+
 def calibrate(model: LanguageModel, samples: dict[str, list[str]]) -> None:
-    """Set the limit of rejection and the sharpness of scores on texts that training left out."""
+    """Set the limit of rejection and the sharpness of scores on texts that training left out.
+
+    The limit comes from medians and a quantile, which a few texts with a wrong label do not move.
+    """
     found = [(i, *cross_entropies(model, text)) for i, x in enumerate(model.languages) for text in samples.get(x, [])]
     found = [x for x in found if x[2]]
     own = np.array([e[i] for i, e, _ in found])
-    model.usual = np.array([np.mean([e[i] for i, e, _ in found if i == k] or [own.mean() if len(own) else 2.5])
+    model.usual = np.array([np.median([e[i] for i, e, _ in found if i == k] or [np.median(own) if len(own) else 2.5])
                             for k in range(len(model.languages))])
     if not found:
         return
-    off = (own - model.usual[[i for i, _, _ in found]]) ** 2
+    off = (own - model.usual[[i for i, _, _ in found]]) ** 2 / MEDIAN_SQUARE
     lengths = np.array([n for _, _, n in found])
     long = lengths >= np.median(lengths)
-    between = max(float(off[long].mean()), 1e-4)
-    model.spread = between, max(float(((off - between) * lengths)[~long].mean()) if (~long).any() else 0.0, 1.0)
-    model.limit = SLACK * max(max(excess(model, e, n) for _, e, n in found), 4.0)
+    between = max(float(np.median(off[long])), 1e-4)
+    model.spread = between, max(float(np.median(((off - between) * lengths)[~long])) if (~long).any() else 0.0, 1.0)
+    strange = np.quantile([excess(model, e, n) for _, e, n in found], TRUSTED, method="lower")
+    model.limit = SLACK * max(float(strange), 4.0)
 
     def loss(sharpness: float) -> float:
         return sum(-np.log(max(chances(e, n, sharpness)[i], 1e-9)) for i, e, n in found)
@@ -263,7 +282,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> D
                     continue
                 best = int(entropy.argmin())
                 rows.append((model.languages[best], float(chances(entropy, scored, model.sharpness)[best]),
-                             float(entropy[best]), excess(model, entropy, scored) > model.limit))
+                             float(entropy[best]), is_strange(model, text, entropy, scored)))
             return list(zip(*rows))
         return predict
 

@@ -94,6 +94,21 @@ def test_every_language_is_learned_beside_overlong_texts(spark):
     assert 9_000 <= sum(map(len, language.sample_texts(many, 10_000)["aa"])) <= 10_000
 
 
+def test_a_few_wrong_labels_let_no_other_language_pass():
+    def texts(letters, seeds):
+        return [" ".join(words(seed, 40 + seed % 50, letters)) for seed in seeds]
+
+    model = language.train({"aa": texts("abcdefgh", range(150)), "bb": texts("fghijklm", range(150))})
+    foreign = texts("qrstuvwxyz", range(3))  # made up: texts of a third language under the label aa
+    language.calibrate(model, {"aa": texts("abcdefgh", range(200, 230)) + foreign, "bb": texts("fghijklm", range(200, 230))})
+
+    def rejected(text):
+        return language.is_strange(model, text, *language.cross_entropies(model, text))
+    assert all(map(rejected, texts("qrstuvwxyz", range(300, 340)) + texts("nopqrabc", range(300, 340))))
+    assert not any(map(rejected, texts("abcdefgh", range(300, 500)) + texts("fghijklm", range(300, 500))))
+    assert not rejected(" ".join(texts("abcdefgh", range(300, 310)) + texts("fghijklm", range(300, 310))))
+
+
 def test_probabilities_sum_to_one():
     model = language.train({"aa": [" ".join(words(1, 300, "abc"))], "bb": [" ".join(words(2, 300, "bcd"))]})
     letters = np.frombuffer("abcd ".encode("utf-32-le"), "<u4")
