@@ -12,8 +12,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.frames import materialize
+from marketlens.operators.ordered import ranked_values
 from marketlens.sources.tables import read_table
 
 BITS = 5                  # levels per dimension: 2 ** BITS
@@ -54,17 +56,21 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     return _let(F.aggregate(turns, start, turn), number) if bits > 1 else number(start)
 
 
-def text_order(column: str) -> Column:
-    """A number that orders strings by their first seven bytes."""
-    return F.conv(F.rpad(F.substring(F.hex(F.col(column)), 1, 14), 14, "0"), 16, 10).cast("long")
+def name_knots(df: DataFrame, column: str, parts: int) -> list[str]:
+    """Names that end each of ``parts`` equally filled levels but the last, in the order of whole names."""
+    names = ranked_values(df, column)
+    ends = names.agg(*[F.min(F.when(F.col("cum_count") * parts >= F.col("n") * i, F.col(column))).alias(f"end{i}")
+                       for i in range(1, parts)]).first()
+    return [x for x in ends if x is not None]
 
 
 def with_levels(df: DataFrame, dimensions: dict[str, Column], bits: int = BITS) -> DataFrame:
     """Replace each dimension by its level among ``2 ** bits`` equally filled ones (null: 0)."""
     wide = df.select("*", *[v.alias(k) for k, v in dimensions.items()])
     parts = 1 << bits
+    names = {k: name_knots(wide, k, parts) for k in dimensions if wide.schema[k].dataType == T.StringType()}
     knots = wide.agg(*[F.percentile_approx(k, [i / parts for i in range(1, parts)], 10_000).alias(k)
-                       for k in dimensions]).first()
+                       for k in dimensions if k not in names]).first().asDict() | names
     return wide.withColumns({k: reduce(Column.__add__, [F.coalesce((F.col(k) > x).cast("int"), F.lit(0))
                                                         for x in knots[k] or [0]]) for k in dimensions})
 
@@ -82,7 +88,7 @@ def shard_along_curve(docs: DataFrame, shards: int, bits: int = BITS) -> DataFra
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32")))
     rows = facts.count()
-    levels = with_levels(facts, {"_lang": text_order("lang"), "_source": text_order("source"), "_size": F.col("size")}, bits)
+    levels = with_levels(facts, {"_lang": F.col("lang"), "_source": F.col("source"), "_size": F.col("size")}, bits)
     part = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(rows // ORDERED_TOGETHER + 1))
     placed = materialize(levels.select(
         "doc_id", "size", "text_crc32", hilbert_index([F.col("_lang"), F.col("_source"), F.col("_size")], bits).alias("curve"),

@@ -154,6 +154,13 @@ def test_hilbert_curve_visits_neighbours(spark):
     assert (walk[["a", "b", "c"]].diff().abs().sum(axis=1)[1:] == 1).all()
 
 
+def test_names_with_a_common_start_have_levels_of_their_own(spark):
+    rows = [(i, "x", None, f"common_crawl_{2020 + i % 4}" if i else None) for i in range(81)]
+    levels = curve_shards.with_levels(documents(spark, rows), {"_source": F.col("source"), "_size": F.length("text")}, 2).toPandas()
+    assert levels.groupby("source")["_source"].unique().map(list).tolist() == [[0], [1], [2], [3]]
+    assert levels[levels.source.isna()]["_source"].tolist() == [0]
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = [(i, "x" * (i % 90), "en" if i % 3 else None, f"s{i % 7}") for i in range(999)] + [(5, None, None, None)]
     shards = curve_shards.shard_along_curve(documents(spark, rows), 4).toPandas()
