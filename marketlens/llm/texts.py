@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 8 << 20     # of text that a task splits into words together
+WORDS_AT_ONCE = 5000
+LONG_WORD = 64              # characters of a word that is not remembered
+WORD_COST = 25              # characters that the rest of a remembered word weighs as much as
+KNOWN_CHARS = 8_000_000
 
 
 def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
@@ -35,3 +41,38 @@ def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, schema)], schema=schema)
 
     return docs.select(*dict.fromkeys([*kept, *reads])).mapInArrow(run, out)
+
+
+def byte_slices(batch, column: str, size: int = BYTES_AT_ONCE) -> Iterator:
+    """Slices of an Arrow batch with about ``size`` bytes in a text column, one text at least."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    filled = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+    for first, last in pairwise(cuts):
+        yield batch.slice(first, last - first)
+
+
+class KnownWords:
+    """What ``encode`` gives for each word; a worker forgets the words when they take too many characters."""
+
+    def __init__(self, encode: Callable[[list[str]], list]):
+        self.encode, self.held, self.chars = encode, {}, 0
+
+    def look_up(self, words: list[str]) -> list:
+        """The value of every one of the distinct ``words``."""
+        if self.chars > KNOWN_CHARS:
+            self.held, self.chars = {}, 0
+        known, long = self.held, {}
+        fresh = [w for w in words if w not in known]
+        for at in range(0, len(fresh), WORDS_AT_ONCE):
+            part = fresh[at:at + WORDS_AT_ONCE]
+            for word, value in zip(part, self.encode(part)):
+                if len(word) > LONG_WORD:
+                    long[word] = value  # rarely met again
+                else:
+                    known[word] = value
+                    self.chars += len(word) + WORD_COST
+        return [known[w] if w in known else long[w] for w in words]
