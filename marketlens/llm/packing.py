@@ -11,34 +11,40 @@ and every piece finds its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.llm.texts import KnownWords, byte_slices, in_small_batches
 from marketlens.operators.frames import materialize
 from marketlens.sources.tables import read_table
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-BYTES_AT_ONCE = 8 << 20    # of text that a task encodes together
-WORDS_AT_ONCE = 5000
-KNOWN_WORDS = 400_000      # a worker forgets its words when it knows more
 RANKED_TOGETHER = 50_000   # pieces of one length that one window task ranks
 
 
-def encode_texts(tokenizer, texts, known: dict[str, tuple]) -> tuple[np.ndarray, np.ndarray]:
+def word_encoder(vocabulary: str) -> KnownWords:
+    """The ids of single words, each as the bytes of 32-bit numbers."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return KnownWords(lambda words: [array("i", x.ids).tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def encode_texts(words_known: KnownWords, texts) -> tuple[np.ndarray, np.ndarray]:
     """Ids of an Arrow array of texts, one after the other, and where each text's begin and end.
 
     The vocabulary drops white space and case, so a text's ids are those of its words in turn and
-    every distinct word is encoded once. A mark at a word's end is a word of its own. ``known``
-    holds the ids of words met before.
+    every distinct word is encoded once. A mark at a word's end is a word of its own.
     """
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -47,16 +53,9 @@ def encode_texts(tokenizer, texts, known: dict[str, tuple]) -> tuple[np.ndarray,
     plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
     words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([a-z])([.,])(\s|$)", r"\1 \2\3"))
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    fresh = [w for w in distinct if w not in known]
-    for at in range(0, len(fresh), WORDS_AT_ONCE):
-        part = fresh[at:at + WORDS_AT_ONCE]
-        known.update((w, tuple(c.ids)) for w, c in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
-    found = [known[w] for w in distinct]
-    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-    of_word = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
+    found = words_known.look_up(coded.dictionary.to_pylist())
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
+    of_word = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
     run = of_word.take(coded.indices)
     starts = words.offsets.to_numpy()
     return run.values.to_numpy(), run.offsets.to_numpy()[starts - starts[0]]
@@ -82,21 +81,16 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
         import pyarrow as pa
         import pyarrow.compute as pc
         from pyspark.sql.pandas.types import to_arrow_schema
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         shared = vocabulary.value  # a worker holds it from task to task, with what is added
-        if "tokenizer" not in shared:
-            shared["tokenizer"], shared["known"] = Tokenizer.from_str(shared["text"]), {}
+        if "words" not in shared:
+            shared["words"] = word_encoder(shared["text"])
         schema, end = to_arrow_schema(T.StructType(fields)), np.array([END_OF_TEXT], np.int32)
         for whole in batches:
-            texts = pc.fill_null(whole.column("text"), "")
-            filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
-            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)] if len(texts) else []
-            for first, last in pairwise(cuts):
-                every, starts = encode_texts(shared["tokenizer"], texts.slice(first, last - first), shared["known"])
+            for batch in byte_slices(whole, "text"):
+                every, starts = encode_texts(shared["words"], pc.fill_null(batch.column("text"), ""))
                 rows = []
-                for i, doc_id in enumerate(whole.column("doc_id").slice(first, last - first).to_pylist()):
+                for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                     ids = np.concatenate([every[starts[i]:starts[i + 1]], end])
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start:start + capacity]
@@ -104,7 +98,7 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
                         rows.append((*row, part) if keep_ids else row)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, T.StructType(fields))
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(encode, T.StructType(fields))
 
 
 def lay_out(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXTS_AT_ONCE = 500
+ROWS_AT_ONCE = 1000
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BYTES_AT_ONCE = 8 << 20     # of text that a task splits into words together
 WORDS_AT_ONCE = 5000
 LONG_WORD = 64              # characters of a word that is not remembered
@@ -40,7 +42,19 @@ def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
                                                             for v, f in zip(made, fields)]
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, schema)], schema=schema)
 
-    return docs.select(*dict.fromkeys([*kept, *reads])).mapInArrow(run, out)
+    return in_small_batches(docs.select(*dict.fromkeys([*kept, *reads]))).mapInArrow(run, out)
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands tasks no more than ``ROWS_AT_ONCE`` rows at a time.
+
+    Spark's default suits rows of numbers; as many whole texts take hundreds of megabytes in
+    the executor and again in its Python worker.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(ROWS_SETTING)) <= ROWS_AT_ONCE:
+        conf.set(ROWS_SETTING, ROWS_AT_ONCE)
+    return docs
 
 
 def byte_slices(batch, column: str, size: int = BYTES_AT_ONCE) -> Iterator:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.texts import KnownWords, byte_slices
+from marketlens.llm.texts import KnownWords, byte_slices, in_small_batches
 from marketlens.operators.frames import materialize
 from marketlens.sources.tables import read_table
 
@@ -189,7 +189,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None, chunk_char
                      pc.if_else(huge, None, pa.array(sums(tokens, starts))), pa.array(chunks, chunk)],
                     names=["_kept", "_row", "n_bytes", "n_tokens", "chunks"])
 
-    counted = materialize(rows.mapInArrow(run, f"_kept {kept}, _row long, n_bytes long, n_tokens long, "
+    counted = materialize(in_small_batches(rows).mapInArrow(run, f"_kept {kept}, _row long, n_bytes long, n_tokens long, "
                                                "chunks array<struct<at: long, text: string, after: string>>"))
     huge = counted.filter("chunks is not null")
     if huge.isEmpty():
