@@ -50,8 +50,10 @@ def _gated(stat: Column, count: Column, minimum: int) -> Column:
 
 def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
                      threshold: float = DEFAULT_THRESHOLD, lags=DEFAULT_LAGS,
-                     windows=DEFAULT_WINDOWS, drop_incomplete: bool = True) -> DataFrame:
-    """Feature table of one row per observation (or per complete observation)."""
+                     windows=DEFAULT_WINDOWS, drop_incomplete: bool = True, extra=()) -> DataFrame:
+    """Feature table of one row per observation (or per complete observation).
+
+    Columns named in ``extra`` are kept as they are."""
     if horizon < 1:
         raise ValueError("horizon must be at least one day")
     series = Window.partitionBy(*SERIES).orderBy("arrival_date")
@@ -83,7 +85,7 @@ def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
         F.expr(f"max(modal_price) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY arrival_date "
                f"RANGE BETWEEN {int(horizon)} FOLLOWING AND {int(horizon)} FOLLOWING)").alias("target_modal_price"),
     ]
-    table = accepted.select(*cols)
+    table = accepted.select(*cols, *extra)
     ret = F.col("target_modal_price") / F.col("current_modal_price") - 1
     table = table.withColumn("target_return", ret).withColumn(
         "target_price_shock", F.coalesce(F.col("target_return") >= threshold, F.lit(False)).cast("int"))
