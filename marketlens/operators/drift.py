@@ -8,12 +8,12 @@ ordered-prefix primitive; no feature's values are gathered in one place.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import finite_or_null
 from marketlens.operators.frames import materialize
-from marketlens.operators.ordered import interpolated, prefix_sums
+from marketlens.operators.ordered import exact_quantiles, interpolated, prefix_sums
 
 PSI_FLOOR = 1e-6
 PSI_QUANTILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -107,3 +107,43 @@ def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None)
     return out.select("feature", "reference_mean", "current_mean", "psi", "ks_statistic",
                       ks_p_value(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur")).alias("ks_p_value"),
                       status.alias("status"))
+
+
+def psi_by_period(rows: DataFrame, group: str, period: str, value: str) -> DataFrame:
+    """``psi`` of every period of a group against the group's reference rows, whose ``period`` is null.
+
+    Values are sorted into the reference deciles of their group, so only counts per bin are
+    compared. Groups without reference rows, and null values, are left out.
+    """
+    rows = rows.select(group, period, finite_or_null(value).alias("_value")).filter("_value is not null")
+    deciles = exact_quantiles(rows.where(F.col(period).isNull()), "_value", PSI_QUANTILES, by=[group])
+    edges = deciles.select(group, F.array_sort(F.array_distinct(F.array(*[f"q_{i}" for i in range(len(PSI_QUANTILES))]))).alias("_edges"))
+    counts = (rows.join(edges, group).withColumn("_bin", F.size(F.filter("_edges", lambda e: e <= F.col("_value"))))
+              .groupBy(group, period, "_edges", "_bin").count().groupBy(group, period, "_edges")
+              .agg(F.sum("count").alias("_n"), F.map_from_entries(F.collect_list(F.struct("_bin", "count"))).alias("_bins")))
+    counts = materialize(counts)  # a row per group and period
+    reference = counts.where(F.col(period).isNull()).select(group, F.col("_n").alias("_n_ref"), F.col("_bins").alias("_ref"))
+
+    def share(bins: str, n: str, i: Column) -> Column:
+        return F.greatest(F.coalesce(F.try_element_at(F.col(bins), i), F.lit(0)) / F.col(n), F.lit(PSI_FLOOR))
+
+    def part(total: Column, i: Column) -> Column:
+        p, q = share("_ref", "_n_ref", i), share("_bins", "_n", i)
+        return total + (q - p) * F.log(q / p)
+
+    return (counts.where(F.col(period).isNotNull()).join(reference, group)
+            .select(group, period, F.aggregate(F.sequence(F.lit(0), F.size("_edges")), F.lit(0.0), part).alias("psi")))
+
+
+def alert_runs(psi: DataFrame, group: str, month: str, alert: float = ALERT) -> DataFrame:
+    """Per group: ``latest_psi``, ``alert_months`` and ``longest_alert_run``, the most alert months in a row.
+
+    ``month`` counts months; one that is missing ends a run.
+    """
+    order = Window.partitionBy(group).orderBy(month)
+    # Alert months that follow one another have the same distance to their number among the alerts.
+    runs = psi.withColumn("_alert", F.col("psi") >= alert)
+    runs = runs.withColumn("_run", F.when(F.col("_alert"), F.col(month) - F.sum(F.col("_alert").cast("int")).over(order)))
+    sizes = runs.groupBy(group, "_run").agg(F.count_if("_alert").alias("_size"), F.max(F.struct(month, "psi")).alias("_last"))
+    return sizes.groupBy(group).agg(F.max("_last")["psi"].alias("latest_psi"), F.sum("_size").cast("int").alias("alert_months"),
+                                    F.max("_size").cast("int").alias("longest_alert_run"))
