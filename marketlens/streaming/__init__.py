@@ -1,4 +1,3 @@
-"""Incremental jobs on Structured Streaming: landed files are read with a durable checkpoint,
-each micro-batch is appended exactly once to an append-only log, and the current result is the
-latest version per key over that log. Batch boundaries, restarts and late rows therefore never
-change the final answer."""
+"""Incremental jobs on Structured Streaming: landed files are read with a durable checkpoint and each
+micro-batch is laid over a table with one row per key, or appended to a log. Batch boundaries,
+restarts and late rows never change the final answer."""

@@ -1,9 +1,8 @@
 """Streaming join of logged forecasts with realised outcomes, tolerant of any lateness.
 
-Both feeds are read as one stream (a union tagged by side). Each micro-batch appends its rows to
-two logs, exactly once per batch, so the work of a batch never grows with the history. The
-current result matches the logs when it is read: each prediction once, with the latest recording
-of its outcome. No watermark is used, because a late row must still match.
+Both feeds are read as one stream (a union tagged by side). Each micro-batch lays its rows over two
+tables: every prediction once, and the latest recording of every outcome. The current result joins
+the two when it is read. No watermark is used, because a late row must still match.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.monitoring import latest_outcomes, unique_predictions
-from marketlens.streaming.common import append_batch, file_stream, read_log, run_to_end
+from marketlens.streaming.common import file_stream, run_to_end
+from marketlens.streaming.keyed import KeyedTable
 
 LOG_SCHEMA = ("prediction_id bigint, model_version string, issued_at timestamp, logged_at timestamp, "
               "state string, market string, commodity string, origin_date date, target_date date, "
@@ -24,10 +24,18 @@ OUTCOME_SCHEMA = ("outcome_id bigint, market string, commodity string, target_da
 KEY = ("market", "commodity", "target_date")
 PRED_COLS = ("prediction_id", "market", "commodity", "target_date", "predicted_price", "shock_probability")
 OUT_COLS = ("outcome_id", "market", "commodity", "target_date", "actual_price", "actual_shock", "recorded_at")
-PRED_LOG_SCHEMA = ("prediction_id bigint, market string, commodity string, target_date date, "
-                   "predicted_price double, shock_probability double, batch int")
-OUT_LOG_SCHEMA = ("outcome_id bigint, market string, commodity string, target_date date, actual_price double, "
-                  "actual_shock int, recorded_at timestamp, batch int")
+PREDICTION_ROWS = ("prediction_id bigint, market string, commodity string, target_date date, "
+                   "predicted_price double, shock_probability double")
+OUTCOME_ROWS = ("market string, commodity string, target_date date, outcome_id bigint, actual_price double, "
+                "actual_shock int, recorded_at timestamp")
+
+
+def stored_predictions(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/predictions", PREDICTION_ROWS, ("prediction_id",))
+
+
+def stored_outcomes(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/outcomes", OUTCOME_ROWS, KEY)
 
 
 def _tagged(spark: SparkSession, log_dir: str, outcome_dir: str, max_files: int) -> DataFrame:
@@ -46,11 +54,14 @@ def _tagged(spark: SparkSession, log_dir: str, outcome_dir: str, max_files: int)
 def run_outcome_join(spark: SparkSession, log_dir: str, outcome_dir: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int = 1) -> None:
     stream = _tagged(spark, log_dir, outcome_dir, max_files_per_trigger)
+    predictions, outcomes = stored_predictions(spark, out_dir), stored_outcomes(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_batch(batch.where("side = 'prediction'").select(*PRED_COLS), f"{out_dir}/predictions", batch_id)
-        append_batch(batch.where("side = 'outcome'").select(*OUT_COLS), f"{out_dir}/outcomes", batch_id)
+        logged = unique_predictions(batch.where("side = 'prediction'").select(*PRED_COLS))
+        recorded = latest_outcomes(batch.where("side = 'outcome'").select(*OUT_COLS))
+        predictions.commit(predictions.write(predictions.newer(logged, ("prediction_id",))))
+        outcomes.commit(outcomes.write(outcomes.newer(recorded, ("recorded_at", "outcome_id"))))
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -59,6 +70,5 @@ def run_outcome_join(spark: SparkSession, log_dir: str, outcome_dir: str, out_di
 
 def matched_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per matched prediction with its latest outcome (ties: larger outcome_id)."""
-    predictions = unique_predictions(read_log(spark, f"{out_dir}/predictions", PRED_LOG_SCHEMA))
-    outcomes = latest_outcomes(read_log(spark, f"{out_dir}/outcomes", OUT_LOG_SCHEMA))
+    predictions, outcomes = stored_predictions(spark, out_dir).rows(), stored_outcomes(spark, out_dir).rows()
     return predictions.join(outcomes, list(KEY)).select(*PRED_COLS, "actual_price", "actual_shock")
