@@ -25,6 +25,7 @@ from marketlens.sources.tables import read_table
 
 WINDOW = 3   # lines summed at a position
 SURGE = 80   # characters in a window that begin a text
+READINGS = 3 # of a page with elements that are never closed
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
@@ -56,17 +57,21 @@ class Open:
     tag: str
     aside: int | None  # None if its text is left out for good
     link: int          # whether it began inside a link
+    article: int       # how many articles it began inside
+    at: tuple          # where in the page it began
     depth: int = 1     # how many of its name are open
 
 
 class PageLines(HTMLParser):
     """Collects ``lines``: text, weight and aside of each block of a page, empty ones as gaps.
 
-    A line with the text None stands where an aside begins.
+    A line with the text None stands where an aside begins. ``unclosed`` tells which asides are
+    never closed: the next article ends them, while one inside a closed aside is part of it.
     """
 
-    def __init__(self):
+    def __init__(self, unclosed: frozenset[tuple] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.unclosed = unclosed
         self.lines: list[tuple[str | None, int, int]] = []
         self.asides = [Aside()]
         self.words: list[str] = []
@@ -104,7 +109,7 @@ class PageLines(HTMLParser):
 
     def enter(self, tag: str, aside: int | None) -> None:
         self.places[tag].append(len(self.open))
-        self.open.append(Open(tag, aside, self.link))
+        self.open.append(Open(tag, aside, self.link, self.article, self.getpos()))
         self.aside = aside
 
     def leave(self, place: int) -> None:
@@ -114,12 +119,13 @@ class PageLines(HTMLParser):
         while len(self.open) > place:
             ended = self.open.pop()
             self.places[ended.tag].pop()
-            self.link = ended.link
+            self.link, self.article = ended.link, ended.article
         self.aside = self.open[-1].aside if self.open else 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.open and (tag in ARTICLE or tag == "body"):
-            self.leave(0)  # it was never closed
+        if self.unclosed and (tag in ARTICLE or tag == "body"):
+            if (place := next((i for i, x in enumerate(self.open) if x.at in self.unclosed), None)) is not None:
+                self.leave(place)
         if self.aside is not None:
             if self.is_left_out(tag, attrs):
                 self.gap()
@@ -155,9 +161,8 @@ class PageLines(HTMLParser):
         if self.aside is None:
             return
         if tag in ARTICLE:
-            if not self.open:
-                self.gap()
-                self.article = max(self.article - 1, 0)
+            self.gap()
+            self.article = max(self.article - 1, self.open[-1].article if self.open else 0)
         elif tag in BLOCKS:
             self.end_line()
         elif tag == "a":
@@ -213,13 +218,26 @@ def between_surge_and_dive(lines: list[tuple[str, int]]) -> list[str]:
     return [text for _, _, texts in surged for text in texts]
 
 
+def read_page(html: str) -> PageLines:
+    """The lines of a page, read again where an element that was never closed hid an article."""
+    end = html.rfind(">") + 1  # no tag is complete after it, so what looks like one there is dropped
+    tail = re.split(r"<[A-Za-z/!?]", html[end:], maxsplit=1)[0]
+    unclosed: frozenset[tuple] = frozenset()
+    for _ in range(READINGS):
+        page = PageLines(unclosed)
+        page.feed(html[:end])
+        page.feed(tail)
+        page.close()
+        if unclosed.issuperset(x.at for x in page.open):
+            break
+        unclosed |= {x.at for x in page.open}
+    page.gap()
+    return page
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order with an empty line between them."""
-    page = PageLines()
-    page.feed(html or "")
-    page.close()
-    page.gap()
-    return "\n\n".join(between_surge_and_dive(without_asides(page)))
+    return "\n\n".join(between_surge_and_dive(without_asides(read_page(html or ""))))
 
 
 def extract_articles(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ search starts from the top layer, walks down through the layers, and shard resul
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.frames import materialize
@@ -152,10 +152,24 @@ def level_norms(vectors: np.ndarray) -> np.ndarray:
     """Vectors with one more component that brings them to equal length.
 
     Among these the nearest by direction are those with the largest inner product with a query
-    whose extra component is 0.
+    whose extra component is 0. The equal length is 1, so that single precision is enough.
     """
+    vectors = unit_scale(vectors)
     norms = (vectors ** 2).sum(axis=1)
-    return np.concatenate([vectors, np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]], axis=1).astype(np.float32)
+    longest = norms.max()
+    return (np.concatenate([vectors, np.sqrt(np.maximum(longest - norms, 0))[:, None]], axis=1) / np.sqrt(longest)).astype(np.float32)
+
+
+def unit_scale(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times a factor that makes their largest component 1."""
+    return vectors / np.abs(vectors).max()
+
+
+def length_level(embedding: Column) -> Column:
+    """The binary order of a vector's length, found without squares that overflow."""
+    largest = F.array_max(F.transform(embedding, F.abs))
+    squares = F.aggregate(embedding, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round(F.log2(largest) + F.log2(squares) / 2).cast("int")
 
 
 def index_vectors(vectors: DataFrame, k: int) -> DataFrame:
@@ -167,8 +181,10 @@ def index_vectors(vectors: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (vectors.distinct().withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k + 1)
              .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    nodes = materialize(nodes)
-    shards = nodes.count() // SHARD_VECTORS + 1
+    nodes = materialize(nodes.withColumn("level", length_level(F.col("embedding"))))
+    # A shard holds vectors of similar length; beside one much longer, all others look alike.
+    levels = nodes.groupBy("level").count().collect()
+    shards = F.create_map(*[F.lit(x) for level, count in levels for x in (level, count // SHARD_VECTORS + 1)]) if levels else None
 
     def build(table):
         import pyarrow as pa
@@ -181,7 +197,9 @@ def index_vectors(vectors: DataFrame, k: int) -> DataFrame:
             "vectors": [original[mixed].tobytes()], "ids": pa.array([[table.column("ids")[int(i)].as_py() for i in mixed]], pa.list_(pa.list_(pa.int64()))),
             "layers": [[x.astype("<i4").tobytes() for x in layers]]})
 
-    shard = F.pmod(F.xxhash64("embedding"), F.lit(shards))
+    shard = F.lit(0).cast("long")
+    if levels:
+        shard = F.shiftleft(F.col("level").cast("long"), 32) + F.pmod(F.xxhash64("embedding"), shards[F.col("level")])
     return materialize(nodes.withColumn("shard", shard).groupBy("shard").applyInArrow(
         build, "shard long, size long, vectors binary, ids array<array<long>>, layers array<binary>"))
 
@@ -212,7 +230,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             for at in range(0, asked.num_rows, INSERT_TOGETHER):
                 part = asked.slice(at, INSERT_TOGETHER)
                 exact = np.array(part.column("embedding").to_pylist(), np.float64)
-                queries = np.pad(exact, ((0, 0), (0, 1))).astype(np.float32)
+                scaled = exact / np.abs(exact).max(axis=1, keepdims=True)
+                queries = np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
                 start = descend(vectors, layers[:-1], queries, size)
                 nodes = beam_search(vectors, layers[-1], queries, start, SEARCH_BEAM)[0][:, :2 * k]
                 scores = products(original[nodes], exact)
@@ -231,15 +250,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     Both have ``vec_id, embedding``. Returns ``query_id, rank, vec_id, score``, nearest first,
     ties to the smaller ``vec_id``; a query is no candidate of its own. Vectors that are null,
-    zero, or hold null or non-finite components take no part. Repeated rows count once.
+    zero, or hold null or non-finite components take no part, nor do those with another number of
+    components than most of ``vectors`` (ties: the larger number). Repeated rows count once.
     """
     def usable(df: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                 .filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
 
-    index = index_vectors(usable(vectors), k)
-    found = search_index(index, usable(queries).select(F.col("vec_id").alias("query_id"), "embedding").distinct(), k)
+    width = F.size("embedding")
+    most = usable(vectors).groupBy(width.alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    alike = width == (most["width"] if most else 0)
+    index = index_vectors(usable(vectors).filter(alike), k)
+    found = search_index(index, usable(queries).filter(alike).select(F.col("vec_id").alias("query_id"), "embedding").distinct(), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 
@@ -80,3 +81,37 @@ def test_nearest_vectors_recall(spark):
         assert sorted(part["rank"]) == list(range(1, 21)) and np.allclose(part.score, scores[part.vec_id])
     assert found.query_id.nunique() == 150 and hits / 3000 >= 0.95
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_comments_and_sidebars_made_of_articles_go():
+    text = "<h1>Title</h1>" + "<p>A sentence of the article, long enough to count.</p>" * 4
+    wanted = "\n\n".join(["Title"] + ["A sentence of the article, long enough to count."] * 4)
+    comment = "<article class=comment-body><p>" + "I disagree with all of this, as I said before. " * 4 + "</p></article>"
+    teaser = "<article><h2>Another page</h2><p>" + "What you could read there instead of this. " * 4 + "</p></article>"
+    for before, after in (("", f"<div id=comments>{comment * 9}</div>"), (f"<aside>{teaser * 2}</aside>", f"<aside>{teaser}</aside><footer>x</footer>"),
+                          ("", f"<section class='comments'><ol><li>{comment}<li>{comment}</ol></section>"), ("<nav><a href=/>Home</a>", "")):
+        assert main_text(f"<body>{before}<article>{text}</article>{after}</body>") == wanted
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<p>" + "Words before the broken part of this page. " * 3 + "<a " * 200_000).startswith("Words before")
+    assert time.process_time() - start < 5
+
+
+def test_recall_beside_a_huge_vector_and_other_lengths(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[5] *= 1e6
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())] + [(5000, [1.0] * 3), (5001, [1e200] + [0.0] * 15)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.filter("vec_id % 20 = 0")).toPandas()
+    every = np.vstack([vectors, rows[-1][1]])
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        scores = every @ vectors[query]
+        scores[query] = -np.inf
+        best = np.argsort(-scores)[:20]
+        hits += len({5001 if i == 2000 else i for i in best.tolist()} & set(part.vec_id))
+    assert found.query_id.nunique() == 100 and hits / 2000 >= 0.95
