@@ -21,12 +21,16 @@ BLOCK_TOKENS = 1_000_000
 LEAST_BLOCKS = 64  # so that a small corpus meets its weights too
 MAX_REPEATS = 1.5
 SEED = 17
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 HALVINGS = 5  # halvings of the exponent's interval that one job settles
 
 
 def tokens(text: Column) -> Column:
-    """Size of a text for the shares: its words and an end mark, so that empty texts count too."""
-    return F.coalesce(F.size(F.split(text, r"\s+")), F.lit(0)).cast("long") + 1
+    """Size of a text for the shares: its words and an end mark, so that empty texts count too.
+
+    In scripts that put no blanks between words, every letter counts.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]++")), F.lit(0)).cast("long") + 1
 
 
 def entropy_at_least(target: float) -> Callable[[float, float, float, float, float], bool]:
@@ -100,9 +104,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, target_entrop
              .agg(F.collect_list(F.struct(F.col("_pass").alias("mix_pass"),
                                           ((F.col("_pass") + F.col("_middle") / F.col("share") / total) / F.col("_passes")).alias("mix_order"))).alias("_turns")))
     columns = [c for c in docs.columns if c not in ("mix_pass", "mix_order")]
-    return (docs.select(*columns, block.alias("_block"))
-            .join(taken, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_in")))
-            .select(*columns, F.explode("_turns").alias("_turn")).select(*columns, "_turn.*"))
+    return (docs.select(F.struct(*columns).alias("_row"), block.alias("_block"))
+            .join(taken, F.col("_row.source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_in")))
+            .select("_row", F.explode("_turns").alias("_turn")).select("_row.*", "_turn.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,14 +226,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, per_cent: int = SIMIL
     docs = docs.select("doc_id", "text")
     sets = materialize(shingle_sets(docs, width).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))))
     distinct = materialize(sets.filter("set_id is not null").groupBy("set_id")
-                           .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
+                           .agg(F.min(F.struct("doc_id", "text_hash")).alias("_first"), F.first("signature").alias("signature"))
+                           .select("set_id", "signature", F.col("_first.doc_id").alias("first_id"), F.col("_first.text_hash").alias("first_text")))
     depth, trees = plan_trees(distinct.count(), similarity)
     loose = loose_links(branch(distinct, depth, trees, similarity), similarity)
     clusters = materialize(connected_components(loose).select(F.col("node").alias("set_id"), F.col("component").alias("cluster")))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    wanted = clusters.join(sizes, "cluster").join(distinct.select("set_id", "first_id"), "set_id")
-    members = (docs.withColumn("first_id", F.coalesce("doc_id", F.lit(NO_ID))).join(wanted, "first_id")
-               .select("cluster", "size", "set_id", "text"))
+    wanted = clusters.join(sizes, "cluster").join(distinct.select("set_id", "first_id", "first_text"), "set_id")
+    # One text speaks for a set, however many rows repeat it.
+    members = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("first_id"), F.xxhash64("text").alias("first_text"), "text")
+               .join(wanted, ["first_id", "first_text"]).dropDuplicates(["set_id"]).select("cluster", "size", "set_id", "text"))
     groups = connected_components(exact_links(members, width, per_cent))
     linked = groups.select(F.col("node").alias("set_id"), "component").join(distinct.select("set_id", "first_id"), "set_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("_group"))
@@ -252,7 +254,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, per_cent: int = SIMILA
     """
     gone = (near_duplicate_groups(docs, width, per_cent).filter(~F.col("kept"))
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    same = docs["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_text"])
     return docs.join(gone, same, "left_anti")
 
 

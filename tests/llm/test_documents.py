@@ -69,6 +69,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, g in zip(ids, group) if i == g} and kept.columns == docs.columns
 
 
+def test_rows_that_share_an_id_are_told_apart_by_their_text(spark):
+    base = words(1, 60)
+    near = " ".join([*base[:59], "edited"])
+    rows = [(None, " ".join(base)), (None, near), (None, " ".join(words(2, 60))), (4, near), (4, " ".join(words(3, 60))), (None, near)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, _id string, _text string")
+    found = near_duplicates.near_duplicate_groups(docs, width=2).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0)] * 4 + [(4, 0), (4, 4)]
+    assert near_duplicates.drop_near_duplicates(docs, width=2).count() == 5
+
+
 def test_language_of_unseen_texts(spark):
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
     rows = [(100 * k + i, " ".join(words(1000 * k + i, 40, letters)), lang, None) for k, (lang, letters) in enumerate(alphabets.items()) for i in range(40)]
@@ -147,6 +157,23 @@ def test_sketches_estimate_containment(spark):
     assert near[0] == 1 and near[1] < 0.01 and near[2:] == [1, 0, 1]
 
 
+def test_merged_sketches_are_that_of_all_shingles(spark):
+    texts = [" ".join(words(seed, n)) for seed, n in enumerate([300, 5, 6, 40, 1, 3])] + ["", None]
+    df = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "part int, text string")
+    merged = sketches.merge_sketches(df.select("part", sketches.text_sketch(F.col("text")).alias("sketch")), ["part"])
+    shingles = [(i % 2, (w + [None] * 5)[at:at + 5]) for i, t in enumerate(texts) if t for w in [t.split()] for at in range(max(len(w) - 4, 1))]
+    hashed = spark.createDataFrame(shingles, "part int, w array<string>").select("part", F.xxhash64(*[F.col("w")[k] for k in range(5)]).alias("hash"))
+    wanted = hashed.filter(F.col("hash") < int(-2 ** 63 + sketches.FRACTION * 2 ** 64)).distinct()
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, wanted.collect())) and wanted.count() > 50
+    prints = sketches.compare_with(df.filter("text <> ''"), {"same": F.upper("text"), "none": F.lit(None)}, keep=("part",)).collect()
+    assert len({r["fingerprint"] for r in prints}) == 6 and all(r["near_same"] == 1 and r["near_none"] == 0 for r in prints)
+
+
+def test_letters_count_where_no_blanks_part_words(spark):
+    df = spark.createDataFrame([("two words",), ("日本語の文",), ("abc 日本",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(mixing.tokens(F.col("t"))).collect()] == [3, 6, 4, 1, 1]
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).select(*[(F.floor(F.col("id") / 8 ** i) % 8).alias(c) for i, c in enumerate("abc")])
     walk = cells.select("a", "b", "c", curve_shards.hilbert_index([F.col(c) for c in "abc"], 3).alias("at")).toPandas().sort_values("at")
