@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before kept. ``docs``
-has the columns of ``documents``: ``doc_id, text, lang, source, n_chars``.
+has the columns of ``documents``: ``doc_id, text, lang, source, n_chars``. Rows may repeat and any
+value may be null: null and blank texts have no language and go in the first stage, and of repeated
+texts one stays after the third. An empty table gives an empty one in every stage.
 """
 
 from __future__ import annotations
@@ -21,8 +23,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language that the labelled documents teach; fill in missing labels."""
+    """Drop texts in no language that the labelled documents teach; fill in missing labels.
+
+    Without any label there is nothing to tell languages by, and all texts stay.
+    """
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.select(COLUMNS)
     return (identify(docs, model, COLUMNS).filter(~F.col("rejected"))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS))
 
@@ -39,8 +46,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources meet their target weights."""
-    return mix_sources(docs).select(COLUMNS)
+    """Repeat documents of small sources until the sources meet their target weights.
+
+    The rows are written in the order of the mixture, so any stretch of the files has it.
+    """
+    return mix_sources(docs).orderBy("mix_order").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
