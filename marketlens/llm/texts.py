@@ -15,7 +15,7 @@ BYTES_AT_ONCE = 8 << 20     # of text that a task splits into words together
 WORDS_AT_ONCE = 5000
 LONG_WORD = 64              # characters of a word that is not remembered
 WORD_COST = 25              # characters that the rest of a remembered word weighs as much as
-KNOWN_CHARS = 8_000_000
+KNOWN_CHARS = 16_000_000
 
 
 def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
