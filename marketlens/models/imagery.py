@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -32,41 +32,27 @@ class DecodeError(ValueError):
     pass
 
 
-def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
-    stride = width * bpp
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    pos = 0
-    for y in range(height):
-        if pos + 1 + stride > len(raw):
-            raise DecodeError("truncated image data")
-        ftype = raw[pos]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=pos + 1).astype(np.int32)
-        pos += 1 + stride
-        if ftype == 0:
-            cur = line
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        else:
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prev[i]
-                c = prev[i - bpp] if i >= bpp else 0
-                if ftype == 1:
-                    pred = a
-                elif ftype == 3:
-                    pred = (a + b) >> 1
-                elif ftype == 4:
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                else:
-                    raise DecodeError(f"unknown filter {ftype}")
-                cur[i] = (line[i] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    return out
+def _unfilter(raw: bytes, width: int, height: int, samples: int) -> np.ndarray:
+    """Undo the filters of all lines. A pixel needs those to its left and above it, so the pixels of
+    one diagonal don't need one another and are restored together."""
+    stride = width * samples + 1
+    if len(raw) < height * stride:
+        raise DecodeError("truncated image data")
+    lines = np.frombuffer(raw, dtype=np.uint8, count=height * stride).reshape(height, stride)
+    filters, coded = lines[:, 0], lines[:, 1:].reshape(height, width, samples)
+    if filters.max(initial=0) > 4:
+        raise DecodeError(f"unknown filter {filters.max()}")
+    out = np.zeros((height + 1, width + 1, samples), dtype=np.int16)  # with a margin of zeros above and left
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, above, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_above, to_corner = (abs(above - corner), abs(left - corner), abs(left + above - 2 * corner))
+        nearest = np.where((to_left <= to_above) & (to_left <= to_corner), left,
+                           np.where(to_above <= to_corner, above, corner))
+        guess = np.choose(filters[y, None], [np.zeros_like(left), left, above, (left + above) >> 1, nearest])
+        out[y + 1, x + 1] = (coded[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -99,7 +85,7 @@ def decode_png(data: bytes) -> np.ndarray:
     except zlib.error as exc:
         raise DecodeError(str(exc)) from exc
     spp = SAMPLES_PER_PIXEL[color]
-    px = _unfilter(raw, width, height, spp).reshape(height, width, spp)
+    px = _unfilter(raw, width, height, spp)
     if color == 3:
         if palette is None:
             raise DecodeError("palette image without palette")
@@ -151,6 +137,12 @@ def _extract(batches):
         yield pd.concat([pdf.drop(columns=["content"]), feats], axis=1)
 
 
+def read_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``content`` of every PNG file in a folder and those inside it."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.{png,PNG}").option("recursiveFileLookup", True)
+            .load(folder).select("path", "content"))
+
+
 def image_features(images: DataFrame, keep=("image_id", "grade_label")) -> DataFrame:
     """One row per photo: kept columns, ``decoded`` flag and the 33 features (null if undecodable)."""
     cols = list(keep) + ["content"]

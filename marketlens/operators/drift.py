@@ -8,8 +8,10 @@ ordered-prefix primitive; no feature's values are gathered in one place.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from marketlens.functions.cleaning import finite_or_null
 from marketlens.operators.frames import materialize
@@ -18,6 +20,7 @@ from marketlens.operators.ordered import exact_quantiles, interpolated, prefix_s
 PSI_FLOOR = 1e-6
 PSI_QUANTILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 ALERT, WARNING = 0.25, 0.10
+EXACT_KS_ROWS = 2_000  # samples up to this size get exact p-values, larger ones the limit distribution
 
 
 def stack_features(df: DataFrame, columns, side: Column) -> DataFrame:
@@ -38,6 +41,31 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series)))
 
 
+def exact_ks_p_value(d: float, n: int, m: int) -> float:
+    """Chance that two samples of ``n`` and ``m`` values from one distribution are ``d`` or more apart.
+
+    Sorted together, the samples are a path from (0, 0) to (n, m), and all paths are equally likely.
+    The last step to (i, j) came from the left with chance i / (i + j), so the chance of having been
+    too far from the diagonal spreads from one line i + j = k to the next.
+    """
+    limit = round(d * n * m)
+    if limit <= 0:
+        return 1.0
+    strayed = np.zeros(n + 1)  # by i, for the current i + j
+    for k in range(1, n + m + 1):
+        i = np.arange(max(0, k - m), min(n, k) + 1)
+        from_left = np.where(i > 0, strayed[i - 1], 0.0)
+        chance = (i * from_left + (k - i) * strayed[i]) / k
+        strayed[i] = np.where(np.abs(i * m - (k - i) * n) >= limit, 1.0, chance)
+    return float(strayed[n])
+
+
+@F.pandas_udf(DoubleType())
+def _exact_ks_p_values(d: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+    return pd.Series([exact_ks_p_value(*sample) if max(sample[1:]) <= EXACT_KS_ROWS else None for sample in zip(d, n, m)],
+                     dtype=float)
+
+
 def split_point(dated: DataFrame, day_col: str, q: float = 0.8):
     """The q-quantile (linear interpolation) of a day-number column over all rows.
 
@@ -105,7 +133,8 @@ def drift_report(long: DataFrame | None = None, counts: DataFrame | None = None)
     out = sides.join(psi, "feature")
     status = F.when(F.col("psi") >= ALERT, "alert").when(F.col("psi") >= WARNING, "warning").otherwise("stable")
     return out.select("feature", "reference_mean", "current_mean", "psi", "ks_statistic",
-                      ks_p_value(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur")).alias("ks_p_value"),
+                      F.coalesce(_exact_ks_p_values("ks_statistic", "n_ref", "n_cur"),
+                                 ks_p_value(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur"))).alias("ks_p_value"),
                       status.alias("status"))
 
 

@@ -44,6 +44,12 @@ def calendar_features(date: Column) -> list[Column]:
     ]
 
 
+def _middle(ordered: Column) -> Column:
+    """Median of a sorted array, the mean of the middle pair if its size is even."""
+    last = F.size(ordered) - 1
+    return (F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))) / 2
+
+
 def _gated(stat: Column, count: Column, minimum: int) -> Column:
     return F.when(count >= minimum, stat)
 
@@ -70,7 +76,7 @@ def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
         cols += [
             _gated(F.avg(price).over(frame), n, minimum).alias(f"price_roll_mean_{w}"),
             _gated(F.stddev_samp(price).over(frame), n, minimum).alias(f"price_roll_std_{w}"),
-            _gated(F.percentile(price, 0.5).over(frame), n, minimum).alias(f"price_roll_median_{w}"),
+            F.sort_array(F.collect_list(price).over(frame)).alias(f"price_roll_median_{w}"),
         ]
     arrival_frame = series.rowsBetween(-7, -1)
     cols += [
@@ -86,6 +92,9 @@ def build_supervised(accepted: DataFrame, horizon: int = DEFAULT_HORIZON,
                f"RANGE BETWEEN {int(horizon)} FOLLOWING AND {int(horizon)} FOLLOWING)").alias("target_modal_price"),
     ]
     table = accepted.select(*cols, *extra)
+    for w in windows:  # from the sorted prices, each frame's median
+        prices = F.col(f"price_roll_median_{w}")
+        table = table.withColumn(f"price_roll_median_{w}", _gated(_middle(prices), F.size(prices), max(2, w // 2)))
     ret = F.col("target_modal_price") / F.col("current_modal_price") - 1
     table = table.withColumn("target_return", ret).withColumn(
         "target_price_shock", F.coalesce(F.col("target_return") >= threshold, F.lit(False)).cast("int"))

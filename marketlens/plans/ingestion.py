@@ -62,28 +62,30 @@ def write_snapshot_manifest(spark: SparkSession, data_dir: str, snapshot_dir: st
 
 STORED_COLUMNS = ("state", "district", "market", "commodity", "variety", "grade", "arrival_date", "arrival_day",
                   "min_price", "max_price", "modal_price", "arrival_quantity")
-FILES_PER_COMMODITY = 32
 
 
 def write_observation_table(accepted_rows: DataFrame, table: str = "observations",
                             path: str | None = None) -> DataFrame:
     """Replace the queryable observation table (partitioned by commodity) and read it back.
 
-    Each run writes a new version folder under ``path`` (default: under the warehouse) and the
-    table name is re-pointed at it, so a rerun replaces rather than appends -- in this session or
-    a new one -- and no earlier files are deleted.
+    Each run writes a new version under ``path`` (default: under the warehouse), and the name ``table``
+    is a view that moves to it in one step: queries see the old version or the new one, never none,
+    and no earlier files are deleted. Rows are ordered by commodity, market and date across the files,
+    so a query for one market skips nearly all others by their statistics, and a large market spreads
+    over many files.
     """
     spark = accepted_rows.sparkSession
     path = fresh_folder(path or output_dir(spark, "tables", table))
-    out = accepted_rows.withColumn("arrival_day", F.date_format("arrival_date", "yyyy-MM-dd"))
-    # A commodity's rows go to a few tasks, so that its folder gets a few files and not one per task.
-    part = F.pmod(F.xxhash64("state", "district", "market", "variety"), F.lit(FILES_PER_COMMODITY))
-    (out.select(*STORED_COLUMNS).repartition("commodity", part)
+    out = accepted_rows.withColumn("arrival_day", F.date_format("arrival_date", "yyyy-MM-dd")).select(*STORED_COLUMNS)
+    order = ("commodity", "market", "arrival_date")
+    (out.repartitionByRange(*order, "district", "variety").sortWithinPartitions(*order)
      .write.partitionBy("commodity").parquet(path))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    spark.catalog.recoverPartitions(table)
-    return spark.table(table).select(*STORED_COLUMNS)
+    version = f"{table}_{path.rsplit('run-', 1)[1].replace('-', '_').lower()}"
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in out.schema)
+    spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet PARTITIONED BY (commodity) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(STORED_COLUMNS)} FROM {version}")
+    return spark.table(table)
 
 
 def store_observations(spark: SparkSession, data_dir: str, today: dt.date | None = None,

@@ -173,3 +173,27 @@ def test_approximate_median_stays_in_rank_band(spark):
         n = len(group)
         ranks = np.nonzero(group == r["approx_median_modal_price"])[0] + 1
         assert r["rows"] == n and any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_exact_ks_values_match_all_orders():
+    for n, m in ((1, 1), (3, 3), (2, 5), (5, 4)):
+        gaps = []
+        for places in itertools.combinations(range(n + m), n):
+            first = [sum(p <= k for p in places) for k in range(n + m)]
+            gaps.append(max(abs(i / n - (k + 1 - i) / m) for k, i in enumerate(first)))
+        for d in set(gaps):
+            share = sum(g >= d - 1e-9 for g in gaps) / len(gaps)
+            assert drift.exact_ks_p_value(d, n, m) == pytest.approx(share, rel=1e-12)
+    assert drift.exact_ks_p_value(0.0, 4, 6) == 1.0
+    assert drift.exact_ks_p_value(1.0, 60, 60) == pytest.approx(2 / math.comb(120, 60), rel=1e-9)
+
+
+def test_paired_differences(spark):
+    pairs = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "d double")
+    row = hypothesis.paired_test(pairs).first()
+    assert row["n_pairs"] == 4 and row["mean_difference"] == 2.5
+    assert row["test_statistic"] == pytest.approx(15 ** 0.5)
+    assert row["p_value"] == pytest.approx(0.030466, abs=1e-5)
+    assert (row["ci_low"], row["ci_high"]) == (pytest.approx(0.445739, abs=1e-5), pytest.approx(4.554261, abs=1e-5))
+    with pytest.raises(hypothesis.TooFewValuesError):
+        hypothesis.paired_test(pairs.limit(2))

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.models import imagery, suite
+from marketlens.models.causal import aipw
+from marketlens.models.forest import tree_samples
 from marketlens.models.text import explanatory_terms, fit_text_model
 
 
@@ -25,21 +27,30 @@ def test_isolation_forest_flags_about_the_contamination_share(spark):
     assert suite.anomaly(far, nodes, psi, offset, ["a", "b", "c"]).collect()[0]["anomaly_score"] > 0
 
 
+def test_every_tree_gets_different_rows(spark):
+    for n, size in ((5000, 64), (200, 64), (64, 64)):
+        drawn = tree_samples(spark.range(n, numPartitions=3), n, 20, size, 7).select("tree", "id").collect()
+        trees = {t: {r["id"] for r in drawn if r["tree"] == t} for t in range(20)}
+        assert len(drawn) == 20 * size and all(len(ids) == size for ids in trees.values())
+        assert n == size or len({frozenset(ids) for ids in trees.values()}) == 20
+
+
 def _png(rgb: np.ndarray, filters) -> bytes:
     h, w, _ = rgb.shape
+    lines = rgb.reshape(h, -1).astype(int)
+
+    def at(y: int, x: int) -> int:
+        return int(lines[y, x]) if y >= 0 and x >= 0 else 0
+
+    def nearest(left: int, above: int, corner: int) -> int:
+        return min((left, above, corner), key=lambda v: abs(left + above - corner - v))
+
+    guesses = [lambda *_: 0, lambda left, above, corner: left, lambda left, above, corner: above,
+               lambda left, above, corner: (left + above) // 2, nearest]
     raw = b""
-    prev = np.zeros(w * 3, dtype=np.int32)
     for y in range(h):
-        line = rgb[y].reshape(-1).astype(np.int32)
         f = filters[y % len(filters)]
-        if f == 0:
-            enc = line
-        elif f == 1:
-            enc = (line - np.concatenate([np.zeros(3, dtype=np.int32), line[:-3]])) & 0xFF
-        else:
-            enc = (line - prev) & 0xFF
-        raw += bytes([f]) + bytes(enc.astype(np.uint8))
-        prev = line
+        raw += bytes([f, *((at(y, x) - guesses[f](at(y, x - 3), at(y - 1, x), at(y - 1, x - 3))) % 256 for x in range(w * 3))])
 
     def chunk(kind, data):
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
@@ -49,8 +60,11 @@ def _png(rgb: np.ndarray, filters) -> bytes:
 
 def test_png_decoding_and_features(spark):
     rng = np.random.default_rng(4)
+    for shape in ((32, 20, 3), (5, 40, 3), (1, 1, 3)):
+        picture = rng.integers(0, 256, size=shape, dtype=np.uint8)
+        assert np.allclose(imagery.decode_png(_png(picture, [4, 3, 0, 1, 2, 4])), picture / 255.0)
     rgb = rng.integers(0, 256, size=(32, 32, 3), dtype=np.uint8)
-    png = _png(rgb, [0, 1, 2])
+    png = _png(rgb, [0, 1, 2, 3, 4])
     assert np.allclose(imagery.decode_png(png), rgb / 255.0)
     df = spark.createDataFrame([(1, 0, bytearray(png)), (2, 1, bytearray(png[:60]))],
                                "image_id long, grade_label int, content binary")
@@ -60,6 +74,35 @@ def test_png_decoding_and_features(spark):
         assert sum(v for k, v in feats[1].asDict().items() if k.startswith(f"{bars}_share_")) == pytest.approx(1.0)
 
 
+def test_damage_classifier_on_files(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    for i in range(24):  # made-up photos: green ones are sound, brown ones damaged
+        colour = (90, 60, 30) if i % 2 else (60, 180, 60)
+        picture = np.clip(rng.normal(colour, 12, size=(8, 8, 3)), 0, 255).astype(np.uint8)
+        folder = tmp_path / str(i % 3)
+        folder.mkdir(exist_ok=True)
+        (folder / f"{i}.png").write_bytes(_png(picture, [4]))
+    (tmp_path / "broken.png").write_bytes(b"no picture")
+    number = F.regexp_extract("path", "([0-9]+).png", 1).try_cast("long")
+    photos = imagery.read_photos(spark, str(tmp_path)).withColumn("image_id", number)
+    feats = imagery.image_features(photos.withColumn("grade_label", F.col("image_id").cast("int") % 2)).cache()
+    assert feats.count() == 25 and feats.filter("not decoded").count() == 1
+    model = imagery.fit_damage_classifier(feats.filter("image_id < 16"), trees=20)
+    scored = imagery.score_damage(model, feats.filter("image_id >= 16")).collect()
+    assert len(scored) == 8 and all(r["predicted_damaged"] == r["grade_label"] for r in scored)
+
+
+def test_treatment_effect_is_found_behind_a_confounder(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=1500)
+    treated = (rng.random(1500) < 1 / (1 + np.exp(-x))).astype(int)
+    y = 2.0 * treated + 3.0 * x + rng.normal(scale=0.5, size=1500)
+    rows = [(i, int(t), float(v), None if i % 50 == 0 else float(w)) for i, (t, v, w) in enumerate(zip(treated, x, y))]
+    row = aipw(spark.createDataFrame(rows, "id long, t int, x double, y double"), "t", "y", ["x"], ["id"], folds=3).first()
+    assert row["sample_size"] == 1470 and row["ci_low"] < 2.0 < row["ci_high"]
+    assert abs(row["average_treatment_effect"] - 2.0) < 0.15 < y[treated == 1].mean() - y[treated == 0].mean() - 2.0
+
+
 def test_photo_description_of_plain_colours():
     green = dict(zip(imagery.FEATURES, imagery.describe_photo(np.tile([0.0, 1.0, 0.0], (8, 8, 1)))))
     assert len(green) == 33 and green["hue_share_4"] == 1 and green["saturation_share_5"] == 1
