@@ -26,6 +26,7 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 SHARD_LINES = 500_000  # about 11 MB of arrays
 HELD_SHARDS = 8        # that a task keeps in memory
+PROBE_BYTES = 16 << 20  # of documents that look their lines up together, so that shards are read less often
 SPACE = " \t\n\v\f\r"
 NO_ID = -2 ** 63       # stands for a null doc_id
 
@@ -143,12 +144,15 @@ class LineIndex:
         return self.held[i]
 
     def last_documents(self, keys: np.ndarray, min_docs: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each digest is a repeated line, and the last document that holds it."""
+        """Whether each digest is a repeated line, and the last document that holds it.
+
+        Shards in memory come first, so each call reads only the others.
+        """
         repeated, last = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
         shard = keys[:, 0].view("i8") % len(self.paths)
-        for i in np.unique(shard):
+        for i in sorted(np.unique(shard).tolist(), key=lambda i: i not in self.held):
             if self.paths[i]:
-                hashing, prints, docs, ends = self.shard(int(i))
+                hashing, prints, docs, ends = self.shard(i)
                 rows = np.flatnonzero(shard == i)
                 numbers = hashing.numbers(keys[rows])
                 known = (numbers >= 0) & (prints[numbers] == keys[rows, 1]) & (docs[numbers] >= min_docs)
@@ -188,7 +192,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
 
     fields = [T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()),
               T.StructField("n_dropped", T.LongType())]
-    return map_texts(docs, keep or docs.columns, fields, start, ("doc_id", "text"))
+    return map_texts(docs, keep or docs.columns, fields, start, ("doc_id", "text"), PROBE_BYTES)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

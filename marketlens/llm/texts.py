@@ -19,11 +19,13 @@ KNOWN_CHARS = 16_000_000
 
 
 def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
-              start: Callable[[], Callable[[list], list]], reads: tuple[str, ...] = ("text",)) -> DataFrame:
+              start: Callable[[], Callable[[list], list]], reads: tuple[str, ...] = ("text",),
+              bytes_at_once: int | None = None) -> DataFrame:
     """Columns ``keep`` of ``docs`` with new columns ``fields``.
 
     ``start()`` runs once per task and returns the function that turns lists of the values of
-    ``reads`` into one list per new field. A new column replaces a kept one of the same name.
+    ``reads`` into one list per new field. A new column replaces a kept one of the same name. The
+    lists have up to ``TEXTS_AT_ONCE`` values, or those of about ``bytes_at_once`` bytes of rows.
     """
     new = {f.name for f in fields}
     kept = [c for c in keep if c not in new]
@@ -34,9 +36,10 @@ def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
         from pyspark.sql.pandas.types import to_arrow_schema
 
         work, schema = start(), to_arrow_schema(out)
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
+        for whole in joined(batches, bytes_at_once) if bytes_at_once else batches:
+            step = whole.num_rows if bytes_at_once else TEXTS_AT_ONCE
+            for at in range(0, whole.num_rows, step or 1):
+                batch = whole.slice(at, step)
                 made = work(*[batch.column(c).to_pylist() for c in reads])
                 arrays = [batch.column(c) for c in kept] + [pa.array(v, schema.field(f.name).type)
                                                             for v, f in zip(made, fields)]
@@ -45,6 +48,21 @@ def map_texts(docs: DataFrame, keep: list[str], fields: list[T.StructField],
     return in_small_batches(docs.select(*dict.fromkeys([*kept, *reads]))).mapInArrow(run, out)
 
 
+def joined(batches, size: int) -> Iterator:
+    """Arrow batches joined until they hold ``size`` bytes."""
+    import pyarrow as pa
+
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, total = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, in a session that hands tasks no more than ``ROWS_AT_ONCE`` rows at a time.
 

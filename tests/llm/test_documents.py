@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import curve_shards, language, mixing, near_duplicates, repeated_lines, sketches
+from marketlens.llm.store import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
 
@@ -30,6 +32,33 @@ def test_perfect_hash_numbers_keys_without_gaps():
     assert sorted(hashing.numbers(keys)) == list(range(5000))
 
 
+def test_lines_in_many_shards_against_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SHARD_LINES", 4)
+    rng = random.Random(5)
+    lines = [f"line number {i} of a made-up page" for i in range(60)] + ["short", "", "  LINE number 7 of a made-up page\t"]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randrange(12))) for i in range(150)}
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[line.strip().lower()].add(i)
+    expected = {i: "\n".join(line for line in text.split("\n") for ids in [holders[line.strip().lower()]]
+                             if len(line.strip()) < 20 or len(ids) < 3 or max(ids) == i) for i, text in texts.items()}
+    rows = [(i, text, None, None) for i, text in texts.items()]
+    assert {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(documents(spark, rows)).collect()} == expected
+
+    reads = []
+    read = repeated_lines.open_file
+    monkeypatch.setattr(repeated_lines, "open_file", lambda path: reads.append(path) or read(path))
+    counted = spark.createDataFrame([(i, 3 * i, 5, i) for i in range(40)], "high long, low long, docs long, last long")
+    index = repeated_lines.LineIndex(repeated_lines.build_index(counted, shared_folder(spark, "line-index")))
+    keys = np.array([(i, 3 * i) for i in range(40)], "u8")
+    for _ in range(5):
+        found, last = index.last_documents(keys, 3)
+        assert found.all() and last.tolist() == list(range(40))
+    spare = len(index.paths) - repeated_lines.HELD_SHARDS
+    assert spare > 0 and len(reads) == len(index.paths) + 4 * spare
+
+
 def test_repeated_lines_stay_in_the_last_document(spark):
     shared = "This Line stands in many documents"
     rows = [(1, f"{shared}\nown", None, None), (2, f"\t{shared.upper()} \nshort\nshort", None, None), (3, f"a\n{shared}\nb\n{shared}", None, None),
