@@ -28,9 +28,11 @@ HALVINGS = 5  # halvings of the exponent's interval that one job settles
 def tokens(text: Column) -> Column:
     """Size of a text for the shares: its words and an end mark, so that empty texts count too.
 
-    In scripts that put no blanks between words, every letter counts.
+    In scripts that put no blanks between words, every letter counts. Looking up a letter's script
+    is slow, so the pattern passes over ASCII first.
     """
-    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]++")), F.lit(0)).cast("long") + 1
+    word, letter = rf"(?:[!-~]++|[^\s{UNSPACED}])++", rf"[[^\x00-\x7F]&&[{UNSPACED}]]"
+    return F.coalesce(F.regexp_count(text, F.lit(f"{word}|{letter}")), F.lit(0)).cast("long") + 1
 
 
 def entropy_at_least(target: float) -> Callable[[float, float, float, float, float], bool]:
