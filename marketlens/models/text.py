@@ -9,11 +9,14 @@ its own terms only.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.frames import materialize
+
 # Tokens: runs of two or more word characters (Unicode aware), lower-cased.
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 MAX_TERMS = 15_000
@@ -24,10 +27,14 @@ MAX_ITER = 1200
 def tokens(text_col: str = "text"):
     """Unigrams followed by space-joined bigrams of the lower-cased text."""
     words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0)
-    bigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                          lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1)))
-    bigrams = F.when(F.size(words) > 1, bigrams).otherwise(F.array().cast("array<string>"))
-    return F.concat(words, bigrams)
+
+    def with_bigrams(w):
+        pairs = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.concat(w, F.zip_with(F.slice(w, F.lit(1), pairs), F.slice(w, F.lit(2), pairs),
+                                      lambda first, second: F.concat_ws(" ", first, second)))
+
+    # The one-element array binds the words, so that a text is split once and not once per bigram.
+    return F.flatten(F.transform(F.array(words), with_bigrams))
 
 
 def term_counts(docs: DataFrame, id_col: str = "bulletin_id") -> DataFrame:
@@ -54,12 +61,10 @@ def tfidf_vectors(docs: DataFrame, vocab: DataFrame, size: int, id_col: str = "b
     """Per document: sparse L2-normalised (1 + ln tf) * idf over the vocabulary."""
     weights = (term_counts(docs, id_col).join(F.broadcast(vocab), "term")
                .select(id_col, "index", ((1 + F.log("tf")) * F.col("idf")).alias("w")))
-    per_doc = weights.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("index", "w"))).alias("iw"))
-    norm = F.sqrt(F.aggregate("iw", F.lit(0.0), lambda acc, e: acc + e["w"] * e["w"]))
-    per_doc = per_doc.select(id_col, F.transform("iw", lambda e: e["index"]).alias("idx"),
-                             F.transform("iw", lambda e: e["w"] / norm).alias("val"))
+    per_doc = weights.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("index", "w"))).alias("iw"))
     out = docs.select(id_col).join(per_doc, id_col, "left")
-    return out.select(id_col, _sparse(F.lit(size), "idx", "val").alias("features"))
+    out = out.select(id_col, _sparse(F.lit(size), "iw.index", "iw.w").alias("weights"))
+    return Normalizer(inputCol="weights", outputCol="features").transform(out).select(id_col, "features")
 
 
 class TextRiskModel:
@@ -86,7 +91,8 @@ def fit_text_model(docs: DataFrame, label: str = "risk_label", id_col: str = "bu
     counts = term_counts(train, id_col)
     vocab = vocabulary(counts, n_docs).cache()
     size = max(vocab.count(), 1)
-    vecs = tfidf_vectors(train, vocab, size, id_col).join(train.select(id_col, label), id_col)
+    # The fit reads the vectors several times: for the class sizes, the solver and its summary.
+    vecs = materialize(tfidf_vectors(train, vocab, size, id_col).join(train.select(id_col, label), id_col))
     weighted, n = balanced_weights(vecs, label)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol="class_weight",
                             regParam=1.0 / (C * n), maxIter=MAX_ITER, tol=1e-4, standardization=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.models import imagery, suite
 from marketlens.models.causal import aipw
 from marketlens.models.forest import tree_samples
-from marketlens.models.text import explanatory_terms, fit_text_model
+from marketlens.models.text import explanatory_terms, fit_text_model, term_counts, tfidf_vectors, vocabulary
 
 
 def test_isolation_forest_flags_about_the_contamination_share(spark):
@@ -130,6 +131,17 @@ def test_text_model_laws(spark):
     assert min(high) >= max(low) and len(terms) == 6
 
 
+def test_long_bulletins_take_time_in_proportion(spark):
+    words = [f"word{i}" for i in range(20_000)]  # a made-up text
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "calm trade")], "bulletin_id long, text string")
+    start = time.monotonic()
+    counts = term_counts(docs).cache()
+    assert counts.groupBy("bulletin_id").count().orderBy("bulletin_id").collect() == [(1, 39_999), (2, 3)]
+    vocab = vocabulary(counts, 2, 50_000).cache()
+    lengths = [float(r["features"].norm(2)) for r in tfidf_vectors(docs, vocab, 50_000).collect()]
+    assert lengths == pytest.approx([1.0, 1.0]) and time.monotonic() - start < 60
+
+
 def test_bundle_rejects_missing_features(spark):
     bundle = suite.Bundle(None, None, None, {"categorical": ["market"], "numeric": ["price_lag_1"],
                                               "anomaly_features": ["price_spread"]})
