@@ -1,15 +1,15 @@
 """Bulletin risk classifier: word and bigram TF-IDF with sublinear term frequency, L2-normalised,
 and a class-balanced logistic regression.
 
-Term statistics are DataFrame aggregates over (bulletin, term) rows, so vocabulary size and
-document frequencies come from distributed group-bys; each bulletin's sparse vector is built from
-its own terms only.
+A bulletin's terms are counted within its row. Corpus and document frequencies are sums per term,
+so that only terms are shuffled and never the (bulletin, term) pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
@@ -37,9 +37,23 @@ def tokens(text_col: str = "text"):
     return F.flatten(F.transform(F.array(words), with_bigrams))
 
 
+def counted_terms(text_col: str = "text"):
+    """The different terms of a text with their counts, from runs of equal terms in sorted order."""
+    def runs(terms):
+        starts = F.filter(F.sequence(F.lit(0), F.size(terms) - 1),
+                          lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
+        return F.transform(F.array(starts), lambda s: F.transform(s, lambda start, nth: F.struct(
+            F.get(terms, start).alias("term"),
+            (F.coalesce(F.get(s, nth + 1), F.size(terms)) - start).cast("long").alias("tf"))))
+
+    # One-element arrays bind the sorted terms and the starts of their runs.
+    some = F.filter(F.array(F.sort_array(tokens(text_col))), lambda terms: F.size(terms) > 0)
+    return F.flatten(F.flatten(F.transform(some, runs)))
+
+
 def term_counts(docs: DataFrame, id_col: str = "bulletin_id") -> DataFrame:
-    return (docs.select(id_col, F.explode(tokens()).alias("term"))
-            .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
+    """One row per bulletin and term; a bulletin is counted where it lies."""
+    return docs.select(id_col, F.inline(counted_terms()))
 
 
 def vocabulary(counts: DataFrame, n_docs: int, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -52,29 +66,32 @@ def vocabulary(counts: DataFrame, n_docs: int, max_terms: int = MAX_TERMS) -> Da
     return ranked.select("term", "index", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
 
 
-@F.udf(returnType=VectorUDT())
-def _sparse(size, indices, values):
-    return SparseVector(size, indices or [], values or [])
+def tfidf_vectors(docs: DataFrame, vocab: DataFrame, size: int, id_col: str = "bulletin_id", keep=()) -> DataFrame:
+    """Per document: sparse L2-normalised (1 + ln tf) * idf over the vocabulary, beside the columns in ``keep``.
+
+    The vocabulary goes to every task, so that no document's terms are moved."""
+    known = vocab.orderBy("index").collect()
+    idf = np.array([r["idf"] for r in known])
 
+    @F.udf(returnType=VectorUDT())
+    def weigh(counts):
+        weights = (1 + np.log(counts.values)) * idf[counts.indices] if len(counts.indices) else counts.values
+        return SparseVector(size, counts.indices, weights / (np.sqrt(weights @ weights) or 1.0))
 
-def tfidf_vectors(docs: DataFrame, vocab: DataFrame, size: int, id_col: str = "bulletin_id") -> DataFrame:
-    """Per document: sparse L2-normalised (1 + ln tf) * idf over the vocabulary."""
-    weights = (term_counts(docs, id_col).join(F.broadcast(vocab), "term")
-               .select(id_col, "index", ((1 + F.log("tf")) * F.col("idf")).alias("w")))
-    per_doc = weights.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("index", "w"))).alias("iw"))
-    out = docs.select(id_col).join(per_doc, id_col, "left")
-    out = out.select(id_col, _sparse(F.lit(size), "iw.index", "iw.w").alias("weights"))
-    return Normalizer(inputCol="weights", outputCol="features").transform(out).select(id_col, "features")
+    # No token is empty: the blank term stands for an empty vocabulary.
+    counter = CountVectorizerModel.from_vocabulary([r["term"] for r in known] or [""], inputCol="_terms", outputCol="_counts")
+    counted = counter.transform(docs.select(id_col, *keep, F.coalesce(tokens(), F.array().cast("array<string>")).alias("_terms")))
+    return counted.select(id_col, *keep, weigh("_counts").alias("features"))
 
 
 class TextRiskModel:
     def __init__(self, vocab: DataFrame, size: int, model):
         self.vocab, self.size, self.model = vocab, size, model
 
-    def score(self, docs: DataFrame, id_col: str = "bulletin_id") -> DataFrame:
-        vecs = tfidf_vectors(docs, self.vocab, self.size, id_col)
-        scored = self.model.transform(vecs)
-        return scored.select(id_col, vector_to_array("probability")[1].alias("risk_probability"))
+    def score(self, docs: DataFrame, id_col: str = "bulletin_id", keep=()) -> DataFrame:
+        """The risk of every document, beside its id and the columns in ``keep``."""
+        scored = self.model.transform(tfidf_vectors(docs, self.vocab, self.size, id_col, keep))
+        return scored.select(id_col, *keep, vector_to_array("probability")[1].alias("risk_probability"))
 
     def coefficients(self) -> DataFrame:
         coef = self.model.coefficients.toArray().tolist()
@@ -86,18 +103,16 @@ class TextRiskModel:
 def fit_text_model(docs: DataFrame, label: str = "risk_label", id_col: str = "bulletin_id") -> TextRiskModel:
     from marketlens.models.suite import balanced_weights
 
-    train = docs.where(F.col(label).isNotNull()).cache()
+    train = docs.where(F.col(label).isNotNull())
     n_docs = train.count()
-    counts = term_counts(train, id_col)
-    vocab = vocabulary(counts, n_docs).cache()
+    vocab = materialize(vocabulary(term_counts(train, id_col), n_docs))
     size = max(vocab.count(), 1)
     # The fit reads the vectors several times: for the class sizes, the solver and its summary.
-    vecs = materialize(tfidf_vectors(train, vocab, size, id_col).join(train.select(id_col, label), id_col))
+    vecs = materialize(tfidf_vectors(train, vocab, size, id_col, (label,)))
     weighted, n = balanced_weights(vecs, label)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol="class_weight",
                             regParam=1.0 / (C * n), maxIter=MAX_ITER, tol=1e-4, standardization=False)
     model = lr.fit(weighted)
-    train.unpersist()
     return TextRiskModel(vocab, size, model)
 
 

@@ -142,6 +142,15 @@ def test_long_bulletins_take_time_in_proportion(spark):
     assert lengths == pytest.approx([1.0, 1.0]) and time.monotonic() - start < 60
 
 
+def test_terms_are_counted_without_moving_bulletins(spark, capsys):
+    docs = spark.createDataFrame([(1, "Rain and rain and rain"), (2, ""), (3, "a b")], "bulletin_id long, text string")
+    counts = term_counts(docs)
+    assert {(r["bulletin_id"], r["term"], r["tf"]) for r in counts.collect()} == {
+        (1, "rain", 3), (1, "and", 2), (1, "rain and", 2), (1, "and rain", 2)}
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_bundle_rejects_missing_features(spark):
     bundle = suite.Bundle(None, None, None, {"categorical": ["market"], "numeric": ["price_lag_1"],
                                               "anomaly_features": ["price_spread"]})
