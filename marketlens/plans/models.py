@@ -149,8 +149,7 @@ def text_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.models.text import fit_text_model
 
     docs = _bulletins(spark, data_dir)
-    model = fit_text_model(docs)
-    return docs.select("bulletin_id", "risk_label").join(model.score(docs), "bulletin_id")
+    return fit_text_model(docs).score(docs, keep=("risk_label",))
 
 
 def bulletin_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +160,7 @@ def bulletin_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(_bulletins(spark, data_dir).where("risk_label is not null"))
     cutoff = splits.holdout_cutoff(labelled, "published_date")
     train, test = (labelled.where(side) for side in (F.col("published_date") < F.lit(cutoff), F.col("published_date") >= F.lit(cutoff)))
-    scored = test.select("bulletin_id", "risk_label").join(fit_text_model(train).score(test), "bulletin_id")
+    scored = materialize(fit_text_model(train).score(test, keep=("risk_label",)))
     report = metrics.classification_report(scored, "risk_label", "risk_probability")
     return report.select(F.lit(cutoff).alias("cutoff_date"), F.lit(train.count()).cast("bigint").alias("train_rows"),
                          F.col("rows").alias("test_rows"), "precision", "recall", "f1", "roc_auc", "pr_auc", "brier_score")
