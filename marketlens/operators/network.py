@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 64
+DEFAULT_BLOCK = 256
 
 
 def daily_prices(accepted: DataFrame, group=("commodity",)) -> DataFrame:
@@ -39,15 +39,17 @@ def index_returns(prices: DataFrame, group=("commodity",)) -> DataFrame:
 
 
 def _blocked(returns: DataFrame, group, block_size: int) -> DataFrame:
-    """Tag each return row with its market's block and replicate it to every block pair of its group."""
+    """One row per market with its whole series, tagged with the market's block and replicated to every
+    block pair of its group."""
+    series = returns.groupBy(*group, "market").agg(F.collect_list(F.struct("idx", "ret")).alias("series"))
     markets = returns.select(*group, "market").distinct()
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("market")) - 1
     blocks = markets.select(*group, "market", F.floor(rank / block_size).cast("int").alias("block"))
     blocks = blocks.withColumn("blocks", F.max("block").over(Window.partitionBy(*group)) + 1)
-    tagged = returns.join(blocks, list(group) + ["market"])
+    tagged = series.join(blocks, list(group) + ["market"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     rep = tagged.select("*", other)
-    return rep.select(*group, "market", "idx", "ret", "block",
+    return rep.select(*group, "market", "series.idx", "series.ret", "block",
                       F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
 
 
@@ -68,16 +70,14 @@ def _pair_sums(xa, ma, xb, mb):
     return n, r
 
 
-def _matrix(pdf: pd.DataFrame, markets, lo: int, size: int, shift: int):
-    pos = {m: i for i, m in enumerate(markets)}
-    x = np.zeros((size, len(markets)))
-    m = np.zeros((size, len(markets)))
-    rows = (pdf["idx"].to_numpy() + shift - lo).astype(int)
-    cols = pdf["market"].map(pos).to_numpy()
-    keep = (rows >= 0) & (rows < size)
-    vals = pdf["ret"].to_numpy(dtype=float)
-    x[rows[keep], cols[keep]] = vals[keep]
-    m[rows[keep], cols[keep]] = 1.0
+def _matrix(series: pd.DataFrame, lo: int, size: int, shift: int):
+    x = np.zeros((size, len(series)))
+    m = np.zeros((size, len(series)))
+    for col, (idx, ret) in enumerate(zip(series["idx"], series["ret"])):
+        rows = idx + shift - lo
+        keep = (rows >= 0) & (rows < size)
+        x[rows[keep], col] = ret[keep]
+        m[rows[keep], col] = 1.0
     # Centre each market on its own mean: correlation is unchanged, cancellation is reduced.
     counts = m.sum(axis=0)
     means = np.divide(x.sum(axis=0), counts, out=np.zeros_like(counts), where=counts > 0)
@@ -103,17 +103,16 @@ def pair_correlations(returns: DataFrame, group=("commodity",), lag: int = 0, or
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
         gvals = {g: pdf[g].iloc[0] for g in group}
-        lo = int(pdf["idx"].min())
-        size = int(pdf["idx"].max()) - lo + lag + 1
-        left = pdf[pdf["block"] == bi]
-        right = pdf[pdf["block"] == bj]
-        ma_names = sorted(left["market"].unique())
-        mb_names = sorted(right["market"].unique())
+        lo = min(int(idx.min()) for idx in pdf["idx"])
+        size = max(int(idx.max()) for idx in pdf["idx"]) - lo + lag + 1
+        pdf = pdf.sort_values("market")
+        left, right = pdf[pdf["block"] == bi], pdf[pdf["block"] == bj]
         out = []
 
-        def emit(src_df, src_names, tgt_df, tgt_names, same_block):
-            xa, ma = _matrix(src_df, src_names, lo, size, lag)
-            xb, mb = _matrix(tgt_df, tgt_names, lo, size, 0)
+        def emit(source, target, same_block):
+            src_names, tgt_names = list(source["market"]), list(target["market"])
+            xa, ma = _matrix(source, lo, size, lag)
+            xb, mb = _matrix(target, lo, size, 0)
             n, r = _pair_sums(xa, ma, xb, mb)
             ii, jj = np.nonzero((n >= min_pairs) & ~np.isnan(r))
             for i, j in zip(ii, jj):
@@ -127,11 +126,11 @@ def pair_correlations(returns: DataFrame, group=("commodity",), lag: int = 0, or
                 out.append((a, b, int(n[i, j]), float(r[i, j])))
 
         if bi == bj:
-            emit(left, ma_names, left, ma_names, True)
+            emit(left, left, True)
         else:
-            emit(left, ma_names, right, mb_names, False)
+            emit(left, right, False)
             if ordered:
-                emit(right, mb_names, left, ma_names, False)
+                emit(right, left, False)
         res = pd.DataFrame(out, columns=["source_market", "target_market", "n", "correlation"])
         for g, v in gvals.items():
             res.insert(0, g, v)

@@ -119,6 +119,13 @@ def test_blocked_correlation_matches_pairwise(spark):
     assert row.n == len(shifted) and row.correlation == pytest.approx(np.corrcoef(shifted[a], shifted[b])[0, 1])
 
 
+def test_series_are_replicated_whole_and_once_per_block(spark):
+    returns = spark.range(300).selectExpr("concat('c', id % 2) commodity", "concat('m', id % 6) market",
+                                          "cast(id div 6 as int) idx", "rand(1) ret")
+    rows = network._blocked(returns, ["commodity"], 2).collect()
+    assert len(rows) == 2 * 3 * 2 and all(len(r["idx"]) == len(r["ret"]) == 50 for r in rows)
+
+
 def test_psi_alerts_on_a_two_sigma_shift(spark):
     rng = np.random.default_rng(0)
     rows = [("x", "reference", float(v)) for v in rng.normal(0, 1, 2000)]
